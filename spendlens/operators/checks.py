@@ -71,3 +71,50 @@ def check_relationship(child: DataFrame, parent: DataFrame, keys: list[str]) ->
     """Distinct non-NULL child keys with no parent row."""
     kids = child.select(*keys).where(F.col(keys[-1]).isNotNull()).distinct()
     return kids.join(parent.select(*keys).distinct(), on=keys, how="left_anti")
+
+
+def contract_report(spark, produced: dict[str, StructType], declared: dict[str, StructType]) -> DataFrame:
+    """One row per missing, extra or retyped column of each produced table.
+
+    Only schemas are compared (no data is read); a correct build gives no rows.
+    """
+    rows = [
+        (name, col, exp, act, problem)
+        for name, schema in produced.items()
+        if name in declared
+        for col, exp, act, problem in contract_problems(schema, declared[name])
+    ]
+    return spark.createDataFrame(
+        rows, "mart_name string, column_name string, expected_type string, actual_type string, problem string"
+    )
+
+
+def _known_currencies(rates: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Trimmed currency and first known rate date over the feed and the seed rates."""
+    feed = rates.select(F.trim("currency").alias("currency"), F.col("report_date").alias("d"))
+    seed = seeds.select(F.trim("currency").alias("currency"), F.col("valid_from").alias("d"))
+    return feed.unionByName(seed).groupBy("currency").agg(F.min("d").alias("first_rate_date"))
+
+
+def check_currency_coverage(accounts: DataFrame, rates: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Currencies of active accounts found in neither rate source (trimmed)."""
+    used = accounts.where(F.col("is_active")).select(F.trim("currency").alias("currency")).distinct()
+    return used.join(_known_currencies(rates, seeds).select("currency"), "currency", "left_anti")
+
+
+def check_fx_date_coverage(facts: DataFrame, accounts: DataFrame, calendar: DataFrame, rates: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Active account-days with activity and no euro rate, except days before the currency's first rate.
+
+    A currency with no rate at all is always reported. Account-days are
+    distinct (account, date) pairs of the facts; the calendar side is an
+    anti join on the same pair.
+    """
+    active = F.broadcast(accounts.where(F.col("is_active")).select("account_id", F.trim("currency").alias("currency")))
+    days = facts.select(F.col("customer_id").cast("string").alias("account_id"), F.col("segments_date").alias("report_date")).distinct()
+    days = days.join(active, "account_id", "inner")
+    missing = days.join(calendar.select("account_id", "report_date"), ["account_id", "report_date"], "left_anti")
+    first = F.broadcast(_known_currencies(rates, seeds))
+    out = missing.join(first, "currency", "left")
+    return out.where(F.col("first_rate_date").isNull() | (F.col("report_date") >= F.col("first_rate_date"))).select(
+        "account_id", "report_date", "currency"
+    )

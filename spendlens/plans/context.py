@@ -100,3 +100,17 @@ class BuildContext:
 
     def mart(self, name: str) -> DataFrame:
         return self._mart(name)
+
+    # --- reuse of published tables -----------------------------------------
+    def use_published(self, **frames: DataFrame) -> None:
+        """Replace shared inputs (rates, dimensions) by their published copies.
+
+        Later marts then read the written tables, so each shared input is
+        computed once per build and every mart's lineage starts at a table.
+        """
+        for name, df in frames.items():
+            self.__dict__[name] = df
+
+    def use_published_mart(self, name: str, df: DataFrame) -> None:
+        """Let later marts and checks read a mart from its published copy."""
+        self.__dict__.setdefault("_marts", {})[name] = df
