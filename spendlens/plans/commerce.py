@@ -20,8 +20,15 @@ from spendlens.operators.grids import hour_grid
 from spendlens.operators.latest import first_of, nulls_last_text
 from spendlens.operators.scalars import with_scalars
 
-EVENT_DATE = F.to_date("dateHourMinute")
-EVENT_HOUR = F.hour("dateHourMinute").cast("bigint")
+
+
+def event_date() -> Column:
+    """The event's calendar date (event time carries no zone)."""
+    return F.to_date("dateHourMinute")
+
+
+def event_hour() -> Column:
+    return F.hour("dateHourMinute").cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,7 @@ class ShopScope:
         return replace(self, date_from=end - dt.timedelta(days=self.days - 1), date_to=end)
 
     def condition(self) -> Column:
-        return EVENT_DATE.between(F.lit(self.date_from), F.lit(self.date_to))
+        return event_date().between(F.lit(self.date_from), F.lit(self.date_to))
 
 
 def scoped(events: DataFrame, scope: ShopScope, previous: bool = False) -> DataFrame:
@@ -48,8 +55,8 @@ def scoped(events: DataFrame, scope: ShopScope, previous: bool = False) -> DataF
     s = scope.previous() if previous else scope
     return events.where(s.condition()).select(
         "*",
-        EVENT_DATE.alias("event_date"),
-        EVENT_HOUR.alias("hour"),
+        event_date().alias("event_date"),
+        event_hour().alias("hour"),
         channel_group("sessionSourceMedium").alias("channel"),
     )
 
