@@ -89,6 +89,10 @@ class BuildContext:
     def keyword_dim(self) -> DataFrame:
         return dimensions.keyword_latest(self.raw("keyword_snapshots"))
 
+    @cached_property
+    def ad_dim(self) -> DataFrame:
+        return dimensions.ad_latest(self.raw("ad_snapshots"))
+
     # --- marts (defined in plans.marts, cached here) -----------------------
     def _mart(self, name: str) -> DataFrame:
         from spendlens.plans import marts

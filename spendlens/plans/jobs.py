@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.scope import Scope
 from spendlens.operators import checks, tables
-from spendlens.plans import access, auction, commerce, dimensions, freshness, fx, reports
+from spendlens.plans import access, auction, commerce, digest, dimensions, freshness, fx, loads, reports, windows
 from spendlens.plans.commerce import ShopScope
 from spendlens.plans.context import BuildContext
 from spendlens.plans.schemas import DIMENSIONS, MARTS
@@ -30,8 +30,14 @@ AD_SCOPE = Scope(dt.date(2024, 6, 1), dt.date(2024, 6, 30))
 SHOP_SCOPE = ShopScope(dt.date(2024, 6, 3), dt.date(2024, 6, 30))
 
 
-def context(spark: SparkSession, source_dir: str, settings: Settings | None = None) -> BuildContext:
-    return BuildContext(spark, source_dir, settings)
+def context(
+    spark: SparkSession, source_dir: str, settings: Settings | None = None, provided: dict[str, DataFrame] | None = None
+) -> BuildContext:
+    """A build over the raw tables in source_dir; ``provided`` replaces or adds raw tables by name."""
+    ctx = BuildContext(spark, source_dir, settings)
+    for name, df in (provided or {}).items():
+        ctx.raw.provide(name, df)
+    return ctx
 
 
 def _scope(date_from=None, date_to=None, client_id=None, account_id=None) -> Scope:
@@ -49,6 +55,7 @@ MONTH_PARTITION = {
     "keyword_daily": "report_date", "search_terms_daily": "report_date", "hourly_performance": "report_date",
     "budget_exhaustion": "report_date", "overview_monthly": "report_month", "alerts": "report_date",
     "auction_insights_monthly": "report_month", "account_fx_daily": "report_date",
+    "ad_group_daypart": "report_date", "ad_performance_daily": "report_date", "budget_stats_daily": "report_date",
 }
 
 
@@ -62,8 +69,10 @@ def publish(ctx: BuildContext, name: str, df: DataFrame, store: TableStore | Non
 
 
 def _mart_job(name: str):
-    def job(spark: SparkSession, source_dir: str, publish_table: bool = True) -> DataFrame:
-        ctx = context(spark, source_dir)
+    def job(
+        spark: SparkSession, source_dir: str, publish_table: bool = True, provided: dict[str, DataFrame] | None = None
+    ) -> DataFrame:
+        ctx = context(spark, source_dir, provided=provided)
         df = ctx.mart(name)
         return publish(ctx, name, df) if publish_table else df
 
@@ -83,6 +92,12 @@ budget_exhaustion = _mart_job("budget_exhaustion")
 keyword_audit = _mart_job("keyword_audit")
 alerts = _mart_job("alerts")
 auction_insights_monthly = _mart_job("auction_insights_monthly")
+ad_group_daypart = _mart_job("ad_group_daypart")
+ad_performance_daily = _mart_job("ad_performance_daily")
+budget_stats_daily = _mart_job("budget_stats_daily")
+ad_group_daypart.__doc__ = "Ad group x day x daypart mart (night is hours 0-6), from the hourly ad group export."
+ad_performance_daily.__doc__ = "Ad x day mart with names and creative text, from the ad statistics and ad snapshots."
+budget_stats_daily.__doc__ = "Campaign x budget x day rollup of the budget statistics export."
 
 
 def conversion_drop_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,6 +125,12 @@ def keyword_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(ctx, "keyword_latest", dimensions.as_published(ctx.keyword_dim))
 
 
+def ad_latest_creative(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Current attributes and creative text of every ad, published as the ad dimension."""
+    ctx = context(spark, source_dir, provided=provided)
+    return publish(ctx, "ad_latest", dimensions.as_published(ctx.ad_dim))
+
+
 def keyword_dimension_merge(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 7, 1), lookback_days: int = 7) -> DataFrame:
     """An incremental keyword dimension run over the lookback partitions, merged into stored state.
 
@@ -194,6 +215,17 @@ def skipped_run_state_append(spark: SparkSession, source_dir: str, store: TableS
     return history.where(F.col("run_ts") == F.lit(ctx.settings.as_of))
 
 
+def skipped_account_changes(spark: SparkSession, source_dir: str, history: DataFrame | None = None) -> DataFrame:
+    """This run's skipped accounts against the newest run recorded in ``history``.
+
+    ``history`` is the appended skipped-account run state (see
+    ``skipped_run_state_append``); without it the run is a baseline.
+    """
+    ctx = context(spark, source_dir)
+    current = freshness.skipped_accounts(ctx.freshness, ctx.settings.as_of)
+    return freshness.skipped_account_changes(current, history)
+
+
 def data_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per active account: hours since the last published mart date and a label."""
     ctx = context(spark, source_dir)
@@ -352,6 +384,24 @@ def timing_highlights(spark: SparkSession, source_dir: str, **scope) -> DataFram
     return reports.timing_highlights(ctx.mart("hourly_performance"), ctx.mart("budget_exhaustion"), _scope(**scope))
 
 
+def daypart_summary(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
+    """Per daypart (night, day): cost, conversions, value, CPA and ROAS of the scope."""
+    ctx = context(spark, source_dir, provided=provided)
+    return reports.daypart_summary(ctx.mart("ad_group_daypart"), _scope(**scope))
+
+
+def daypart_ad_groups(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
+    """Per campaign name, ad group name and daypart: totals, CPA and ROAS, top 250 by cost."""
+    ctx = context(spark, source_dir, provided=provided)
+    return reports.daypart_ad_groups(ctx.mart("ad_group_daypart"), ctx.mart("campaign_daily"), _scope(**scope))
+
+
+def ad_delta(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
+    """Per ad: value and ROAS change against the previous period for ads that spent now, top 160."""
+    ctx = context(spark, source_dir, provided=provided)
+    return reports.ad_delta(ctx.mart("ad_performance_daily"), _scope(**scope))
+
+
 def account_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active accounts with data: first and last dates and account and client feature flags."""
     ctx = context(spark, source_dir)
@@ -575,6 +625,66 @@ def digest_recipients(spark: SparkSession, source_dir: str) -> DataFrame:
     return access.digest_recipients(context(spark, source_dir).raw("app_grants"))
 
 
+def health_digest(spark: SparkSession, source_dir: str, alert_days: int = 1) -> DataFrame:
+    """Per digest recipient: accounts per freshness status, unhealthy accounts, recent alerts by type."""
+    ctx = context(spark, source_dir)
+    fresh = freshness.data_freshness(ctx.raw("ad_accounts"), ctx.mart("overview_daily"), ctx.settings.as_of)
+    grants = ctx.raw("app_grants")
+    return digest.health_digest(
+        fresh, ctx.mart("alerts"), access.digest_recipients(grants), grants, ctx.settings.as_of_date_utc, alert_days
+    )
+
+
+def account_detail(spark: SparkSession, source_dir: str, severity: str = "high", page: int = 0) -> DataFrame:
+    """Per account: its newest seven daily rows and one page of its recent alerts."""
+    ctx = context(spark, source_dir)
+    return digest.account_detail(ctx.mart("overview_daily"), ctx.mart("alerts"), ctx.settings.as_of_date_utc, severity, page)
+
+
+# --- report windows and load audits -----------------------------------------------------------
+
+def report_windows(spark: SparkSession, source_dir: str, requests: DataFrame) -> DataFrame:
+    """Resolve report date requests against the bounds of the ads, commerce and auction data."""
+    ctx = context(spark, source_dir)
+    overview = ctx.mart("overview_daily")
+    families = (
+        windows.family_bounds("ads", overview, "report_date")
+        .unionByName(windows.family_bounds("shop", ctx.raw("shop_item_events").select(F.to_date("dateHourMinute").alias("d")), "d"))
+        .unionByName(windows.family_bounds("auction", ctx.raw("auction_shares"), "date"))
+    )
+    return windows.report_windows(requests, families, windows.account_bounds(overview))
+
+
+def load_window_status(spark: SparkSession, runs: DataFrame, end_exclusive: dt.date, days: int = 30, keys: list[str] | None = None) -> DataFrame:
+    """Per expected load date, the state of its most recently scheduled transfer run."""
+    return loads.load_window_status(runs, end_exclusive, days, keys)
+
+
+def backfill_candidates(spark: SparkSession, ledger: DataFrame, start: dt.date, boundary: dt.date, as_of: dt.datetime) -> DataFrame:
+    """Dates before the boundary that a historical load may still submit, newest first."""
+    return loads.backfill_candidates(ledger, start, boundary, as_of)
+
+
+def keyed_upserts(
+    spark: SparkSession, writes: list[tuple[str, DataFrame, DataFrame, list[str], str]], store: TableStore | None = None
+) -> DataFrame:
+    """Apply keyed writes, each (table name, target, changes, keys, mode), and publish the results.
+
+    Each result is written as a new version of its table, so a failed run
+    leaves the previous version in place. Returns one summary row per write.
+    """
+    store = store or TableStore.for_run(spark, "keyed-writes")
+    summaries = []
+    for name, target, changes, keys, mode in writes:
+        written = store.publish(loads.keyed_write(target, changes, keys, mode), name)
+        summary = loads.write_summary(target, changes, written, keys, mode)
+        summaries.append(summary.select(F.lit(name).alias("table_name"), "*"))
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out
+
+
 # --- data-quality checks -------------------------------------------------------------------
 
 OVERVIEW_REQUIRED = ["client_id", "account_id", "account_name", "currency", "report_date", "cost_original", "cost_eur", "clicks", "impressions"]

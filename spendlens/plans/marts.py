@@ -30,7 +30,7 @@ from spendlens.functions.measures import (
 )
 from spendlens.functions.text import collapse_single
 from spendlens.plans import fx
-from spendlens.plans.dimensions import AD_GROUP_KEYS, CAMPAIGN_KEYS, KEYWORD_KEYS
+from spendlens.plans.dimensions import AD_GROUP_KEYS, AD_KEYS, CAMPAIGN_KEYS, KEYWORD_KEYS
 
 ACCOUNT_COLS = ["client_id", "account_id", "account_name", "currency"]
 
@@ -190,6 +190,65 @@ def build_ad_group_daily(ctx) -> DataFrame:
     )
 
 
+def daypart(hour: Column, last_night_hour: int = 6) -> Column:
+    """'night' for hours 0 to 6, else 'day'."""
+    return F.when(hour.between(0, last_night_hour), "night").otherwise("day")
+
+
+def build_ad_group_daypart(ctx) -> DataFrame:
+    """Ad group x day x daypart from the hourly ad group export.
+
+    The hours are bucketed before the shuffle, so the aggregation carries at
+    most two rows per ad group, day and task.
+    """
+    facts = _gated(ctx, ctx.raw("ad_group_hourly_stats"))
+    agg = facts.groupBy(
+        *AD_GROUP_KEYS, F.col("segments_date").alias("report_date"), daypart(F.col("segments_hour")).alias("daypart")
+    ).agg(*fact_sums())
+    out = _with_accounts_and_rate(ctx, agg).join(_ad_group_names(ctx), AD_GROUP_KEYS, "left")
+    cost_eur = F.col("cost_original") * F.col("_rate")
+    value_eur = F.col("conversion_value_original") * F.col("_rate")
+    return out.select(
+        *ACCOUNT_COLS, *_text_ids("campaign_id", "ad_group_id"), "ad_group_name", "report_date", "daypart",
+        "cost_original", cost_eur.alias("cost_eur"), "clicks", "impressions", "conversions",
+        "conversion_value_original", value_eur.alias("conversion_value_eur"),
+        safe_div("cost_original", "conversions").alias("cpa_original"),
+        safe_div(cost_eur, "conversions").alias("cpa_eur"),
+        safe_div(value_eur, cost_eur).alias("roas"),
+    )
+
+
+def build_ad_performance_daily(ctx) -> DataFrame:
+    """Ad x day with campaign and ad group names and the ad's creative text."""
+    facts = _gated(ctx, ctx.raw("ad_stats")).withColumnRenamed("ad_group_ad_ad_id", "ad_id")
+    agg = facts.groupBy(*AD_KEYS, F.col("segments_date").alias("report_date")).agg(*fact_sums())
+    out = _with_accounts_and_rate(ctx, agg)
+    out = (
+        out.join(_campaign_names(ctx), CAMPAIGN_KEYS, "left")
+        .join(_ad_group_names(ctx), AD_GROUP_KEYS, "left")
+        .join(ctx.ad_dim.drop("loaded_at"), AD_KEYS, "left")
+    )
+    return out.select(
+        *ACCOUNT_COLS, *_text_ids("campaign_id"), "campaign_name", *_text_ids("ad_group_id"), "ad_group_name",
+        *_text_ids("ad_id"), "ad_type", "ad_status", "approval_status", "ad_strength", "ad_name", "ad_label",
+        "headline_primary", "description_primary", "landing_page_url", "final_urls", "report_date", *_measures(),
+    )
+
+
+def build_budget_stats_daily(ctx) -> DataFrame:
+    """Campaign x budget x day rollup of the budget statistics export (native money)."""
+    facts = ctx.raw("budget_stats")
+    agg = facts.groupBy(
+        "transfer_source", "customer_id", "campaign_id", "campaign_budget_id", "campaign_name", "campaign_status",
+        F.col("segments_date").alias("report_date"),
+    ).agg(*fact_sums())
+    return agg.select(
+        "transfer_source", F.col("customer_id").cast("string").alias("account_id"),
+        *_text_ids("campaign_id", "campaign_budget_id"), "campaign_name", "campaign_status", "report_date",
+        "cost_original", "clicks", "impressions", "conversions", "conversion_value_original",
+    )
+
+
 def build_keyword_day(ctx) -> DataFrame:
     """Keyword x day per transfer source with euro measures (internal grain).
 

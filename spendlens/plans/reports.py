@@ -617,3 +617,103 @@ def account_scorecard(
         "top_competitor_share", efficiency.alias("efficiency"),
         F.when(warning, "warning").otherwise("ok").alias("status"),
     )
+
+
+# --- dayparts ------------------------------------------------------------------
+
+def _daypart_sums() -> list[Column]:
+    return [
+        F.sum("cost_eur").alias("cost_eur"),
+        F.sum("conversions").alias("conversions"),
+        F.sum("conversion_value_eur").alias("conversion_value_eur"),
+    ]
+
+
+def daypart_summary(ad_group_daypart: DataFrame, scope: Scope) -> DataFrame:
+    """Per daypart (night, day): cost, conversions, value, CPA and ROAS of the scope."""
+    d = apply_scope(ad_group_daypart, scope)
+    return d.groupBy("daypart").agg(*_daypart_sums()).select(
+        "daypart", "cost_eur", "conversions", "conversion_value_eur", *_eur_ratios("cpa", "roas")
+    ).withColumnsRenamed({"cpa": "cpa_eur"}).orderBy("daypart")
+
+
+def _newest_campaign_names(campaign_daily: DataFrame, scope: Scope) -> DataFrame:
+    """Each campaign's name on its newest day in the scope (ties: smallest name)."""
+    d = apply_scope(campaign_daily, scope)
+    newest = F.min(F.struct(_newest_first().alias("k"), F.col("campaign_name").isNull().alias("n"), F.col("campaign_name").alias("v")))
+    return d.groupBy("client_id", "account_id", "campaign_id").agg(newest.alias("_c")).select(
+        "client_id", "account_id", "campaign_id", F.col("_c.v").alias("campaign_name")
+    )
+
+
+def daypart_ad_groups(ad_group_daypart: DataFrame, campaign_daily: DataFrame, scope: Scope, limit: int = 250) -> DataFrame:
+    """Per campaign name, ad group name and daypart: totals, CPA and ROAS; top by cost.
+
+    The campaign name is the campaign's newest name in the scope. Names are
+    attached to the daypart rows after those are summed per campaign id, so
+    the join sees one row per campaign, ad group name and daypart.
+    """
+    d = apply_scope(ad_group_daypart, scope)
+    per_id = d.groupBy("client_id", "account_id", "campaign_id", "ad_group_name", "daypart").agg(*eur_sums())
+    named = per_id.join(_newest_campaign_names(campaign_daily, scope), ["client_id", "account_id", "campaign_id"], "left")
+    out = named.groupBy("campaign_name", "ad_group_name", "daypart").agg(*eur_sums()).select(
+        "campaign_name", "ad_group_name", "daypart", *EUR_SUM_COLUMNS, *_eur_ratios("cpa", "roas")
+    ).withColumnsRenamed({"cpa": "cpa_eur"})
+    return out.orderBy(
+        F.col("cost_eur").desc_nulls_last(), F.col("conversions").desc_nulls_last(),
+        F.col("campaign_name").asc_nulls_last(), F.col("ad_group_name").asc_nulls_last(), "daypart",
+    ).limit(limit)
+
+
+# --- ads -----------------------------------------------------------------------
+
+AD_DELTA_COLUMNS = [
+    "ad_id", "campaign_name", "ad_group_name", "ad_label", "current_cost_eur", "previous_cost_eur",
+    "current_conversions", "previous_conversions", "current_conversion_value_eur", "previous_conversion_value_eur",
+    "current_roas", "previous_roas", "value_delta_eur", "roas_delta",
+]
+
+
+def ad_delta(ad_performance_daily: DataFrame, scope: Scope, limit: int = 160) -> DataFrame:
+    """Per ad id: value and ROAS change against the previous period, for ads that spent now.
+
+    One scan of both periods with conditional sums; an ad with no previous
+    rows compares against zeros. Names and label come from the ad's newest
+    row in the current period; the label is the ad name (an empty one kept),
+    else the primary headline, else the id.
+    """
+    d = apply_scope(ad_performance_daily, scope.spanning_previous())
+    cur = scope.in_current()
+
+    def period_sum(c: str, current: bool) -> Column:
+        return _or_zero(F.sum(F.when(cur if current else ~cur, F.col(c))))
+
+    newest = F.min(F.when(cur, F.struct(
+        _newest_first().alias("k"),
+        F.col("campaign_name").alias("campaign_name"),
+        F.col("ad_group_name").alias("ad_group_name"),
+        F.coalesce("ad_name", "headline_primary", "ad_id").alias("ad_label"),
+    )))
+    agg = d.groupBy("ad_id").agg(
+        period_sum("cost_eur", True).alias("current_cost_eur"),
+        period_sum("cost_eur", False).alias("previous_cost_eur"),
+        period_sum("conversions", True).alias("current_conversions"),
+        period_sum("conversions", False).alias("previous_conversions"),
+        period_sum("conversion_value_eur", True).alias("current_conversion_value_eur"),
+        period_sum("conversion_value_eur", False).alias("previous_conversion_value_eur"),
+        newest.alias("_n"),
+    ).where(F.col("current_cost_eur") > 0)
+    out = agg.select(
+        "ad_id", "_n.campaign_name", "_n.ad_group_name", "_n.ad_label",
+        "current_cost_eur", "previous_cost_eur", "current_conversions", "previous_conversions",
+        "current_conversion_value_eur", "previous_conversion_value_eur",
+        _or_zero(safe_div("current_conversion_value_eur", "current_cost_eur")).alias("current_roas"),
+        _or_zero(safe_div("previous_conversion_value_eur", "previous_cost_eur")).alias("previous_roas"),
+    ).select(
+        "*",
+        (F.col("current_conversion_value_eur") - F.col("previous_conversion_value_eur")).alias("value_delta_eur"),
+        (F.col("current_roas") - F.col("previous_roas")).alias("roas_delta"),
+    )
+    return out.select(*AD_DELTA_COLUMNS).orderBy(
+        F.col("value_delta_eur").desc(), F.col("current_cost_eur").desc(), "ad_id"
+    ).limit(limit)

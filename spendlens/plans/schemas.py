@@ -101,6 +101,24 @@ MARTS: dict[str, StructType] = {
         "client_id string, account_id string, report_month date, competitor_domain string, "
         "impression_share double, overlap_rate double, position_above_rate double, outranking_share double"
     ),
+    "ad_group_daypart": columns(
+        "client_id string, account_id string, account_name string, currency string, campaign_id string, "
+        "ad_group_id string, ad_group_name string, report_date date, daypart string, cost_original double, "
+        "cost_eur double, clicks bigint, impressions bigint, conversions double, conversion_value_original double, "
+        "conversion_value_eur double, cpa_original double, cpa_eur double, roas double"
+    ),
+    "ad_performance_daily": columns(
+        "client_id string, account_id string, account_name string, currency string, campaign_id string, "
+        "campaign_name string, ad_group_id string, ad_group_name string, ad_id string, ad_type string, "
+        "ad_status string, approval_status string, ad_strength string, ad_name string, ad_label string, "
+        "headline_primary string, description_primary string, landing_page_url string, final_urls string, "
+        "report_date date, " + _DAILY
+    ),
+    "budget_stats_daily": columns(
+        "transfer_source string, account_id string, campaign_id string, campaign_budget_id string, "
+        "campaign_name string, campaign_status string, report_date date, cost_original double, clicks bigint, "
+        "impressions bigint, conversions double, conversion_value_original double"
+    ),
     "skipped_accounts": columns(
         "client_id string, account_id string, account_name string, last_raw_date date, days_lag bigint, "
         "freshness_status string, exclusion_reason string, evaluated_at timestamp"
@@ -128,6 +146,12 @@ DIMENSIONS: dict[str, StructType] = {
         "quality_score bigint, creative_quality string, post_click_quality string, predicted_ctr string, "
         "first_page_cpc double, top_of_page_cpc double, loaded_at timestamp"
     ),
+    "ad_latest": columns(
+        "transfer_source string, account_id string, campaign_id string, ad_group_id string, ad_id string, "
+        "ad_type string, ad_status string, approval_status string, ad_strength string, ad_name string, "
+        "ad_label string, headline_primary string, description_primary string, landing_page_url string, "
+        "final_urls string, loaded_at timestamp"
+    ),
     "account_fx_daily": columns(
         "client_id string, account_id string, currency string, report_date date, eur_exchange_rate double, "
         "rate_source string, rate_date date"

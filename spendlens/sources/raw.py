@@ -134,6 +134,10 @@ class RawTables:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
+    def provide(self, name: str, df: DataFrame) -> None:
+        """Use df as the raw table ``name`` (an export delivered elsewhere, or a staged copy)."""
+        self._cache[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name].fields])
+
     def __call__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
