@@ -114,6 +114,8 @@ class BuildContext:
         """
         for name, df in frames.items():
             self.__dict__[name] = df
+        if "freshness" in frames:
+            self.__dict__.pop("gate", None)
 
     def use_published_mart(self, name: str, df: DataFrame) -> None:
         """Let later marts and checks read a mart from its published copy."""

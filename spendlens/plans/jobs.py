@@ -764,9 +764,10 @@ def check_contract(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_mart_build(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
     """The whole daily build: rates, calendar, dimensions, gate, every mart, then checks.
 
-    Shared inputs (rate calendar, dimensions) are published first and the
-    marts are built from the published copies, so each is computed once and
-    the lineage of every mart starts at a written table. Every mart is
+    Shared inputs (rate calendar, dimensions, the freshness gate) are
+    published first, and each mart is built from the published copies of
+    those and of the marts before it, so everything is computed once and the
+    lineage of every mart starts at written tables. Every mart is
     checked against its schema before and after writing. Returns one row per
     published table with its path, row count and the failing-row counts of
     the post-build checks.
@@ -784,10 +785,15 @@ def daily_mart_build(spark: SparkSession, source_dir: str, store_root: str | Non
         ad_group_dim=dimensions.from_published(published["ad_group_latest"]),
         keyword_dim=dimensions.from_published(published["keyword_latest"]),
     )
+    published["account_freshness"] = store.publish(ctx.freshness, "account_freshness")
+    ctx.use_published(freshness=published["account_freshness"])
+    for name in CONTRACT_MARTS:
+        # Built only now, so it reads the published copies of the marts before it.
+        published[name] = publish(ctx, name, ctx.mart(name), store)
+        ctx.use_published_mart(name, published[name])
     for name, df in produced_marts(ctx).items():
-        published[name] = publish(ctx, name, df, store)
-        if name in ("overview_daily", "keyword_daily"):
-            ctx.use_published_mart(name, published[name])
+        if name not in published:
+            published[name] = publish(ctx, name, df, store)
     check_rows = {
         "overview_daily": checks.check_not_null(published["overview_daily"], OVERVIEW_REQUIRED, ["account_id", "report_date"]),
         "keyword_daily": checks.check_unique_grain(
