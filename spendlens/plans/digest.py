@@ -140,7 +140,7 @@ def account_detail(
         "alert_message": "string",
     }
     order_days = Window.partitionBy("account_id").orderBy(
-        F.col("report_date").desc(), F.col("cost_eur").desc_nulls_last(), F.col("clicks").desc_nulls_last()
+        F.col("report_date").desc(), *[F.col(c).desc_nulls_last() for c in _DAILY_FIELDS[:5]]
     )
     daily = overview.select(
         "account_id", "client_id", "account_name", "report_date", *_DAILY_FIELDS,
