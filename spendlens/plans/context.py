@@ -18,6 +18,11 @@ from spendlens.plans.settings import Settings
 from spendlens.sources.raw import RawTables
 
 
+STORE_ROOT_SETTING = "spendlens.store.root"
+# Columns that only lay out published files (not part of any mart).
+PARTITION_ONLY_COLUMNS = ["month"]
+
+
 class BuildContext:
     """Raw inputs plus lazily defined shared results of one build."""
 
@@ -94,12 +99,28 @@ class BuildContext:
         return dimensions.ad_latest(self.raw("ad_snapshots"))
 
     # --- marts (defined in plans.marts, cached here) -----------------------
+    @cached_property
+    def published_store(self):
+        """The store named by the session setting ``spendlens.store.root``, if any.
+
+        When a daily build has published its marts there, reports read those
+        tables instead of rebuilding marts from the raw exports.
+        """
+        from spendlens.sources.store import TableStore
+
+        root = self.spark.conf.get(STORE_ROOT_SETTING, None)
+        return TableStore(self.spark, root) if root else None
+
     def _mart(self, name: str) -> DataFrame:
         from spendlens.plans import marts
 
         cache = self.__dict__.setdefault("_marts", {})
         if name not in cache:
-            cache[name] = getattr(marts, f"build_{name}")(self)
+            stored = self.published_store.read(name) if self.published_store is not None else None
+            if stored is not None:
+                cache[name] = stored.drop(*[c for c in PARTITION_ONLY_COLUMNS if c in stored.columns])
+            else:
+                cache[name] = getattr(marts, f"build_{name}")(self)
         return cache[name]
 
     def mart(self, name: str) -> DataFrame:

@@ -65,7 +65,7 @@ def publish(ctx: BuildContext, name: str, df: DataFrame, store: TableStore | Non
     contract = MARTS.get(name) or DIMENSIONS.get(name)
     date_col = MONTH_PARTITION.get(name)
     parts = {"month": F.date_format(F.col(date_col), "yyyy-MM")} if date_col else None
-    return store.publish(df, name, contract, parts)
+    return store.publish(df, name, contract, parts, [date_col] if date_col else None)
 
 
 def _mart_job(name: str):
@@ -773,6 +773,7 @@ def daily_mart_build(spark: SparkSession, source_dir: str, store_root: str | Non
     the post-build checks.
     """
     ctx = context(spark, source_dir)
+    ctx.__dict__["published_store"] = None  # a build builds; it never reads earlier publications
     store = TableStore(spark, store_root) if store_root else TableStore.for_run(spark, "daily-build")
     published: dict[str, DataFrame] = {}
     published["fx_rates"] = store.publish(ctx.fx_rates, "fx_rates", DIMENSIONS["fx_rates"])

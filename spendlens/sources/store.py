@@ -65,9 +65,20 @@ class TableStore:
     def _new_version(self) -> str:
         return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-    def write_version(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> str:
-        """Write df as a new, unpublished version and return its folder."""
+    def write_version(
+        self, df: DataFrame, name: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None
+    ) -> str:
+        """Write df as a new, unpublished version and return its folder.
+
+        Rows are sorted by the partition columns and then ``sort_by`` inside
+        each task, so each task writes one file per partition value and the
+        Parquet row-group statistics of ``sort_by`` (a date) let scoped reads
+        skip most row groups.
+        """
         path = f"{self.root}/{name}/v{self._new_version()}"
+        order = [*(partition_by or []), *(sort_by or [])]
+        if order:
+            df = df.sortWithinPartitions(*order)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -106,6 +117,7 @@ class TableStore:
         name: str,
         contract: StructType | None = None,
         partition_by: dict[str, object] | None = None,
+        sort_by: list[str] | None = None,
     ) -> DataFrame:
         """Check, write, re-check and publish df; return the published table.
 
@@ -122,7 +134,7 @@ class TableStore:
         parts = list((partition_by or {}).keys())
         for col_name, expr in (partition_by or {}).items():
             out = out.withColumn(col_name, expr)
-        path = self.write_version(out, name, parts)
+        path = self.write_version(out, name, parts, sort_by)
         written = self.spark.read.parquet(path).select(*columns)
         if contract is not None:
             problems = contract_problems(written.schema, contract)
