@@ -72,6 +72,15 @@ def skipped_run_rows(skipped: DataFrame, as_of: dt.datetime) -> DataFrame:
     return rows.unionByName(sentinel)
 
 
+def append_run_state(store, skipped: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Append this run's skipped-account rows to the store's history, once per run instant.
+
+    Returns the whole history; rerunning the same instant appends nothing.
+    """
+    rows = skipped_run_rows(skipped, as_of)
+    return store.append_once(rows, "skipped_run_state", "run_ts", as_of)
+
+
 def skipped_account_changes(current: DataFrame, history: DataFrame | None) -> DataFrame:
     """Against the newest recorded run: newly skipped, still skipped, recovered.
 

@@ -59,6 +59,17 @@ def parse_feed(feed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     )
 
 
+def parse_fx_feed(spark, csv_path: str, run_ts: dt.datetime) -> DataFrame:
+    """Read a delivered rate feed (CSV with CURRENCY, TIME_PERIOD, OBS_VALUE) and parse it.
+
+    Every field is read as text, so padding and placeholders reach the
+    parser unchanged instead of failing the read.
+    """
+    schema = "CURRENCY string, TIME_PERIOD string, OBS_VALUE string"
+    feed = spark.read.schema(schema).option("header", True).csv(csv_path)
+    return parse_feed(feed, run_ts)
+
+
 def refresh_rates(stored: DataFrame | None, feed: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """The stored rate table after loading one feed batch (idempotent).
 

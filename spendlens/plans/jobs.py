@@ -209,9 +209,8 @@ def skipped_run_state_append(spark: SparkSession, source_dir: str, store: TableS
     """This run's rows of the skipped-account history, appended once per run instant."""
     ctx = context(spark, source_dir)
     skipped = freshness.skipped_accounts(ctx.freshness, ctx.settings.as_of)
-    rows = freshness.skipped_run_rows(skipped, ctx.settings.as_of)
     store = store or TableStore.for_run(spark, "run-state")
-    history = store.append_once(rows, "skipped_run_state", "run_ts", ctx.settings.as_of)
+    history = freshness.append_run_state(store, skipped, ctx.settings.as_of)
     return history.where(F.col("run_ts") == F.lit(ctx.settings.as_of))
 
 

@@ -29,7 +29,7 @@ from spendlens.functions.measures import (
     two_decimals,
 )
 from spendlens.functions.text import collapse_single
-from spendlens.plans import fx
+from spendlens.plans import fx, staging
 from spendlens.plans.dimensions import AD_GROUP_KEYS, AD_KEYS, CAMPAIGN_KEYS, KEYWORD_KEYS
 
 ACCOUNT_COLS = ["client_id", "account_id", "account_name", "currency"]
@@ -40,8 +40,13 @@ def _gated(ctx, facts: DataFrame) -> DataFrame:
     return facts.join(F.broadcast(ctx.gate.select("customer_id")), "customer_id", "left_semi")
 
 
-def _with_accounts_and_rate(ctx, df: DataFrame, date_col: str = "report_date") -> DataFrame:
-    """Attach account attributes and the day's euro rate (``_rate``, NULL if none)."""
+def enrich_facts(ctx, df: DataFrame, date_col: str = "report_date") -> DataFrame:
+    """Attach account attributes and the day's euro rate (``_rate``, NULL if none).
+
+    Shared by every mart: the inner join to the gate keeps active, healthy
+    accounts only (a stale account loses its whole history); a day without a
+    rate keeps its native figures and gets NULL euro values.
+    """
     out = df.join(F.broadcast(ctx.gate), "customer_id", "inner")
     rates = fx.rate_lookup(ctx.currency_calendar)
     return out.join(rates, fx.rate_join_condition(F.trim(F.col("currency")), F.col(date_col)), "left")
@@ -75,9 +80,8 @@ def _ad_group_names(ctx) -> DataFrame:
 
 def build_overview_daily(ctx) -> DataFrame:
     """Account x day (per transfer source, which is not output)."""
-    facts = _gated(ctx, ctx.raw("campaign_hourly_stats"))
-    agg = facts.groupBy("transfer_source", "customer_id", F.col("segments_date").alias("report_date")).agg(*fact_sums())
-    out = _with_accounts_and_rate(ctx, agg)
+    agg = staging.account_stats_daily(_gated(ctx, ctx.raw("campaign_hourly_stats")), with_ratios=False)
+    out = enrich_facts(ctx, agg)
     return out.select(
         "client_id", "account_id", "account_name", "timezone", "currency", "report_date", *_measures()
     )
@@ -101,7 +105,7 @@ def build_hourly_performance(ctx) -> DataFrame:
     agg = facts.groupBy(
         "customer_id", F.col("segments_date").alias("report_date"), F.col("segments_hour").alias("report_hour")
     ).agg(*fact_sums())
-    out = _with_accounts_and_rate(ctx, agg)
+    out = enrich_facts(ctx, agg)
     return out.select(
         "client_id", "account_id", "account_name", "timezone", "currency", "report_date",
         (F.weekday("report_date") + 1).cast("bigint").alias("weekday_number"),
@@ -114,9 +118,8 @@ def build_hourly_performance(ctx) -> DataFrame:
 
 def build_campaign_daily(ctx) -> DataFrame:
     """Campaign x day with current attributes; budget at the newest rate."""
-    facts = _gated(ctx, ctx.raw("campaign_hourly_stats"))
-    agg = facts.groupBy(*CAMPAIGN_KEYS, F.col("segments_date").alias("report_date")).agg(*fact_sums())
-    out = _with_accounts_and_rate(ctx, agg)
+    agg = staging.campaign_stats_daily(_gated(ctx, ctx.raw("campaign_hourly_stats")), with_ratios=False)
+    out = enrich_facts(ctx, agg)
     out = out.join(ctx.campaign_dim.drop("loaded_at"), CAMPAIGN_KEYS, "left")
     out = _with_latest_rate(ctx, out)
     return out.select(
@@ -145,7 +148,7 @@ def build_budget_exhaustion(ctx) -> DataFrame:
     reaches the minimum and the last active hour leaves the idle gap.
     """
     t = ctx.settings.thresholds
-    hourly = _with_accounts_and_rate(ctx, _hourly_campaign_cost(ctx))
+    hourly = enrich_facts(ctx, _hourly_campaign_cost(ctx))
     day = Window.partitionBy(*CAMPAIGN_KEYS, "report_date").orderBy("hour").rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -180,9 +183,8 @@ def build_budget_exhaustion(ctx) -> DataFrame:
 
 def build_ad_group_daily(ctx) -> DataFrame:
     """Ad group x day with campaign and ad group names."""
-    facts = _gated(ctx, ctx.raw("keyword_stats"))
-    agg = facts.groupBy(*AD_GROUP_KEYS, F.col("segments_date").alias("report_date")).agg(*fact_sums())
-    out = _with_accounts_and_rate(ctx, agg)
+    agg = staging.ad_group_stats_daily(_gated(ctx, ctx.raw("keyword_stats")))
+    out = enrich_facts(ctx, agg)
     out = out.join(_campaign_names(ctx), CAMPAIGN_KEYS, "left").join(_ad_group_names(ctx), AD_GROUP_KEYS, "left")
     return out.select(
         *ACCOUNT_COLS, *_text_ids("campaign_id"), "campaign_name", *_text_ids("ad_group_id"), "ad_group_name",
@@ -205,7 +207,7 @@ def build_ad_group_daypart(ctx) -> DataFrame:
     agg = facts.groupBy(
         *AD_GROUP_KEYS, F.col("segments_date").alias("report_date"), daypart(F.col("segments_hour")).alias("daypart")
     ).agg(*fact_sums())
-    out = _with_accounts_and_rate(ctx, agg).join(_ad_group_names(ctx), AD_GROUP_KEYS, "left")
+    out = enrich_facts(ctx, agg).join(_ad_group_names(ctx), AD_GROUP_KEYS, "left")
     cost_eur = F.col("cost_original") * F.col("_rate")
     value_eur = F.col("conversion_value_original") * F.col("_rate")
     return out.select(
@@ -220,9 +222,8 @@ def build_ad_group_daypart(ctx) -> DataFrame:
 
 def build_ad_performance_daily(ctx) -> DataFrame:
     """Ad x day with campaign and ad group names and the ad's creative text."""
-    facts = _gated(ctx, ctx.raw("ad_stats")).withColumnRenamed("ad_group_ad_ad_id", "ad_id")
-    agg = facts.groupBy(*AD_KEYS, F.col("segments_date").alias("report_date")).agg(*fact_sums())
-    out = _with_accounts_and_rate(ctx, agg)
+    agg = staging.ad_stats_daily(_gated(ctx, ctx.raw("ad_stats")), with_ratios=False)
+    out = enrich_facts(ctx, agg)
     out = (
         out.join(_campaign_names(ctx), CAMPAIGN_KEYS, "left")
         .join(_ad_group_names(ctx), AD_GROUP_KEYS, "left")
@@ -255,11 +256,8 @@ def build_keyword_day(ctx) -> DataFrame:
     Shared by the keyword mart and the lifetime keyword audit; keeps bigint
     ids, the transfer source and the integer cost micros.
     """
-    facts = _gated(ctx, ctx.raw("keyword_stats")).withColumnRenamed("ad_group_criterion_criterion_id", "keyword_id")
-    agg = facts.groupBy(*KEYWORD_KEYS, F.col("segments_date").alias("report_date")).agg(
-        F.sum("metrics_cost_micros").alias("cost_micros"), *fact_sums()
-    )
-    out = _with_accounts_and_rate(ctx, agg)
+    agg = staging.keyword_stats_daily(_gated(ctx, ctx.raw("keyword_stats")), with_ratios=False)
+    out = enrich_facts(ctx, agg)
     return out.select(*KEYWORD_KEYS, "report_date", *ACCOUNT_COLS, "cost_micros", *_measures())
 
 
@@ -287,17 +285,11 @@ _DAILY_ORDER = [
 
 def build_search_terms_daily(ctx) -> DataFrame:
     """Keyword x search term x day; status and match type collapse to one value or MULTIPLE."""
-    raw = _gated(ctx, ctx.raw("search_term_stats")).where(F.col("search_term_view_search_term").isNotNull())
-    keyword_id = F.substring_index(F.col("segments_keyword_ad_group_criterion"), "~", -1)
-    agg = raw.groupBy(
-        *AD_GROUP_KEYS, keyword_id.alias("keyword_id"),
-        F.col("search_term_view_search_term").alias("search_term"), F.col("segments_date").alias("report_date"),
-    ).agg(
-        *fact_sums(),
+    agg = staging.search_query_stats_daily(_gated(ctx, ctx.raw("search_term_stats")), [
         collapse_single("search_term_view_status").alias("search_term_status"),
         collapse_single("segments_search_term_match_type").alias("search_term_match_type"),
-    )
-    out = _with_accounts_and_rate(ctx, agg)
+    ])
+    out = enrich_facts(ctx, agg)
     out = out.join(_campaign_names(ctx), CAMPAIGN_KEYS, "left").join(_ad_group_names(ctx), AD_GROUP_KEYS, "left")
     return out.select(
         *ACCOUNT_COLS, *_text_ids("campaign_id"), "campaign_name", *_text_ids("ad_group_id"), "ad_group_name",

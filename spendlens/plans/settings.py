@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -42,3 +45,27 @@ class Settings:
     def fx_spine_end(self) -> dt.date:
         """The rate calendar runs to the day after as_of."""
         return self.as_of_date_utc + dt.timedelta(days=1)
+
+
+def pivot_thresholds(cfg: DataFrame, client_id: str = "default") -> DataFrame:
+    """One wide row of thresholds from (client_id, threshold_key, threshold_value) rows.
+
+    Only the given client's rows count; a key without a row is NULL.
+    """
+    rows = cfg.where(F.col("client_id") == client_id)
+    return rows.agg(*[
+        F.max(F.when(F.col("threshold_key") == f.name, F.col("threshold_value"))).cast("double").alias(f.name)
+        for f in fields(Thresholds)
+    ])
+
+
+def thresholds_from(cfg: DataFrame, client_id: str = "default") -> Thresholds:
+    """Thresholds from configuration rows (one row is collected), defaults where a key is missing."""
+    row = pivot_thresholds(cfg, client_id).first().asDict()
+    default = Thresholds()
+    values = {}
+    for f in fields(Thresholds):
+        v = row.get(f.name)
+        kind = type(getattr(default, f.name))
+        values[f.name] = getattr(default, f.name) if v is None else kind(v)
+    return Thresholds(**values)

@@ -165,3 +165,29 @@ def read_recent_snapshots(snapshots: DataFrame, cutoff) -> DataFrame:
     ``snapshot_date`` reads only the lookback partitions.
     """
     return snapshots.where(F.col("snapshot_date") >= F.lit(cutoff))
+
+
+CONFIG_TABLES = ["ad_accounts", "fx_seed_rates", "app_grants"]
+
+
+def load_config(spark: SparkSession, folder: str, fmt: str = "csv") -> dict[str, DataFrame]:
+    """The typed configuration tables of a folder (CSV with a header row, or Parquet).
+
+    Each is read with its declared schema, so a changed file fails loudly.
+    """
+    out = {}
+    for name in CONFIG_TABLES:
+        reader = spark.read.schema(RAW_SCHEMAS[name])
+        path = f"{folder.rstrip('/')}/{name}.{fmt}"
+        out[name] = reader.option("header", True).csv(path) if fmt == "csv" else reader.parquet(path)
+    return out
+
+
+EXTERNAL_KINDS = ["shop_item_events", "auction_shares"]
+
+
+def read_external(spark: SparkSession, kind: str, path: str) -> DataFrame:
+    """Commerce events or auction shares delivered outside the ad exports, with declared types."""
+    if kind not in EXTERNAL_KINDS:
+        raise ValueError(f"unknown external table {kind!r}; expected one of {EXTERNAL_KINDS}")
+    return spark.read.schema(RAW_SCHEMAS[kind]).parquet(path)

@@ -170,3 +170,12 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+
+
+def write_mart(df: DataFrame, root: str, name: str, contract: StructType | None, month_of: str | None = None) -> DataFrame:
+    """Replace a mart in full: check, write a new version under root, publish it.
+
+    ``month_of`` names the date column whose month lays out the files.
+    """
+    parts = {"month": F.date_format(F.col(month_of), "yyyy-MM")} if month_of else None
+    return TableStore(df.sparkSession, root).publish(df, name, contract, parts, [month_of] if month_of else None)
