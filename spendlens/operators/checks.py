@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from spendlens.operators.broadcast import bounded
+
 
 def _type_name(t: DataType) -> str:
     return t.simpleString()
@@ -109,11 +111,11 @@ def check_fx_date_coverage(facts: DataFrame, accounts: DataFrame, calendar: Data
     distinct (account, date) pairs of the facts; the calendar side is an
     anti join on the same pair.
     """
-    active = F.broadcast(accounts.where(F.col("is_active")).select("account_id", F.trim("currency").alias("currency")))
+    active = bounded(accounts.where(F.col("is_active")).select("account_id", F.trim("currency").alias("currency")))
     days = facts.select(F.col("customer_id").cast("string").alias("account_id"), F.col("segments_date").alias("report_date")).distinct()
     days = days.join(active, "account_id", "inner")
     missing = days.join(calendar.select("account_id", "report_date"), ["account_id", "report_date"], "left_anti")
-    first = F.broadcast(_known_currencies(rates, seeds))
+    first = bounded(_known_currencies(rates, seeds))
     out = missing.join(first, "currency", "left")
     return out.where(F.col("first_rate_date").isNull() | (F.col("report_date") >= F.col("first_rate_date"))).select(
         "account_id", "report_date", "currency"

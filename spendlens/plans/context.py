@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.operators.broadcast import fits
 from spendlens.plans import dimensions, fx, freshness
 from spendlens.plans.settings import Settings
 from spendlens.sources.raw import RawTables
@@ -81,6 +82,16 @@ class BuildContext:
             "currency",
         )
 
+    @cached_property
+    def gate_side(self) -> DataFrame:
+        """The gate as a join side: broadcast when the account table is checked to be small.
+
+        The gate holds at most one row per configured account, so the size
+        check counts the account table (configuration, read in one small
+        scan) instead of evaluating the gate twice.
+        """
+        return F.broadcast(self.gate) if fits(self.raw("ad_accounts")) else self.gate
+
     # --- dimensions --------------------------------------------------------
     @cached_property
     def campaign_dim(self) -> DataFrame:
@@ -137,6 +148,7 @@ class BuildContext:
             self.__dict__[name] = df
         if "freshness" in frames:
             self.__dict__.pop("gate", None)
+            self.__dict__.pop("gate_side", None)
 
     def use_published_mart(self, name: str, df: DataFrame) -> None:
         """Let later marts and checks read a mart from its published copy."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import instant
 from spendlens.operators.asof import expand_validity
+from spendlens.operators.broadcast import bounded
 from spendlens.operators.merge import replace_date_range
 
 FEED_SOURCE = "ecb_daily"
@@ -236,9 +237,10 @@ def rate_lookup(calendar: DataFrame) -> DataFrame:
     """The calendar shaped for joining to facts on (currency, report_date).
 
     Bounded by currencies x spine days (at most a few hundred thousand rows
-    for every ISO currency over a decade), so it is broadcast explicitly.
+    for every ISO currency over a decade); it is broadcast once its size is
+    checked, so the fact side is never shuffled for the rate.
     """
-    return F.broadcast(calendar.select(
+    return bounded(calendar.select(
         F.col("currency").alias("_rate_currency"),
         F.col("report_date").alias("_rate_date"),
         F.col("eur_exchange_rate").alias("_rate"),

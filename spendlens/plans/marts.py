@@ -29,6 +29,7 @@ from spendlens.functions.measures import (
     two_decimals,
 )
 from spendlens.functions.text import collapse_single
+from spendlens.operators.broadcast import bounded
 from spendlens.plans import fx, staging
 from spendlens.plans.dimensions import AD_GROUP_KEYS, AD_KEYS, CAMPAIGN_KEYS, KEYWORD_KEYS
 
@@ -36,8 +37,8 @@ ACCOUNT_COLS = ["client_id", "account_id", "account_name", "currency"]
 
 
 def _gated(ctx, facts: DataFrame) -> DataFrame:
-    """Fact rows of active, healthy accounts only (broadcast semi join)."""
-    return facts.join(F.broadcast(ctx.gate.select("customer_id")), "customer_id", "left_semi")
+    """Fact rows of active, healthy accounts only (a broadcast semi join once the gate is checked small)."""
+    return facts.join(ctx.gate_side.select("customer_id"), "customer_id", "left_semi")
 
 
 def enrich_facts(ctx, df: DataFrame, date_col: str = "report_date") -> DataFrame:
@@ -47,14 +48,14 @@ def enrich_facts(ctx, df: DataFrame, date_col: str = "report_date") -> DataFrame
     accounts only (a stale account loses its whole history); a day without a
     rate keeps its native figures and gets NULL euro values.
     """
-    out = df.join(F.broadcast(ctx.gate), "customer_id", "inner")
+    out = df.join(ctx.gate_side, "customer_id", "inner")
     rates = fx.rate_lookup(ctx.currency_calendar)
     return out.join(rates, fx.rate_join_condition(F.trim(F.col("currency")), F.col(date_col)), "left")
 
 
 def _with_latest_rate(ctx, df: DataFrame) -> DataFrame:
     """Attach the newest euro rate of the account's currency (``_latest_rate``)."""
-    latest = F.broadcast(ctx.latest_rates.select(
+    latest = bounded(ctx.latest_rates.select(
         F.col("currency").alias("_lr_currency"), F.col("eur_exchange_rate").alias("_latest_rate")
     ))
     return df.join(latest, F.trim(F.col("currency")) == F.col("_lr_currency"), "left")
@@ -399,7 +400,7 @@ def build_auction_insights_monthly(ctx) -> DataFrame:
 
     Daily and weekly rows are never rolled into months; repeated rows stay.
     """
-    accounts = F.broadcast(ctx.raw("ad_accounts").select("account_id", "client_id"))
+    accounts = bounded(ctx.raw("ad_accounts").select("account_id", "client_id"))
     monthly = ctx.raw("auction_shares").where(F.col("grain") == "monthly")
     out = monthly.join(accounts, monthly["customer_id"] == accounts["account_id"], "inner")
     return out.select(
