@@ -7,6 +7,11 @@ counts at most ``max_rows + 1`` rows of the side (a limited scan that stops
 early) and hints a broadcast only when it fits; otherwise the side is
 returned unhinted and Spark picks the join from its size estimates, with
 adaptive execution able to switch at run time.
+
+Use it for sides that are cheap to evaluate (configuration, rate tables).
+An aggregate of the facts is left unhinted instead: counting it would run
+its whole plan twice, and adaptive execution already broadcasts it at run
+time when its shuffle output turns out small.
 """
 
 from __future__ import annotations

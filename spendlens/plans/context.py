@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.operators.broadcast import fits
+from spendlens.operators.broadcast import DEFAULT_MAX_ROWS, fits
 from spendlens.plans import dimensions, fx, freshness
 from spendlens.plans.settings import Settings
 from spendlens.sources.raw import RawTables
@@ -54,6 +54,25 @@ class BuildContext:
     def latest_rates(self) -> DataFrame:
         return fx.latest_rates(self.fx_rates, self.raw("fx_seed_rates"))
 
+    @cached_property
+    def currency_count(self) -> int:
+        return fx.currency_count(self.fx_rates, self.raw("fx_seed_rates"))
+
+    @cached_property
+    def rate_side(self) -> DataFrame:
+        """The day-rate lookup as a join side, broadcast when currencies x days is checked small."""
+        s = self.settings
+        days = (s.fx_spine_end - s.fx_spine_start).days + 1
+        return fx.rate_lookup(self.currency_calendar, broadcast=self.currency_count * days <= DEFAULT_MAX_ROWS)
+
+    @cached_property
+    def latest_rate_side(self) -> DataFrame:
+        """The newest rate per currency as a join side (one row per currency, checked)."""
+        side = self.latest_rates.select(
+            F.col("currency").alias("_lr_currency"), F.col("eur_exchange_rate").alias("_latest_rate")
+        )
+        return F.broadcast(side) if self.currency_count <= DEFAULT_MAX_ROWS else side
+
     # --- freshness gate ----------------------------------------------------
     @cached_property
     def freshness(self) -> DataFrame:
@@ -146,6 +165,9 @@ class BuildContext:
         """
         for name, df in frames.items():
             self.__dict__[name] = df
+        if {"fx_rates", "currency_calendar"} & set(frames):
+            for derived in ("rate_side", "latest_rate_side", "currency_count"):
+                self.__dict__.pop(derived, None)
         if "freshness" in frames:
             self.__dict__.pop("gate", None)
             self.__dict__.pop("gate_side", None)

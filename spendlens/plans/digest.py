@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlens.operators.broadcast import bounded
 from spendlens.plans.access import ALL, user_key
 
 FRESHNESS_STATUSES = ["ok", "stale", "error", "backfilling"]
@@ -171,7 +170,7 @@ def account_detail(
         "account_id", "client_id", "account_name", F.lit("daily").alias("row_kind"), "position", "report_date",
         *_DAILY_FIELDS, *_nulls(["alert_type", "severity", "alert_message"], types),
     )
-    rows = daily_rows.unionByName(alert_rows).join(bounded(counts), "account_id", "left")
+    rows = daily_rows.unionByName(alert_rows).join(counts, "account_id", "left")
     matching_total = F.coalesce(F.col("alerts_matching"), F.lit(0))
     return rows.select(
         "account_id", "client_id", "account_name", "row_kind", F.col("position").cast("bigint").alias("position"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.dates import instant
 from spendlens.operators.asof import expand_validity
-from spendlens.operators.broadcast import bounded
 from spendlens.operators.merge import replace_date_range
 
 FEED_SOURCE = "ecb_daily"
@@ -233,18 +232,25 @@ def account_calendar(accounts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def rate_lookup(calendar: DataFrame) -> DataFrame:
+def currency_count(rates: DataFrame, seeds: DataFrame) -> int:
+    """Distinct currencies with any feed or seed rate (one small aggregate)."""
+    cur = rates.select(F.trim("currency").alias("c")).unionByName(seeds.select(F.trim("currency").alias("c")))
+    return cur.agg(F.count_distinct("c")).first()[0]
+
+
+def rate_lookup(calendar: DataFrame, broadcast: bool = True) -> DataFrame:
     """The calendar shaped for joining to facts on (currency, report_date).
 
-    Bounded by currencies x spine days (at most a few hundred thousand rows
-    for every ISO currency over a decade); it is broadcast once its size is
-    checked, so the fact side is never shuffled for the rate.
+    The calendar has at most currencies x spine days rows; the caller checks
+    that bound (see ``BuildContext.rate_side``) and asks for a broadcast only
+    when it holds, so the fact side is never shuffled for the rate.
     """
-    return bounded(calendar.select(
+    out = calendar.select(
         F.col("currency").alias("_rate_currency"),
         F.col("report_date").alias("_rate_date"),
         F.col("eur_exchange_rate").alias("_rate"),
-    ))
+    )
+    return F.broadcast(out) if broadcast else out
 
 
 def rate_join_condition(currency: Column, report_date: Column) -> Column:

@@ -49,16 +49,12 @@ def enrich_facts(ctx, df: DataFrame, date_col: str = "report_date") -> DataFrame
     rate keeps its native figures and gets NULL euro values.
     """
     out = df.join(ctx.gate_side, "customer_id", "inner")
-    rates = fx.rate_lookup(ctx.currency_calendar)
-    return out.join(rates, fx.rate_join_condition(F.trim(F.col("currency")), F.col(date_col)), "left")
+    return out.join(ctx.rate_side, fx.rate_join_condition(F.trim(F.col("currency")), F.col(date_col)), "left")
 
 
 def _with_latest_rate(ctx, df: DataFrame) -> DataFrame:
     """Attach the newest euro rate of the account's currency (``_latest_rate``)."""
-    latest = bounded(ctx.latest_rates.select(
-        F.col("currency").alias("_lr_currency"), F.col("eur_exchange_rate").alias("_latest_rate")
-    ))
-    return df.join(latest, F.trim(F.col("currency")) == F.col("_lr_currency"), "left")
+    return df.join(ctx.latest_rate_side, F.trim(F.col("currency")) == F.col("_lr_currency"), "left")
 
 
 def _text_ids(*names: str) -> list[Column]:

@@ -27,7 +27,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.broadcast import bounded
 
 DEFAULT_DAYS = {"ads": 30, "shop": 28}
 PRESETS = ["last_7_days", "last_14_days", "last_30_days", "current_month", "past_month", "ytd"]
@@ -83,8 +82,8 @@ def report_windows(requests: DataFrame, families: DataFrame, accounts: DataFrame
     by_client = accounts.groupBy("client_id").agg(F.max("max_date").alias("_cli_max"))
     r = (
         requests.join(F.broadcast(families), "family", "left")
-        .join(bounded(by_account), "account_id", "left")
-        .join(bounded(by_client), "client_id", "left")
+        .join(by_account, "account_id", "left")
+        .join(by_client, "client_id", "left")
     )
     lo, hi = F.col("min_date"), F.col("max_date")
     anchor = F.when(F.col("family") == "ads", F.coalesce("_acc_max", "_cli_max", hi)).otherwise(hi)
