@@ -69,3 +69,22 @@ def thresholds_from(cfg: DataFrame, client_id: str = "default") -> Thresholds:
         kind = type(getattr(default, f.name))
         values[f.name] = getattr(default, f.name) if v is None else kind(v)
     return Thresholds(**values)
+
+
+def cluster_conf(executor_cores_total: int, target_partition_mb: int = 256) -> dict[str, str]:
+    """Spark settings the jobs are planned for on a large cluster.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed
+    ones (a customer may hold a large share of the keyword rows), so the
+    initial shuffle width only needs to be generous: a few tasks per core.
+    File splits of ``target_partition_mb`` keep scan tasks in memory.
+    """
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb}m",
+        "spark.sql.shuffle.partitions": str(max(200, 3 * executor_cores_total)),
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.session.timeZone": "UTC",
+    }
