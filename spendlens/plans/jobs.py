@@ -760,9 +760,22 @@ def check_contract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- the daily build -------------------------------------------------------------------------
 
-def daily_mart_build(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+# Marts over exports that not every account set delivers: built when their raw tables are present.
+OPTIONAL_MARTS = {
+    "ad_group_daypart": ["ad_group_hourly_stats"],
+    "ad_performance_daily": ["ad_stats", "ad_snapshots"],
+    "budget_stats_daily": ["budget_stats"],
+}
+
+
+def daily_mart_build(
+    spark: SparkSession, source_dir: str, store_root: str | None = None, provided: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """The whole daily build: rates, calendar, dimensions, gate, every mart, then checks.
 
+    Marts over optional exports (hourly ad group, ad and budget statistics)
+    are built when those tables are in the folder or ``provided``.
+
     Shared inputs (rate calendar, dimensions, the freshness gate) are
     published first, and each mart is built from the published copies of
     those and of the marts before it, so everything is computed once and the
@@ -771,7 +784,7 @@ def daily_mart_build(spark: SparkSession, source_dir: str, store_root: str | Non
     published table with its path, row count and the failing-row counts of
     the post-build checks.
     """
-    ctx = context(spark, source_dir)
+    ctx = context(spark, source_dir, provided=provided)
     ctx.__dict__["published_store"] = None  # a build builds; it never reads earlier publications
     store = TableStore(spark, store_root) if store_root else TableStore.for_run(spark, "daily-build")
     published: dict[str, DataFrame] = {}
@@ -794,6 +807,12 @@ def daily_mart_build(spark: SparkSession, source_dir: str, store_root: str | Non
     for name, df in produced_marts(ctx).items():
         if name not in published:
             published[name] = publish(ctx, name, df, store)
+    if ctx.raw.has("ad_snapshots"):
+        published["ad_latest"] = publish(ctx, "ad_latest", dimensions.as_published(ctx.ad_dim), store)
+        ctx.use_published(ad_dim=dimensions.from_published(published["ad_latest"]))
+    for name, needs in OPTIONAL_MARTS.items():
+        if all(ctx.raw.has(n) for n in needs):
+            published[name] = publish(ctx, name, ctx.mart(name), store)
     check_rows = {
         "overview_daily": checks.check_not_null(published["overview_daily"], OVERVIEW_REQUIRED, ["account_id", "report_date"]),
         "keyword_daily": checks.check_unique_grain(

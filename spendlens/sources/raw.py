@@ -138,6 +138,16 @@ class RawTables:
         """Use df as the raw table ``name`` (an export delivered elsewhere, or a staged copy)."""
         self._cache[name] = df.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMAS[name].fields])
 
+    def has(self, name: str) -> bool:
+        """Whether the table was provided or exists in the folder."""
+        if name in self._cache:
+            return True
+        try:
+            self.spark.read.parquet(self.path(name)).schema
+        except Exception:
+            return False
+        return True
+
     def __call__(self, name: str) -> DataFrame:
         if name not in self._cache:
             self._cache[name] = self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
