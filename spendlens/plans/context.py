@@ -166,8 +166,9 @@ class BuildContext:
         for name, df in frames.items():
             self.__dict__[name] = df
         if {"fx_rates", "currency_calendar"} & set(frames):
-            for derived in ("rate_side", "latest_rate_side", "currency_count"):
-                self.__dict__.pop(derived, None)
+            for derived in ("rate_side", "latest_rate_side", "currency_count", "account_calendar"):
+                if derived not in frames:
+                    self.__dict__.pop(derived, None)
         if "freshness" in frames:
             self.__dict__.pop("gate", None)
             self.__dict__.pop("gate_side", None)

@@ -776,7 +776,7 @@ def daily_mart_build(
     Marts over optional exports (hourly ad group, ad and budget statistics)
     are built when those tables are in the folder or ``provided``.
 
-    Shared inputs (rate calendar, dimensions, the freshness gate) are
+    Shared inputs (rate calendars, dimensions, the freshness gate) are
     published first, and each mart is built from the published copies of
     those and of the marts before it, so everything is computed once and the
     lineage of every mart starts at written tables. Every mart is
@@ -790,6 +790,8 @@ def daily_mart_build(
     published: dict[str, DataFrame] = {}
     published["fx_rates"] = store.publish(ctx.fx_rates, "fx_rates", DIMENSIONS["fx_rates"])
     ctx.use_published(fx_rates=published["fx_rates"])
+    published["currency_calendar"] = store.publish(ctx.currency_calendar, "currency_calendar")
+    ctx.use_published(currency_calendar=published["currency_calendar"])
     published["account_fx_daily"] = publish(ctx, "account_fx_daily", ctx.account_calendar, store)
     for name, dim in (("campaign_latest", ctx.campaign_dim), ("ad_group_latest", ctx.ad_group_dim), ("keyword_latest", ctx.keyword_dim)):
         published[name] = publish(ctx, name, dimensions.as_published(dim), store)
