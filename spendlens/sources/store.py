@@ -34,12 +34,15 @@ _POINTER_SCHEMA = StructType([
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a fresh local one if unset.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage; only a local
-    session without it (tests, a laptop) gets a new temporary folder.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and must be
+    set; only a local session without it (tests, a laptop) gets a new
+    temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         current = tempfile.mkdtemp(prefix="spendlens-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
