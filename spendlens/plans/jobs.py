@@ -26,8 +26,12 @@ from spendlens.plans.schemas import DIMENSIONS, MARTS
 from spendlens.plans.settings import Settings
 from spendlens.sources.store import TableStore
 
-AD_SCOPE = Scope(dt.date(2024, 6, 1), dt.date(2024, 6, 30))
-SHOP_SCOPE = ShopScope(dt.date(2024, 6, 3), dt.date(2024, 6, 30))
+# Default report windows: the last 30 days (28 for commerce) up to the day before the run's as_of,
+# the newest complete day of a daily load.
+AD_WINDOW_DAYS, SHOP_WINDOW_DAYS = 30, 28
+_LAST_DAY = Settings().as_of_date_utc - dt.timedelta(days=1)
+AD_SCOPE = Scope(_LAST_DAY - dt.timedelta(days=AD_WINDOW_DAYS - 1), _LAST_DAY)
+SHOP_SCOPE = ShopScope(_LAST_DAY - dt.timedelta(days=SHOP_WINDOW_DAYS - 1), _LAST_DAY)
 
 
 def context(
@@ -41,11 +45,15 @@ def context(
 
 
 def _scope(date_from=None, date_to=None, client_id=None, account_id=None) -> Scope:
-    return Scope(date_from or AD_SCOPE.date_from, date_to or AD_SCOPE.date_to, client_id, account_id)
+    """The report scope; a missing end is the default end, a missing start the window before the end."""
+    end = date_to or AD_SCOPE.date_to
+    start = date_from or end - dt.timedelta(days=AD_WINDOW_DAYS - 1)
+    return Scope(start, end, client_id, account_id)
 
 
 def _shop_scope(date_from=None, date_to=None) -> ShopScope:
-    return ShopScope(date_from or SHOP_SCOPE.date_from, date_to or SHOP_SCOPE.date_to)
+    end = date_to or SHOP_SCOPE.date_to
+    return ShopScope(date_from or end - dt.timedelta(days=SHOP_WINDOW_DAYS - 1), end)
 
 
 # --- publishing ----------------------------------------------------------------------
