@@ -24,6 +24,7 @@ from spendlens.plans.commerce import ShopScope
 from spendlens.plans.context import BuildContext
 from spendlens.plans.schemas import DIMENSIONS, MARTS
 from spendlens.plans.settings import Settings
+from spendlens.sources.raw import read_recent_snapshots
 from spendlens.sources.store import TableStore
 
 # Default report windows: the last 30 days (28 for commerce) up to the day before the run's as_of,
@@ -154,8 +155,6 @@ def keyword_dimension_merge(spark: SparkSession, source_dir: str, as_of: dt.date
         dimensions.as_published(dimensions.keyword_latest(snaps.where(F.col("snapshot_date") < F.lit(cutoff)))),
         "keyword_latest", DIMENSIONS["keyword_latest"],
     )
-    from spendlens.sources.raw import read_recent_snapshots
-
     merged = dimensions.incremental_keyword_dimension(state, read_recent_snapshots(snaps, cutoff))
     return store.publish(merged, "keyword_latest", DIMENSIONS["keyword_latest"])
 
@@ -776,14 +775,30 @@ OPTIONAL_MARTS = {
 }
 
 
+DIMENSION_SOURCES = [
+    ("campaign_latest", dimensions.campaign_latest, "campaign_snapshots"),
+    ("ad_group_latest", dimensions.ad_group_latest, "ad_group_snapshots"),
+    ("keyword_latest", dimensions.keyword_latest, "keyword_snapshots"),
+]
+
+
 def daily_mart_build(
-    spark: SparkSession, source_dir: str, store_root: str | None = None, provided: dict[str, DataFrame] | None = None
+    spark: SparkSession,
+    source_dir: str,
+    store_root: str | None = None,
+    provided: dict[str, DataFrame] | None = None,
+    incremental: bool = True,
 ) -> DataFrame:
     """The whole daily build: rates, calendar, dimensions, gate, every mart, then checks.
 
     Marts over optional exports (hourly ad group, ad and budget statistics)
     are built when those tables are in the folder or ``provided``.
 
+    When the store already holds published dimensions and ``incremental`` is
+    set, each dimension is an incremental run: only snapshots of the
+    lookback window are read and merged into the stored version; otherwise
+    the dimensions are rebuilt from all snapshots.
+
     Shared inputs (rate calendars, dimensions, the freshness gate) are
     published first, and each mart is built from the published copies of
     those and of the marts before it, so everything is computed once and the
@@ -801,8 +816,14 @@ def daily_mart_build(
     published["currency_calendar"] = store.publish(ctx.currency_calendar, "currency_calendar")
     ctx.use_published(currency_calendar=published["currency_calendar"])
     published["account_fx_daily"] = publish(ctx, "account_fx_daily", ctx.account_calendar, store)
-    for name, dim in (("campaign_latest", ctx.campaign_dim), ("ad_group_latest", ctx.ad_group_dim), ("keyword_latest", ctx.keyword_dim)):
-        published[name] = publish(ctx, name, dimensions.as_published(dim), store)
+    cutoff = ctx.settings.as_of_date_utc - dt.timedelta(days=ctx.settings.snapshot_lookback_days)
+    for name, latest, table in DIMENSION_SOURCES:
+        state = store.read(name) if incremental else None
+        if state is not None:
+            dim = dimensions.incremental_dimension(name, state, read_recent_snapshots(ctx.raw(table), cutoff), latest)
+        else:
+            dim = dimensions.as_published(latest(ctx.raw(table)))
+        published[name] = publish(ctx, name, dim, store)
     ctx.use_published(
         campaign_dim=dimensions.from_published(published["campaign_latest"]),
         ad_group_dim=dimensions.from_published(published["ad_group_latest"]),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from compare import spark_rows
-from spendlens.plans import jobs
+from spendlens.plans import dimensions, jobs
 from spendlens.plans.context import STORE_ROOT_SETTING
-from spendlens.sources.store import shared_folder
+from spendlens.sources.raw import read_recent_snapshots
+from spendlens.sources.store import TableStore, shared_folder
 
 
 def _rows(df):
@@ -31,3 +33,27 @@ def test_reports_from_published_marts_equal_reports_from_raw(spark, data_root):
             assert _rows(getattr(jobs, n)(spark, src)) == from_raw[n], n
     finally:
         spark.conf.unset(STORE_ROOT_SETTING)
+
+
+def test_second_build_merges_dimensions_from_the_lookback_only(spark, data_root):
+    src = f"{data_root}/sf0.001"
+    root = f"{shared_folder(spark)}/incremental-{uuid.uuid4().hex[:8]}"
+    jobs.daily_mart_build(spark, src, store_root=root).collect()
+    store = TableStore(spark, root)
+    first = {n: store.read(n) for n, _, _ in jobs.DIMENSION_SOURCES}
+    first_rows = {n: sorted(map(tuple, df.collect()), key=repr) for n, df in first.items()}
+    jobs.daily_mart_build(spark, src, store_root=root).collect()
+    for name, latest, table in jobs.DIMENSION_SOURCES:
+        second = store.read(name)
+        keys = dimensions.PUBLISHED_KEYS[name]
+        assert second.count() == second.select(*keys).distinct().count(), name
+        # Same snapshots, so the merge of the lookback into the stored version changes nothing.
+        assert sorted(map(tuple, second.collect()), key=repr) == first_rows[name], name
+    ctx = jobs.context(spark, src)
+    cutoff = ctx.settings.as_of_date_utc - dt.timedelta(days=ctx.settings.snapshot_lookback_days)
+    run = dimensions.incremental_dimension(
+        "keyword_latest", first["keyword_latest"], read_recent_snapshots(ctx.raw("keyword_snapshots"), cutoff),
+        dimensions.keyword_latest,
+    )
+    plan = run._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(snapshot_date" in plan
