@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.scalars import with_scalars
+
 
 def _null_safe_on(left: str, right: str, keys: list[str]):
     """Null-safe equality of keys between two aliased frames."""
@@ -49,12 +51,11 @@ def replace_date_range(
     per_group = batch.groupBy(F.col(group_col).alias("_g")).agg(
         F.min(date_col).alias("_glo"), F.max(date_col).alias("_ghi")
     )
-    # One row per batch group (a currency), so the window and the broadcast
-    # below are bounded by the number of groups, not by the data.
-    whole = Window.partitionBy()
-    covered = per_group.select(
-        "_g", F.min("_glo").over(whole).alias("_lo"), F.max("_ghi").over(whole).alias("_hi")
-    )
+    # One row per batch group (a currency): the batch's date range is a
+    # one-row aggregate joined back, and the broadcast is bounded by the
+    # number of groups, not by the data.
+    span = per_group.agg(F.min("_glo").alias("_lo"), F.max("_ghi").alias("_hi"))
+    covered = with_scalars(per_group.select("_g"), span)
     flagged = target.join(F.broadcast(covered), target[group_col] == F.col("_g"), "left")
     in_range = F.col("_g").isNotNull() & F.col(date_col).between(F.col("_lo"), F.col("_hi"))
     kept = flagged.where(~in_range).select(*target.columns)
