@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from spendlens.llm.bytesets import WordCache, Words, flat, gather, hash_ranges, offsets_of, slices
 
@@ -209,7 +209,7 @@ def encode_documents(docs: DataFrame, model_file: str, text_col: str = "text", d
     are replaced. No row moves; each worker keeps the ids of words it has met.
     """
     rest = [c for c in docs.columns if c not in ("piece_ids", "decoded")]
-    schema = docs.select(*rest).schema.add("piece_ids", "array<int>")
+    schema = docs.select(*rest).schema.add("piece_ids", ArrayType(IntegerType()))
     schema = schema.add("decoded", "string") if decoded else schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
