@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.latest import newest_per_key
 from spendlens.operators.scalars import with_scalars
 
 
@@ -68,17 +69,20 @@ def upsert_rows(target: DataFrame, changes: DataFrame, keys: list[str], mode: st
     mode 'upsert': changed keys take the change row, new keys are inserted;
     'insert_missing': only keys absent from target are inserted;
     'update_only': keys present in target take the change's non-key columns,
-    new keys are ignored. Columns of target are kept in order.
+    new keys are ignored. Columns of target are kept in order. Of several
+    changes for one key the greatest wins, compared by the other columns in
+    their order, NULL lowest.
     """
     cols = target.columns
-    changes = changes.select(*cols)
+    rest = [F.col(c).desc_nulls_last() for c in cols if c not in keys]
+    changes = newest_per_key(changes.select(*cols), keys, rest or [F.lit(1)])
     if mode == "upsert":
         return merge_dimension(target, changes, keys).select(*cols)
     if mode == "insert_missing":
         new = changes.alias("c").join(target.alias("t"), _null_safe_on("c", "t", keys), "left_anti")
-        return target.unionByName(new.dropDuplicates(keys))
+        return target.unionByName(new)
     if mode == "update_only":
-        hits = changes.dropDuplicates(keys).withColumn("_hit", F.lit(True)).alias("c")
+        hits = changes.withColumn("_hit", F.lit(True)).alias("c")
         t = target.alias("t")
         joined = t.join(hits, _null_safe_on("t", "c", keys), "left")
         hit = F.coalesce(F.col("c._hit"), F.lit(False))

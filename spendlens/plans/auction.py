@@ -20,8 +20,8 @@ SHARES = ["search_impr_share", "search_overlap_rate", "search_outranking_share"]
 
 
 def _finite(c: str) -> Column:
-    """The value, or NULL when it is NULL or NaN (so means skip it)."""
-    return F.when(~F.isnan(F.col(c)), F.col(c))
+    """The value, or NULL when it is NULL, NaN or infinite (so means skip it)."""
+    return F.when(F.abs(F.col(c)) < float("inf"), F.col(c))
 
 
 def _date_range(date_col: str, date_from: dt.date | None, date_to: dt.date | None) -> Column:

@@ -190,7 +190,7 @@ def top_products(events: DataFrame, catalog: DataFrame, scope: ShopScope, limit:
     agg = _rollup(scoped(events, scope), [key]).select("product_key", *_with_aov())
     top = _top(agg, ["product_key"], limit)
     cat = catalog.select(F.col("item_id").alias("product_key"), "item_name", "item_brand", "item_category")
-    out = top.join(cat, "product_key", "left")
+    out = _top(top.join(cat, "product_key", "left"), ["product_key"], limit)  # a join doesn't keep the order
     return out.select("product_key", "item_name", "item_brand", "item_category", *_with_aov())
 
 

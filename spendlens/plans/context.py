@@ -32,12 +32,17 @@ class BuildContext:
         self.source_dir = source_dir
         self.settings = settings or Settings()
         self.raw = RawTables(spark, source_dir)
+        self.rates_before: DataFrame | None = None
+
+    def build_only(self) -> None:
+        """Build every mart from the raw tables, also when the session names a store of published ones."""
+        self.__dict__["published_store"] = None
 
     # --- rates -----------------------------------------------------------
     @cached_property
     def fx_rates(self) -> DataFrame:
-        """The stored feed-rate table after loading the feed into an empty store."""
-        return fx.refresh_rates(None, self.raw("fx_feed"), self.settings.as_of)
+        """The stored feed-rate table after loading the feed into ``rates_before`` (nothing by default)."""
+        return fx.refresh_rates(self.rates_before, self.raw("fx_feed"), self.settings.as_of)
 
     @cached_property
     def currency_calendar(self) -> DataFrame:

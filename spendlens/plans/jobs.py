@@ -7,7 +7,8 @@ parameters, and returns a lazy DataFrame. Mart and dimension jobs publish
 their table (checked against the declared schema, written as a new version,
 partitioned by month where the mart has a date) and return the published
 table. Parameters are keyword arguments with the defaults the reports were
-designed for.
+designed for. The session setting ``spendlens.as_of`` (an ISO 8601 instant)
+sets the day and hour that a job runs for.
 """
 
 from __future__ import annotations
@@ -21,40 +22,47 @@ from spendlens.functions.scope import Scope
 from spendlens.operators import checks, tables
 from spendlens.plans import access, auction, commerce, digest, dimensions, freshness, fx, loads, reports, windows
 from spendlens.plans.commerce import ShopScope
-from spendlens.plans.context import BuildContext
+from spendlens.plans.context import STORE_ROOT_SETTING, BuildContext
 from spendlens.plans.schemas import DIMENSIONS, MARTS
 from spendlens.plans.settings import Settings
 from spendlens.sources.raw import read_recent_snapshots
-from spendlens.sources.store import TableStore
+from spendlens.sources.store import TableStore, shared_folder
 
 # Default report windows: the last 30 days (28 for commerce) up to the day before the run's as_of,
 # the newest complete day of a daily load.
 AD_WINDOW_DAYS, SHOP_WINDOW_DAYS = 30, 28
-_LAST_DAY = Settings().as_of_date_utc - dt.timedelta(days=1)
-AD_SCOPE = Scope(_LAST_DAY - dt.timedelta(days=AD_WINDOW_DAYS - 1), _LAST_DAY)
-SHOP_SCOPE = ShopScope(_LAST_DAY - dt.timedelta(days=SHOP_WINDOW_DAYS - 1), _LAST_DAY)
 
 
 def context(
     spark: SparkSession, source_dir: str, settings: Settings | None = None, provided: dict[str, DataFrame] | None = None
 ) -> BuildContext:
     """A build over the raw tables in source_dir; ``provided`` replaces or adds raw tables by name."""
-    ctx = BuildContext(spark, source_dir, settings)
+    ctx = BuildContext(spark, source_dir, settings or Settings.for_session(spark))
     for name, df in (provided or {}).items():
         ctx.raw.provide(name, df)
     return ctx
 
 
-def _scope(date_from=None, date_to=None, client_id=None, account_id=None) -> Scope:
-    """The report scope; a missing end is the default end, a missing start the window before the end."""
-    end = date_to or AD_SCOPE.date_to
-    start = date_from or end - dt.timedelta(days=AD_WINDOW_DAYS - 1)
-    return Scope(start, end, client_id, account_id)
+def _window(spark: SparkSession, date_from, date_to, days: int) -> tuple[dt.date, dt.date]:
+    """A missing end is the day before the session's as_of, a missing start the window before the end."""
+    end = date_to or Settings.for_session(spark).as_of_date_utc - dt.timedelta(days=1)
+    return date_from or end - dt.timedelta(days=days - 1), end
 
 
-def _shop_scope(date_from=None, date_to=None) -> ShopScope:
-    end = date_to or SHOP_SCOPE.date_to
-    return ShopScope(date_from or end - dt.timedelta(days=SHOP_WINDOW_DAYS - 1), end)
+def ad_scope(spark: SparkSession, date_from=None, date_to=None, client_id=None, account_id=None) -> Scope:
+    """The scope of an advertising report."""
+    return Scope(*_window(spark, date_from, date_to, AD_WINDOW_DAYS), client_id, account_id)
+
+
+def shop_scope(spark: SparkSession, date_from=None, date_to=None) -> ShopScope:
+    """The scope of a commerce report."""
+    return ShopScope(*_window(spark, date_from, date_to, SHOP_WINDOW_DAYS))
+
+
+def _store(spark: SparkSession, job: str) -> TableStore:
+    """The store that the session names, else a fresh one for this run."""
+    root = spark.conf.get(STORE_ROOT_SETTING, None)
+    return TableStore(spark, root) if root else TableStore.for_run(spark, job)
 
 
 # --- publishing ----------------------------------------------------------------------
@@ -70,7 +78,7 @@ MONTH_PARTITION = {
 
 def publish(ctx: BuildContext, name: str, df: DataFrame, store: TableStore | None = None) -> DataFrame:
     """Check df against its declared schema, write it as a new version, publish it."""
-    store = store or TableStore.for_run(ctx.spark, "build")
+    store = store or _store(ctx.spark, "build")
     contract = MARTS.get(name) or DIMENSIONS.get(name)
     date_col = MONTH_PARTITION.get(name)
     parts = {"month": F.date_format(F.col(date_col), "yyyy-MM")} if date_col else None
@@ -82,6 +90,7 @@ def _mart_job(name: str):
         spark: SparkSession, source_dir: str, publish_table: bool = True, provided: dict[str, DataFrame] | None = None
     ) -> DataFrame:
         ctx = context(spark, source_dir, provided=provided)
+        ctx.build_only()
         df = ctx.mart(name)
         return publish(ctx, name, df) if publish_table else df
 
@@ -155,14 +164,20 @@ def keyword_dimension_merge(spark: SparkSession, source_dir: str, as_of: dt.date
         dimensions.as_published(dimensions.keyword_latest(snaps.where(F.col("snapshot_date") < F.lit(cutoff)))),
         "keyword_latest", DIMENSIONS["keyword_latest"],
     )
-    merged = dimensions.incremental_keyword_dimension(state, read_recent_snapshots(snaps, cutoff))
+    merged = dimensions.incremental_dimension(
+        "keyword_latest", state, read_recent_snapshots(snaps, cutoff), dimensions.keyword_latest
+    )
     return store.publish(merged, "keyword_latest", DIMENSIONS["keyword_latest"])
 
 
 def fx_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The feed loaded into the (empty) stored rate table, checked and published."""
+    """The feed loaded into the stored rate table, checked and published.
+
+    Stored rates outside the feed's dates and currencies are kept.
+    """
     ctx = context(spark, source_dir)
-    store = TableStore.for_run(spark, "fx")
+    store = _store(spark, "fx")
+    ctx.rates_before = store.read("fx_rates")
     return store.publish(ctx.fx_rates, "fx_rates", DIMENSIONS["fx_rates"])
 
 
@@ -216,7 +231,8 @@ def skipped_run_state_append(spark: SparkSession, source_dir: str, store: TableS
     """This run's rows of the skipped-account history, appended once per run instant."""
     ctx = context(spark, source_dir)
     skipped = freshness.skipped_accounts(ctx.freshness, ctx.settings.as_of)
-    store = store or TableStore.for_run(spark, "run-state")
+    root = spark.conf.get(STORE_ROOT_SETTING, None) or f"{shared_folder(spark)}/spendlens/run-state"
+    store = store or TableStore(spark, root)  # the same one for every run, so that runs see each other
     history = freshness.append_run_state(store, skipped, ctx.settings.as_of)
     return history.where(F.col("run_ts") == F.lit(ctx.settings.as_of))
 
@@ -269,37 +285,37 @@ def missing_dates(spark: SparkSession, source_dir: str, end_exclusive: dt.date =
 
 def kpi_summary(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """One-row headline of the scope: range, day and account counts, sums and ratios."""
-    return reports.kpi_summary(context(spark, source_dir).mart("overview_daily"), _scope(**scope))
+    return reports.kpi_summary(context(spark, source_dir).mart("overview_daily"), ad_scope(spark, **scope))
 
 
 def kpi_period_change(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Relative change of each headline metric against the previous equal-length period."""
-    return reports.kpi_period_change(context(spark, source_dir).mart("overview_daily"), _scope(**scope))
+    return reports.kpi_period_change(context(spark, source_dir).mart("overview_daily"), ad_scope(spark, **scope))
 
 
 def daily_trend(spark: SparkSession, source_dir: str, campaign_regex: str | None = None, **scope) -> DataFrame:
     """Per-date totals of the campaign mart with CPC, ROAS and conversion rate."""
-    return reports.daily_trend(context(spark, source_dir).mart("campaign_daily"), _scope(**scope), campaign_regex)
+    return reports.daily_trend(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope), campaign_regex)
 
 
 def campaign_table(spark: SparkSession, source_dir: str, campaign_regex: str | None = None, **scope) -> DataFrame:
     """Top 250 campaigns of the scope by euro cost, with newest attributes and budget."""
-    return reports.campaign_table(context(spark, source_dir).mart("campaign_daily"), _scope(**scope), campaign_regex)
+    return reports.campaign_table(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope), campaign_regex)
 
 
 def keyword_issues(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 250 audited keywords whose lifetime overlaps the scope, worst reason first."""
-    return reports.keyword_issues(context(spark, source_dir).mart("keyword_audit"), _scope(**scope))
+    return reports.keyword_issues(context(spark, source_dir).mart("keyword_audit"), ad_scope(spark, **scope))
 
 
 def search_term_table(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 250 search terms of the scope by cost, with CPA and ROAS."""
-    return reports.search_term_table(context(spark, source_dir).mart("search_terms_daily"), _scope(**scope))
+    return reports.search_term_table(context(spark, source_dir).mart("search_terms_daily"), ad_scope(spark, **scope))
 
 
 def alert_feed(spark: SparkSession, source_dir: str, types: list[str] | None = None, limit: int = 250, **scope) -> DataFrame:
     """Newest alerts of the scope, optionally of some types, high severity first within a day."""
-    return reports.alert_feed(context(spark, source_dir).mart("alerts"), _scope(**scope), types, limit)
+    return reports.alert_feed(context(spark, source_dir).mart("alerts"), ad_scope(spark, **scope), types, limit)
 
 
 def alert_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -309,103 +325,103 @@ def alert_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hour_of_day(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per hour of day totals with CTR, conversion rate, CPA and ROAS."""
-    return reports.hour_of_day(context(spark, source_dir).mart("hourly_performance"), _scope(**scope))
+    return reports.hour_of_day(context(spark, source_dir).mart("hourly_performance"), ad_scope(spark, **scope))
 
 
 def weekday_profile(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per weekday totals with CTR, conversion rate, CPA and ROAS."""
-    return reports.weekday_profile(context(spark, source_dir).mart("hourly_performance"), _scope(**scope))
+    return reports.weekday_profile(context(spark, source_dir).mart("hourly_performance"), ad_scope(spark, **scope))
 
 
 def weekpart_comparison(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Weekend against weekday totals."""
-    return reports.weekpart_comparison(context(spark, source_dir).mart("hourly_performance"), _scope(**scope))
+    return reports.weekpart_comparison(context(spark, source_dir).mart("hourly_performance"), ad_scope(spark, **scope))
 
 
 def business_hours_comparison(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Business hours (8 to 19) against off-hours totals."""
-    return reports.business_hours_comparison(context(spark, source_dir).mart("hourly_performance"), _scope(**scope))
+    return reports.business_hours_comparison(context(spark, source_dir).mart("hourly_performance"), ad_scope(spark, **scope))
 
 
 def timing_matrix(spark: SparkSession, source_dir: str, days: int = 7, metric: str = "cost_eur", **scope) -> DataFrame:
     """Dense date x hour grid of one metric over the newest days of data."""
     ctx = context(spark, source_dir)
-    return reports.timing_matrix(ctx.mart("hourly_performance"), _scope(**scope), ctx.settings.as_of, days, metric)
+    return reports.timing_matrix(ctx.mart("hourly_performance"), ad_scope(spark, **scope), ctx.settings.as_of, days, metric)
 
 
 def budget_flags(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 250 campaign-days of the budget mart, flagged first, then newest, then costliest."""
-    return reports.budget_flags(context(spark, source_dir).mart("budget_exhaustion"), _scope(**scope))
+    return reports.budget_flags(context(spark, source_dir).mart("budget_exhaustion"), ad_scope(spark, **scope))
 
 
 def zero_conv_campaigns(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 100 campaign names that spent with no conversions."""
-    return reports.zero_conv_campaigns(context(spark, source_dir).mart("campaign_daily"), _scope(**scope))
+    return reports.zero_conv_campaigns(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope))
 
 
 def zero_conv_ad_groups(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 100 ad groups (by campaign and ad group name) that spent with no conversions."""
-    return reports.zero_conv_ad_groups(context(spark, source_dir).mart("ad_group_daily"), _scope(**scope))
+    return reports.zero_conv_ad_groups(context(spark, source_dir).mart("ad_group_daily"), ad_scope(spark, **scope))
 
 
 def zero_conv_keywords(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 100 keywords (by names, text and match type) that spent with no conversions."""
-    return reports.zero_conv_keywords(context(spark, source_dir).mart("keyword_daily"), _scope(**scope))
+    return reports.zero_conv_keywords(context(spark, source_dir).mart("keyword_daily"), ad_scope(spark, **scope))
 
 
 def zero_conv_search_terms(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 100 search terms (with names and status) that spent with no conversions."""
-    return reports.zero_conv_search_terms(context(spark, source_dir).mart("search_terms_daily"), _scope(**scope))
+    return reports.zero_conv_search_terms(context(spark, source_dir).mart("search_terms_daily"), ad_scope(spark, **scope))
 
 
 def campaign_delta(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 120 campaigns by value change against the previous period."""
-    return reports.campaign_delta(context(spark, source_dir).mart("campaign_daily"), _scope(**scope))
+    return reports.campaign_delta(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope))
 
 
 def winners_losers(spark: SparkSession, source_dir: str, k: int = 20, **scope) -> DataFrame:
     """The 20 largest gains and 20 largest losses in conversion value over all campaigns."""
-    comparison = reports.campaign_comparison(context(spark, source_dir).mart("campaign_daily"), _scope(**scope))
+    comparison = reports.campaign_comparison(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope))
     return reports.winners_losers(comparison, k)
 
 
 def campaign_concentration(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per campaign name: spend and value with shares of the scope's totals."""
-    return reports.campaign_concentration(context(spark, source_dir).mart("campaign_daily"), _scope(**scope))
+    return reports.campaign_concentration(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope))
 
 
 def coverage_opportunities(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Converting search terms not yet added as keywords, by value."""
-    return reports.coverage_opportunities(context(spark, source_dir).mart("search_terms_daily"), _scope(**scope))
+    return reports.coverage_opportunities(context(spark, source_dir).mart("search_terms_daily"), ad_scope(spark, **scope))
 
 
 def negative_candidates(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Search terms that spent at least 15 euro over 10+ clicks with no conversion."""
-    return reports.negative_candidates(context(spark, source_dir).mart("search_terms_daily"), _scope(**scope))
+    return reports.negative_candidates(context(spark, source_dir).mart("search_terms_daily"), ad_scope(spark, **scope))
 
 
 def timing_highlights(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per account: best hour and weekday by value then ROAS, and exhausted campaign-days."""
     ctx = context(spark, source_dir)
-    return reports.timing_highlights(ctx.mart("hourly_performance"), ctx.mart("budget_exhaustion"), _scope(**scope))
+    return reports.timing_highlights(ctx.mart("hourly_performance"), ctx.mart("budget_exhaustion"), ad_scope(spark, **scope))
 
 
 def daypart_summary(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
     """Per daypart (night, day): cost, conversions, value, CPA and ROAS of the scope."""
     ctx = context(spark, source_dir, provided=provided)
-    return reports.daypart_summary(ctx.mart("ad_group_daypart"), _scope(**scope))
+    return reports.daypart_summary(ctx.mart("ad_group_daypart"), ad_scope(spark, **scope))
 
 
 def daypart_ad_groups(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
     """Per campaign name, ad group name and daypart: totals, CPA and ROAS, top 250 by cost."""
     ctx = context(spark, source_dir, provided=provided)
-    return reports.daypart_ad_groups(ctx.mart("ad_group_daypart"), ctx.mart("campaign_daily"), _scope(**scope))
+    return reports.daypart_ad_groups(ctx.mart("ad_group_daypart"), ctx.mart("campaign_daily"), ad_scope(spark, **scope))
 
 
 def ad_delta(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
     """Per ad: value and ROAS change against the previous period for ads that spent now, top 160."""
     ctx = context(spark, source_dir, provided=provided)
-    return reports.ad_delta(ctx.mart("ad_performance_daily"), _scope(**scope))
+    return reports.ad_delta(ctx.mart("ad_performance_daily"), ad_scope(spark, **scope))
 
 
 def account_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,7 +435,7 @@ def account_scorecard(spark: SparkSession, source_dir: str, **scope) -> DataFram
     ctx = context(spark, source_dir)
     return reports.account_scorecard(
         ctx.mart("overview_daily"), ctx.mart("campaign_daily"), ctx.mart("keyword_audit"),
-        ctx.mart("budget_exhaustion"), ctx.mart("alerts"), ctx.mart("auction_insights_monthly"), _scope(**scope),
+        ctx.mart("budget_exhaustion"), ctx.mart("alerts"), ctx.mart("auction_insights_monthly"), ad_scope(spark, **scope),
     )
 
 
@@ -432,7 +448,7 @@ def regrain_trend(spark: SparkSession, source_dir: str, grain: str = "week", **s
 
 def align_periods(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Buckets of the current trend paired by position with those of the previous period."""
-    s = _scope(**scope)
+    s = ad_scope(spark, **scope)
     cd = context(spark, source_dir).mart("campaign_daily")
     return tables.align_periods(reports.daily_trend(cd, s), reports.daily_trend(cd, s.previous()))
 
@@ -483,82 +499,82 @@ def item_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def shop_summary(spark: SparkSession, source_dir: str, previous: bool = False, **scope) -> DataFrame:
     """Commerce headline of the scope."""
-    return commerce.shop_summary(_events(spark, source_dir), _shop_scope(**scope), previous)
+    return commerce.shop_summary(_events(spark, source_dir), shop_scope(spark, **scope), previous)
 
 
 def shop_trend(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per event date commerce totals."""
-    return commerce.shop_trend(_events(spark, source_dir), _shop_scope(**scope))
+    return commerce.shop_trend(_events(spark, source_dir), shop_scope(spark, **scope))
 
 
 def shop_sources(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 30 channel and source/medium pairs by revenue."""
-    return commerce.shop_sources(_events(spark, source_dir), _shop_scope(**scope))
+    return commerce.shop_sources(_events(spark, source_dir), shop_scope(spark, **scope))
 
 
 def shop_campaigns(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 30 channel and campaign pairs by revenue."""
-    return commerce.shop_campaigns(_events(spark, source_dir), _shop_scope(**scope))
+    return commerce.shop_campaigns(_events(spark, source_dir), shop_scope(spark, **scope))
 
 
 def top_products(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 30 products by revenue with catalog attributes."""
     ev = _events(spark, source_dir)
-    return commerce.top_products(ev, commerce.item_catalog(ev), _shop_scope(**scope))
+    return commerce.top_products(ev, commerce.item_catalog(ev), shop_scope(spark, **scope))
 
 
 def channel_mix_monthly(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Month x channel revenue and orders with shares of the month."""
-    return commerce.channel_mix_monthly(_events(spark, source_dir), _shop_scope(**scope))
+    return commerce.channel_mix_monthly(_events(spark, source_dir), shop_scope(spark, **scope))
 
 
 def shop_hourly(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per hour of day commerce totals."""
-    return commerce.shop_hourly(_events(spark, source_dir), _shop_scope(**scope))
+    return commerce.shop_hourly(_events(spark, source_dir), shop_scope(spark, **scope))
 
 
 def shop_day_night(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Night against day commerce totals."""
-    return commerce.shop_day_night(_events(spark, source_dir), _shop_scope(**scope))
+    return commerce.shop_day_night(_events(spark, source_dir), shop_scope(spark, **scope))
 
 
 def shop_matrix(spark: SparkSession, source_dir: str, metric: str = "revenue", **scope) -> DataFrame:
     """Dense date x hour grid of revenue or orders for the last 28 days of the scope."""
-    return commerce.shop_matrix(spark, _events(spark, source_dir), _shop_scope(**scope), metric)
+    return commerce.shop_matrix(spark, _events(spark, source_dir), shop_scope(spark, **scope), metric)
 
 
 def funnel_by_channel(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Funnel totals and rates per channel."""
-    return commerce.funnel_by_channel(_events(spark, source_dir), _shop_scope(**scope))
+    return commerce.funnel_by_channel(_events(spark, source_dir), shop_scope(spark, **scope))
 
 
 def funnel_by_source(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Funnel per channel and source/medium with views."""
-    return commerce.funnel_by_source(_events(spark, source_dir), _shop_scope(**scope))
+    return commerce.funnel_by_source(_events(spark, source_dir), shop_scope(spark, **scope))
 
 
 def funnel_by_entity(spark: SparkSession, source_dir: str, entity: str = "brand", **scope) -> DataFrame:
     """Funnel per catalog brand (or category) with views."""
     ev = _events(spark, source_dir)
-    return commerce.funnel_by_entity(ev, commerce.item_catalog(ev), _shop_scope(**scope), entity)
+    return commerce.funnel_by_entity(ev, commerce.item_catalog(ev), shop_scope(spark, **scope), entity)
 
 
 def funnel_channel_category_brand(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Funnel per channel, catalog category and brand."""
     ev = _events(spark, source_dir)
-    return commerce.funnel_channel_category_brand(ev, commerce.item_catalog(ev), _shop_scope(**scope))
+    return commerce.funnel_channel_category_brand(ev, commerce.item_catalog(ev), shop_scope(spark, **scope))
 
 
 def shop_impact(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Revenue and orders by driver (source/medium, campaign) x entity (item, category, brand)."""
     ev = _events(spark, source_dir)
-    return commerce.shop_impact(ev, commerce.item_catalog(ev), _shop_scope(**scope))
+    return commerce.shop_impact(ev, commerce.item_catalog(ev), shop_scope(spark, **scope))
 
 
 def shop_highlights(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Commerce headline facts of the scope."""
     ev = _events(spark, source_dir)
-    return commerce.shop_highlights(ev, commerce.item_catalog(ev), _shop_scope(**scope))
+    return commerce.shop_highlights(ev, commerce.item_catalog(ev), shop_scope(spark, **scope))
 
 
 def regrain_shop_trend(spark: SparkSession, source_dir: str, grain: str = "week", **scope) -> DataFrame:
@@ -609,7 +625,7 @@ def auction_trend(spark: SparkSession, source_dir: str, grain: str = "daily") ->
 
 def competition(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 60 monthly competitor rows of the months the scope touches."""
-    return auction.competition(context(spark, source_dir).mart("auction_insights_monthly"), _scope(**scope))
+    return auction.competition(context(spark, source_dir).mart("auction_insights_monthly"), ad_scope(spark, **scope))
 
 
 # --- entitlements ---------------------------------------------------------------------------
@@ -808,9 +824,10 @@ def daily_mart_build(
     the post-build checks.
     """
     ctx = context(spark, source_dir, provided=provided)
-    ctx.__dict__["published_store"] = None  # a build builds; it never reads earlier publications
+    ctx.build_only()
     store = TableStore(spark, store_root) if store_root else TableStore.for_run(spark, "daily-build")
     published: dict[str, DataFrame] = {}
+    ctx.rates_before = store.read("fx_rates")  # a feed of a few days adds to the history
     published["fx_rates"] = store.publish(ctx.fx_rates, "fx_rates", DIMENSIONS["fx_rates"])
     ctx.use_published(fx_rates=published["fx_rates"])
     published["currency_calendar"] = store.publish(ctx.currency_calendar, "currency_calendar")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+AS_OF_SETTING = "spendlens.as_of"
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -37,6 +39,18 @@ class Settings:
     max_raw_lag_days: int = 3
     thresholds: Thresholds = Thresholds()
 
+    @classmethod
+    def for_session(cls, spark: SparkSession) -> "Settings":
+        """Defaults, with ``as_of`` from the session setting ``spendlens.as_of`` where it is set.
+
+        The setting is an ISO 8601 instant such as 2026-08-01T03:30:00+00:00; without an offset it is UTC.
+        """
+        text = spark.conf.get(AS_OF_SETTING, None)
+        if not text:
+            return cls()
+        as_of = dt.datetime.fromisoformat(text)
+        return cls(as_of=as_of if as_of.tzinfo else as_of.replace(tzinfo=dt.timezone.utc))
+
     @property
     def as_of_date_utc(self) -> dt.date:
         return self.as_of.astimezone(dt.timezone.utc).date()

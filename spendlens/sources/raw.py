@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +25,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from spendlens.sources.store import is_missing_path
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
@@ -144,8 +147,10 @@ class RawTables:
             return True
         try:
             self.spark.read.parquet(self.path(name)).schema
-        except Exception:
-            return False
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return False
+            raise
         return True
 
     def __call__(self, name: str) -> DataFrame:

@@ -17,6 +17,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -49,6 +50,11 @@ def shared_folder(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def is_missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing is stored there; every other failure is an error."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class TableStore:
     """Versioned tables under one root folder, with a pointer table of publications."""
 
@@ -95,8 +101,10 @@ class TableStore:
     def latest_path(self, name: str) -> str | None:
         try:
             pointers = self.spark.read.schema(_POINTER_SCHEMA).parquet(self.pointer_path)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
         newest = (
             pointers.where(F.col("table_name") == name)
             .orderBy(F.col("published_seq").desc(), F.col("version").desc())
@@ -138,7 +146,7 @@ class TableStore:
         for col_name, expr in (partition_by or {}).items():
             out = out.withColumn(col_name, expr)
         path = self.write_version(out, name, parts, sort_by)
-        written = self.spark.read.parquet(path).select(*columns)
+        written = self.spark.read.schema(out.schema).parquet(path).select(*columns)  # an empty table has no file
         if contract is not None:
             problems = contract_problems(written.schema, contract)
             if problems:
@@ -163,8 +171,10 @@ class TableStore:
     def history(self, name: str, schema: StructType | None = None) -> DataFrame | None:
         try:
             pointers = self.spark.read.schema(_POINTER_SCHEMA).parquet(self.pointer_path)
-        except Exception:
-            return None
+        except AnalysisException as error:
+            if is_missing_path(error):
+                return None
+            raise
         paths = [r["path"] for r in pointers.where(F.col("table_name") == f"{name}/runs").select("path").collect()]
         if not paths:
             return None
@@ -172,13 +182,3 @@ class TableStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
-
-
-
-def write_mart(df: DataFrame, root: str, name: str, contract: StructType | None, month_of: str | None = None) -> DataFrame:
-    """Replace a mart in full: check, write a new version under root, publish it.
-
-    ``month_of`` names the date column whose month lays out the files.
-    """
-    parts = {"month": F.date_format(F.col(month_of), "yyyy-MM")} if month_of else None
-    return TableStore(df.sparkSession, root).publish(df, name, contract, parts, [month_of] if month_of else None)

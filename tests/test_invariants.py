@@ -47,7 +47,7 @@ def test_months_add_up_to_days(spark, src):
 
 def test_shares_add_up_to_one(spark, src):
     ctx = jobs.context(spark, src)
-    conc = reports.campaign_concentration(ctx.mart("campaign_daily"), jobs.AD_SCOPE)
+    conc = reports.campaign_concentration(ctx.mart("campaign_daily"), jobs.ad_scope(spark))
     total = conc.agg(F.sum("cost_share"), F.sum("value_share")).first()
     assert math.isclose(total[0], 1.0, rel_tol=1e-9) and math.isclose(total[1], 1.0, rel_tol=1e-9)
     mix = jobs.channel_mix_monthly(spark, src)
@@ -84,8 +84,8 @@ def test_incremental_dimension_run_is_idempotent(spark, src):
     cutoff = s.as_of_date_utc - dt.timedelta(days=s.snapshot_lookback_days)
     state = dimensions.as_published(dimensions.keyword_latest(snaps.where(F.col("snapshot_date") < F.lit(cutoff))))
     batch = read_recent_snapshots(snaps, cutoff)
-    once = dimensions.incremental_keyword_dimension(state, batch)
-    twice = dimensions.incremental_keyword_dimension(once, batch)
+    once = dimensions.incremental_dimension("keyword_latest", state, batch, dimensions.keyword_latest)
+    twice = dimensions.incremental_dimension("keyword_latest", once, batch, dimensions.keyword_latest)
     keys = ["transfer_source", "account_id", "campaign_id", "ad_group_id", "keyword_id"]
     assert once.count() == once.select(*keys).distinct().count()
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0

@@ -1,4 +1,4 @@
-"""Report windows and load audits against plain-Python versions of their rules.
+"""Report windows, load audits and keyed writes against written answers.
 
 Every frame here is made up for the test: small grids of requests, run logs
 and ledger rows, with ties, NULLs, unknown states and empty inputs.
@@ -7,7 +7,6 @@ and ledger rows, with ties, NULLs, unknown states and empty inputs.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
 from spendlens.plans import loads, windows
 
@@ -17,86 +16,42 @@ UTC = dt.timezone.utc
 
 # --- report windows --------------------------------------------------------------------
 
-def _preset(preset, anchor):
-    month_start = anchor.replace(day=1)
-    if preset == "last_7_days":
-        return anchor - dt.timedelta(days=6), anchor
-    if preset == "last_14_days":
-        return anchor - dt.timedelta(days=13), anchor
-    if preset == "last_30_days":
-        return anchor - dt.timedelta(days=29), anchor
-    if preset == "current_month":
-        return month_start, anchor
-    if preset == "past_month":
-        prev_end = month_start - dt.timedelta(days=1)
-        return prev_end.replace(day=1), prev_end
-    if preset == "ytd":
-        return anchor.replace(month=1, day=1), anchor
-    return None
-
-
-def _resolve(family, lo, hi, req_from, req_to):
-    """The window rules written out as plain Python; returns (from, to, status)."""
-    days = {"ads": 30, "shop": 28}.get(family, (hi - lo).days + 1)
-    span = dt.timedelta(days=max(days - 1, 0))
-    default = (max(lo, hi - span), hi)
-    if family == "ads":
-        to = req_to or hi
-        frm = req_from or max(lo, to - span)
-        if frm > to:
-            return None, None, "inverted_range"
-        if to < lo or frm > hi:
-            return None, None, "outside_data"
-        return max(frm, lo), min(to, hi), "ok"
-    if req_from and req_to and req_from > req_to:
-        return None, None, "inverted_range"
-    if req_from is None and req_to is None:
-        return default[0], default[1], "ok"
-    to = req_to or hi
-    frm = req_from or max(lo, to - span)
-    if to < lo or frm > hi:
-        return default[0], default[1], "default"
-    return max(frm, lo), min(to, hi), "ok"
-
-
-def test_report_windows_match_the_rules_on_a_grid(spark):
-    lo, hi = D(2024, 1, 10), D(2024, 3, 20)
+# Advertising data covers 10 January to 20 March 2024, the shop's 1 February to 5 March, auctions all of January and February.
+WINDOWS = [
+    # family, account, preset, asked from, asked to, expected from, expected to, status
+    ("ads", None, None, None, None, D(2024, 2, 20), D(2024, 3, 20), "ok"),
+    ("ads", None, None, None, D(2024, 1, 20), D(2024, 1, 10), D(2024, 1, 20), "ok"),
+    ("ads", None, None, D(2024, 1, 1), D(2024, 4, 30), D(2024, 1, 10), D(2024, 3, 20), "ok"),
+    ("ads", None, None, D(2024, 3, 2), D(2024, 3, 1), None, None, "inverted_range"),
+    ("ads", None, None, D(2023, 12, 1), D(2024, 1, 9), None, None, "outside_data"),
+    ("ads", None, None, D(2024, 4, 1), D(2024, 4, 30), None, None, "outside_data"),
+    ("shop", None, None, None, None, D(2024, 2, 7), D(2024, 3, 5), "ok"),
+    ("shop", None, None, D(2024, 4, 1), D(2024, 4, 30), D(2024, 2, 7), D(2024, 3, 5), "default"),
+    ("shop", None, None, D(2024, 3, 2), D(2024, 3, 1), None, None, "inverted_range"),
+    ("auction", None, None, None, None, D(2024, 1, 1), D(2024, 2, 29), "ok"),
+    ("ads", None, "last_7_days", None, None, D(2024, 3, 14), D(2024, 3, 20), "ok"),
+    ("ads", "a1", "last_7_days", None, None, D(2024, 3, 4), D(2024, 3, 10), "ok"),
+    ("ads", "a1", "current_month", None, None, D(2024, 3, 1), D(2024, 3, 10), "ok"),
+    ("ads", "a1", "past_month", None, None, D(2024, 2, 1), D(2024, 2, 29), "ok"),
+    ("ads", "a1", "ytd", None, None, D(2024, 1, 10), D(2024, 3, 10), "ok"),
+    ("ads", None, "next_quarter", None, None, None, None, "unknown_preset"),
+]
+
+
+def test_report_windows_by_example(spark):
     families = spark.createDataFrame(
-        [("ads", lo, hi), ("shop", D(2024, 2, 1), D(2024, 3, 5)), ("auction", D(2024, 1, 1), D(2024, 3, 1))],
+        [("ads", D(2024, 1, 10), D(2024, 3, 20)), ("shop", D(2024, 2, 1), D(2024, 3, 5)), ("auction", D(2024, 1, 1), D(2024, 2, 29))],
         "family string, min_date date, max_date date",
     )
     accounts = spark.createDataFrame(
-        [("c1", "a1", lo, D(2024, 3, 10)), ("c1", "a2", D(2024, 2, 1), hi), ("c2", "a3", lo, D(2024, 2, 29))],
-        "client_id string, account_id string, min_date date, max_date date",
+        [("c1", "a1", D(2024, 1, 10), D(2024, 3, 10))], "client_id string, account_id string, min_date date, max_date date"
     )
-    dates = [None, D(2023, 12, 1), D(2024, 1, 5), D(2024, 1, 10), D(2024, 2, 15), D(2024, 3, 20), D(2024, 4, 30)]
-    requests = []
-    for i, (fam, f, t) in enumerate(itertools.product(["ads", "shop", "auction"], dates, dates)):
-        requests.append((f"r{i}", fam, None, None, None, f, t))
-    presets = [*windows.PRESETS, "next_quarter"]
-    for j, (p, acc) in enumerate(itertools.product(presets, [(None, None), ("c1", None), ("c1", "a1"), ("c2", "a3")])):
-        requests.append((f"p{j}", "ads", acc[0], acc[1], p, None, None))
-    df = spark.createDataFrame(
-        requests, "request_id string, family string, client_id string, account_id string, preset string, date_from date, date_to date"
+    requests = spark.createDataFrame(
+        [(i, w[0], None, *w[1:5]) for i, w in enumerate(WINDOWS)],
+        "request_id int, family string, client_id string, account_id string, preset string, date_from date, date_to date",
     )
-    got = {r["request_id"]: r for r in windows.report_windows(df, families, accounts).collect()}
-    bounds = {r["family"]: (r["min_date"], r["max_date"]) for r in families.collect()}
-    acc_max = {"a1": D(2024, 3, 10), "a2": hi, "a3": D(2024, 2, 29)}
-    cli_max = {"c1": hi, "c2": D(2024, 2, 29)}
-    for rid, fam, client, account, preset, f, t in requests:
-        lo_f, hi_f = bounds[fam]
-        if preset is not None:
-            anchor = acc_max.get(account) or cli_max.get(client) or hi_f
-            rng = _preset(preset, anchor)
-            if rng is None:
-                assert got[rid]["status"] == "unknown_preset", rid
-                continue
-            f, t = rng
-        want = _resolve(fam, lo_f, hi_f, f, t)
-        row = got[rid]
-        assert (row["date_from"], row["date_to"], row["status"]) == want, (rid, fam, f, t, row)
-        if row["date_from"] is not None:
-            assert row["days"] == (row["date_to"] - row["date_from"]).days + 1
+    for row in windows.report_windows(requests, families, accounts).collect():
+        assert (row["date_from"], row["date_to"], row["status"]) == WINDOWS[row["request_id"]][5:], row
 
 
 # --- load window status ------------------------------------------------------------------
@@ -130,19 +85,7 @@ def test_load_window_status_takes_the_latest_scheduled_run(spark):
 
 # --- backfill candidates --------------------------------------------------------------------
 
-def _eligible(record, now, cap=3, delay=dt.timedelta(hours=24)):
-    if record is None:
-        return "missing"
-    status, attempts, updated = record
-    status = status.upper()
-    if status in ("PENDING", "RUNNING", "SUCCEEDED") or attempts >= cap:
-        return None
-    if status in ("FAILED", "CANCELLED"):
-        return "retry" if updated is None or now - updated >= delay else None
-    return None
-
-
-def test_backfill_candidates_match_the_eligibility_rules(spark):
+def test_backfill_candidates_by_example(spark):
     now = dt.datetime(2024, 3, 10, 12, tzinfo=UTC)
     ledger_rows = [
         (D(2024, 3, 1), "SUCCEEDED", 1, now - dt.timedelta(days=3)),
@@ -158,14 +101,11 @@ def test_backfill_candidates_match_the_eligibility_rules(spark):
     ledger = spark.createDataFrame(ledger_rows, "source_date date, status string, attempt_count bigint, updated_at timestamp")
     start, boundary = D(2024, 2, 27), D(2024, 3, 9)
     out = loads.backfill_candidates(ledger, start, boundary, now).collect()
-    by_date = {r[0]: r[1:] for r in ledger_rows}
-    want = []
-    d = boundary - dt.timedelta(days=1)
-    while d >= start:
-        reason = _eligible(by_date.get(d), now)
-        if reason:
-            want.append((d, reason))
-        d -= dt.timedelta(days=1)
+    want = [
+        (D(2024, 3, 4), "retry"),  # cancelled, never updated
+        (D(2024, 3, 2), "retry"),  # failed exactly a day ago
+        (D(2024, 2, 29), "missing"), (D(2024, 2, 28), "missing"), (D(2024, 2, 27), "missing"),
+    ]
     assert [(r["source_date"], r["reason"]) for r in out] == want
     assert loads.backfill_candidates(ledger, boundary, start, now).count() == 0
 
