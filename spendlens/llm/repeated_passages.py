@@ -24,9 +24,9 @@ from spendlens.llm.sharedfiles import map_array, write_file
 LENGTH, ANCHOR = 400, 128
 #: Anchors with more occurrences have their windows counted by hash, which adds up in
 #: every task before it moves, instead of meeting in one task with their text.
-FREQUENT = 2000
+FREQUENT = 300
 #: Text bytes for one shard of anchors, most shards, keys a task holds, and bytes sorted at once.
-SHARD_BYTES, MAX_SHARDS, TASK_KEYS, SORT_BYTES = 16 << 20, 4096, 2_000_000, 400_000
+SHARD_BYTES, MAX_SHARDS, TASK_KEYS, SORT_BYTES = 16 << 20, 4096, 1_000_000, 150_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -73,38 +73,44 @@ def find_stretches(offsets: np.ndarray, data: np.ndarray) -> Stretches:
     return Stretches(valid[begin], ends, hashes[lowest[valid[begin]]])
 
 
-def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Suffixes of the text in the order of their first LENGTH symbols at least.
+def suffix_order(text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The wanted suffixes of the text in the order of their first LENGTH symbols at least.
 
-    ``text`` holds numbers from 0 to 256 and ends with 0. Suffixes smaller than their
+    ``text`` holds bytes and ends with 0. Suffixes smaller than their
     successor are sorted directly. All others begin with a symbol not below
     their successor's; a scan over the buckets of first symbols, lowest first,
-    puts each of them in place right after its successor's turn.
+    puts each of them in place right after its successor's turn. So the suffixes
+    from a wanted one to the next that is sorted directly are ordered as well.
     """
     n = len(text)
     # Each suffix compares with its successor as the first unequal symbols after it do.
     step = np.sign(np.diff(text.astype(np.int32), append=text[-1] + 1))
     place = np.where(step != 0, np.arange(n), n)
     smaller = step[np.minimum.accumulate(place[::-1])[::-1]] > 0
-
-    raw = text.astype(">u2").tobytes()
-    direct = sorted(np.flatnonzero(smaller).tolist(), key=lambda i: raw[2 * i : 2 * i + 2 * LENGTH])
+    anchor = np.minimum.accumulate(np.where(smaller, np.arange(n), n - 1)[::-1])[::-1]
+    reach = np.zeros(n + 1, np.int32)
+    np.add.at(reach, np.flatnonzero(wanted), 1)
+    np.add.at(reach, anchor[wanted] + 1, -1)
+    wanted = np.cumsum(reach[:-1]) > 0
+
+    raw = text.tobytes()
+    direct = sorted(np.flatnonzero(smaller & wanted).tolist(), key=lambda i: raw[i : i + LENGTH])
     direct = np.array(direct, np.int64)
-    edges = np.searchsorted(text[direct], np.arange(258))
-    waiting: list[list[np.ndarray]] = [[] for _ in range(257)]
+    edges = np.searchsorted(text[direct], np.arange(257))
+    waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     out = []
-    for symbol in range(257):
+    for symbol in range(256):
         turn = np.concatenate(waiting[symbol]) if waiting[symbol] else np.zeros(0, np.int64)
         done = []
         while len(turn):
             done.append(turn)
             before = turn[turn > 0] - 1
-            turn = before[text[before] == symbol]
+            turn = before[(text[before] == symbol) & wanted[before]]
         done.append(direct[edges[symbol] : edges[symbol + 1]])
         bucket = np.concatenate(done)
         out.append(bucket)
         before = bucket[bucket > 0] - 1
-        before = before[text[before] > symbol]
+        before = before[(text[before] > symbol) & wanted[before]]
         first = text[before]
         order = np.argsort(first, kind="stable")
         for k, a, b in runs(first[order]):
@@ -112,14 +118,14 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     return np.concatenate(out)
 
 
-def repeated_starts(text: np.ndarray) -> np.ndarray:
-    """Whether the LENGTH symbols from each position occur at another one too; none may contain a 0."""
-    order = suffix_order(text)
-    padded = np.concatenate([text, np.zeros(LENGTH + 4, text.dtype)]).astype(np.uint64)
-    four = padded[:-3] | padded[1:-2] << np.uint64(16) | padded[2:-1] << np.uint64(32) | padded[3:] << np.uint64(48)
+def repeated_starts(text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether the LENGTH symbols from each wanted position occur at another one too; none may contain a 0."""
+    order = suffix_order(text, wanted)
+    padded = np.concatenate([text, np.zeros(LENGTH + 8, np.uint8)])
+    eight = np.lib.stride_tricks.sliding_window_view(padded, 8).copy().view(np.uint64).ravel()
     same = np.arange(1, len(order))
-    for k in range(0, LENGTH, 4):  # neighbours whose common prefix is still unbroken
-        same = same[four[order[same] + k] == four[order[same - 1] + k]]
+    for k in range(0, LENGTH, 8):  # neighbours whose common prefix is still unbroken
+        same = same[eight[order[same] + k] == eight[order[same - 1] + k]]
     out = np.zeros(len(text), bool)
     out[order[same]] = out[order[same - 1]] = True
     return out
@@ -185,13 +191,14 @@ def _compare(folder: str):
         held: list[tuple[int, bytes]] = []
 
         def flush() -> None:
-            text = np.zeros(sum(len(t) + 1 for _, t in held), np.uint16)
-            at, places = 0, []
+            text = np.zeros(sum(len(t) + 1 for _, t in held), np.uint8)  # UTF-8 has no byte 255, so one more fits
+            at, places, wanted = 0, [], np.zeros(len(text), bool)
             for _, t in held:
-                text[at : at + len(t)] = np.frombuffer(t, np.uint8).astype(np.uint16) + 1
+                text[at : at + len(t)] = np.frombuffer(t, np.uint8) + 1
+                wanted[at : at + len(t) - LENGTH + 1] = True
                 places.append(at)
                 at += len(t) + 1
-            again = repeated_starts(text)
+            again = repeated_starts(text, wanted)
             for (name, t), at in zip(held, places):
                 # A window that would cross the end of its text holds a 0 and doesn't count.
                 mine = again[at : at + len(t) - LENGTH + 1]
@@ -256,7 +263,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Stretches]]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 1 << 19):
                 offsets, data = flat(part.column("text"))
                 yield part, offsets, data, find_stretches(offsets, data)
 
@@ -311,7 +318,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             _, hashes = _windows(data, parts, np.flatnonzero(often))
             held.append(hashes)
             n += len(hashes)
-            if n > TASK_KEYS or size > 32 << 20:
+            if n > TASK_KEYS or size > 16 << 20:
                 yield from flush()
                 near, held, n, size = {}, [], 0, 0
         yield from flush()

@@ -15,6 +15,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ _caches: dict[str, WordCache] = {}
 def pack_block(ids: np.ndarray) -> bytes:
     low = int(ids.min())
     gaps = ids - np.uint32(low)
-    width = max(1, int(np.partition(gaps, (len(gaps) - 1) * PERCENTILE // 100)[(len(gaps) - 1) * PERCENTILE // 100]).bit_length())
+    rank = (len(gaps) - 1) * PERCENTILE // 100
+    width = max(1, int(np.partition(gaps, rank)[rank]).bit_length())
     over = np.flatnonzero(gaps >> np.uint32(width)) if width < 32 else np.zeros(0, np.int64)
     bits = np.unpackbits(gaps.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
     packed = np.packbits(bits.ravel(), bitorder="little")
@@ -83,7 +85,7 @@ def _encoder(path: str) -> WordCache:
         def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
             counts = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for ids in found for i in ids), np.int32, int(counts.sum())), counts
+            return np.fromiter(chain.from_iterable(found), np.int32, int(counts.sum())), counts
 
         _caches[path] = WordCache(encode)
     return _caches[path]
