@@ -70,7 +70,8 @@ def find_stretches(offsets: np.ndarray, data: np.ndarray) -> Stretches:
     cut |= np.isin(valid, first)
     begin = np.flatnonzero(cut)
     ends = valid[np.append(begin[1:], len(valid)) - 1] + 1
-    return Stretches(valid[begin], ends, hashes[lowest[valid[begin]]])
+    # The lowest hashes all begin with zeros; mixed again, they spread over the shards.
+    return Stretches(valid[begin], ends, mix(hashes[lowest[valid[begin]]]))
 
 
 def suffix_order(text: np.ndarray, wanted: np.ndarray) -> np.ndarray:
