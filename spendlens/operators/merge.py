@@ -52,12 +52,10 @@ def replace_date_range(
     per_group = batch.groupBy(F.col(group_col).alias("_g")).agg(
         F.min(date_col).alias("_glo"), F.max(date_col).alias("_ghi")
     )
-    # One row per batch group (a currency): the batch's date range is a
-    # one-row aggregate joined back, and the broadcast is bounded by the
-    # number of groups, not by the data.
+    # One row per batch group, with the date range of the whole batch.
     span = per_group.agg(F.min("_glo").alias("_lo"), F.max("_ghi").alias("_hi"))
     covered = with_scalars(per_group.select("_g"), span)
-    flagged = target.join(F.broadcast(covered), target[group_col] == F.col("_g"), "left")
+    flagged = target.join(covered, target[group_col] == F.col("_g"), "left")
     in_range = F.col("_g").isNotNull() & F.col(date_col).between(F.col("_lo"), F.col("_hi"))
     kept = flagged.where(~in_range).select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))

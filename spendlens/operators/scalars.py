@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Every row of df with the columns of a one-row frame.
 
-    The one-row side is broadcast and matched on a constant key, so df is not
-    shuffled and no row pairs beyond df's own rows are produced. ``one_row``
-    must be a global aggregate (at most one row by construction).
+    ``one_row`` must be a global aggregate (at most one row by construction).
+    It is broadcast, so df is not shuffled and keeps its number of rows.
     """
-    left = df.withColumn("_one", F.lit(1))
-    right = F.broadcast(one_row.withColumn("_one", F.lit(1)))
-    return left.join(right, "_one", "inner").drop("_one")
+    return df.crossJoin(F.broadcast(one_row))

@@ -48,9 +48,9 @@ def visible_rows(df: DataFrame, grants: DataFrame, email: str) -> DataFrame:
     """The rows of df (with client_id and account_id) one user may see.
 
     Admins see every row. Otherwise a row is visible when an active grant of
-    the user names its client and its account or ``__all__``. The user's
-    grants are few, so they are broadcast; the semi joins keep df's rows as
-    they are, repeats included, and never multiply them.
+    the user names its client and its account or ``__all__``. The
+    semi joins keep df's rows as they are, repeats included, and never
+    multiply them.
     """
     mine = grants.where(F.col("is_active") & (user_key() == F.lit(email.strip().lower())))
     admin = mine.agg(F.bool_or(_grant_is_admin()).alias("_admin"))
@@ -58,7 +58,7 @@ def visible_rows(df: DataFrame, grants: DataFrame, email: str) -> DataFrame:
         F.col("client_id").alias("_g_client"), F.col("account_id").alias("_g_account")
     ).distinct()
     by_grant = df.join(
-        F.broadcast(allowed),
+        allowed,
         (df["client_id"] == F.col("_g_client")) & ((F.col("_g_account") == ALL) | (F.col("_g_account") == df["account_id"])),
         "left_semi",
     )

@@ -78,35 +78,35 @@ def competitor_stats(rows: DataFrame) -> DataFrame:
     )
 
 
-def _last_two_buckets(comp: DataFrame) -> DataFrame:
-    """One row: the newest and the previous observed bucket (NULL when absent)."""
-    newest = comp.agg(F.max("bucket_date").alias("newest"))
-    previous = with_scalars(comp.select("bucket_date"), newest).where(F.col("bucket_date") < F.col("newest")).agg(
-        F.max("bucket_date").alias("previous")
+def _last_two_buckets(rows: DataFrame) -> DataFrame:
+    """Per domain seen in the newest or the previous observed bucket: its mean share in each.
+
+    ``newest`` and ``previous`` are structs of bucket_date and mean_impr_share,
+    NULL where the domain is absent. Empty with fewer than two buckets.
+    """
+    means = competitor_rows(rows).groupBy("bucket_date", "domain").agg(
+        F.avg(_finite("search_impr_share")).alias("mean_impr_share")
+    )
+    observed = means.agg(F.sort_array(F.collect_set("bucket_date"), asc=False).alias("_buckets"))
+    last = with_scalars(means, observed).where(
+        (F.size("_buckets") > 1) & (F.col("bucket_date") >= F.get("_buckets", F.lit(1)))
     )
-    return with_scalars(newest, previous)
 
+    def seen(n: int) -> Column:
+        here = F.col("bucket_date") == F.get("_buckets", F.lit(n))
+        return F.max(F.when(here, F.struct("bucket_date", "mean_impr_share")))
 
-def _bucket_means(comp: DataFrame, which: str) -> DataFrame:
-    both = _last_two_buckets(comp)
-    d = with_scalars(comp, both).where(F.col("previous").isNotNull() & (F.col("bucket_date") == F.col(which)))
-    return d.groupBy("domain", "bucket_date").agg(F.avg(_finite("search_impr_share")).alias("mean_impr_share"))
+    return last.groupBy("domain").agg(seen(0).alias("newest"), seen(1).alias("previous"))
 
 
 def competitor_newcomers(rows: DataFrame) -> DataFrame:
     """Domains in the newest bucket that were absent from the previous observed one."""
-    comp = competitor_rows(rows)
-    newest = _bucket_means(comp, "newest")
-    previous = _bucket_means(comp, "previous").select("domain")
-    return newest.join(previous, "domain", "left_anti").select("domain", "bucket_date", "mean_impr_share")
+    return _last_two_buckets(rows).where(F.col("previous").isNull()).select("domain", "newest.*")
 
 
 def competitor_exits(rows: DataFrame) -> DataFrame:
     """Domains in the previous observed bucket that are gone from the newest one."""
-    comp = competitor_rows(rows)
-    previous = _bucket_means(comp, "previous")
-    newest = _bucket_means(comp, "newest").select("domain")
-    return previous.join(newest, "domain", "left_anti").select("domain", "bucket_date", "mean_impr_share")
+    return _last_two_buckets(rows).where(F.col("newest").isNull()).select("domain", "previous.*")
 
 
 def major_competitors(stats: DataFrame) -> DataFrame:

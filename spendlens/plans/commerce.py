@@ -134,7 +134,7 @@ def item_catalog(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_catalog(d: DataFrame, catalog: DataFrame) -> DataFrame:
+def _with_catalog(d: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
     """Scoped rows with the catalog's name, brand and category of their item."""
     cat = catalog.select(
         F.col("item_id").alias("_item_id"),
@@ -142,7 +142,7 @@ def _with_catalog(d: DataFrame, catalog: DataFrame) -> DataFrame:
         F.col("item_brand").alias("catalog_brand"),
         F.col("item_category").alias("catalog_category"),
     )
-    return d.join(cat, d["itemId"] == cat["_item_id"], "left")
+    return d.join(cat, d["itemId"] == cat["_item_id"], how)
 
 
 # --- summaries -------------------------------------------------------------------
@@ -281,9 +281,10 @@ def shop_impact(events: DataFrame, catalog: DataFrame, scope: ShopScope) -> Data
 
     Each scoped row is exploded into its (driver, entity) pairs with both
     values known, then one groupBy computes every table; map-side partial
-    aggregation collapses the six-fold rows before the shuffle.
+    aggregation collapses the six-fold rows before the shuffle. Rows without a
+    known item belong to no entity, so the catalog join drops them.
     """
-    d = _with_catalog(scoped(events, scope), catalog)
+    d = _with_catalog(scoped(events, scope), catalog, "inner")
     pairs = []
     for drv, dcol in IMPACT_DRIVERS.items():
         for ent, ecol in IMPACT_ENTITIES.items():
