@@ -136,6 +136,22 @@ def refresh_window(rates: DataFrame, currencies: DataFrame, today: dt.date,
     )
 
 
+def load_window_rates(stored: DataFrame, feed: DataFrame, run_ts: dt.datetime, today: dt.date) -> DataFrame:
+    """The stored rates after one scheduled load that fetches each currency's refresh window.
+
+    Per currency, stored rows between the first and last date of its own batch
+    are replaced; all others stay, so a currency that lags behind never costs
+    another one its history.
+    """
+    window = refresh_window(stored, managed_currencies(feed), today).select("currency", "start_date", "end_date")
+    batch = parse_feed(feed, run_ts).join(window, "currency").where(
+        F.col("report_date").between(F.col("start_date"), F.col("end_date"))
+    ).select(*RATE_COLUMNS)
+    spans = batch.groupBy("currency").agg(F.min("report_date").alias("_first"), F.max("report_date").alias("_last"))
+    replaced = F.coalesce(F.col("report_date").between(F.col("_first"), F.col("_last")), F.lit(False))
+    return stored.join(spans, "currency", "left").where(~replaced).select(*RATE_COLUMNS).unionByName(batch)
+
+
 def table_summary(rates: DataFrame) -> DataFrame:
     """Per currency: stored row count and first and last rate date."""
     return rates.groupBy("currency").agg(

@@ -113,9 +113,9 @@ auction_insights_monthly = _mart_job("auction_insights_monthly")
 ad_group_daypart = _mart_job("ad_group_daypart")
 ad_performance_daily = _mart_job("ad_performance_daily")
 budget_stats_daily = _mart_job("budget_stats_daily")
-ad_group_daypart.__doc__ = "Ad group x day x daypart mart (night is hours 0-6), from the hourly ad group export."
+ad_group_daypart.__doc__ = "Ad group x day x daypart mart (night is hours 0-6), from the hourly ad statistics."
 ad_performance_daily.__doc__ = "Ad x day mart with names and creative text, from the ad statistics and ad snapshots."
-budget_stats_daily.__doc__ = "Campaign x budget x day rollup of the budget statistics export."
+budget_stats_daily.__doc__ = "Campaign x budget x day rollup of the ad statistics."
 
 
 def conversion_drop_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def keyword_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 def ad_latest_creative(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None) -> DataFrame:
     """Current attributes and creative text of every ad, published as the ad dimension."""
     ctx = context(spark, source_dir, provided=provided)
-    return publish(ctx, "ad_latest", dimensions.as_published(ctx.ad_dim))
+    return publish(ctx, "ad_latest", dimensions.as_published(ctx.ad_dim)).drop("loaded_at")
 
 
 def keyword_dimension_merge(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 7, 1), lookback_days: int = 7) -> DataFrame:
@@ -181,6 +181,24 @@ def fx_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return store.publish(ctx.fx_rates, "fx_rates", DIMENSIONS["fx_rates"])
 
 
+LOAD_DAYS = [dt.date(2024, m, d) for m, d in [(1, 31), (2, 29), (3, 31), (4, 30), (5, 31), (6, 30)]]
+
+
+def fx_load_replay(spark: SparkSession, source_dir: str, run_dates: list[dt.date] = LOAD_DAYS) -> DataFrame:
+    """The rate history that a series of scheduled loads leaves, each fetching only its own window.
+
+    Every load publishes a checked version of the stored table, from which the next one goes on.
+    """
+    feed = context(spark, source_dir).raw("fx_feed")
+    store = TableStore.for_run(spark, "rate-loads")
+    stored = spark.createDataFrame([], DIMENSIONS["fx_rates"])
+    for day in run_dates:
+        run_ts = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        stored = store.publish(fx.load_window_rates(stored, feed, run_ts, day), "fx_rates", DIMENSIONS["fx_rates"])
+    load_date = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    return stored.select("currency", "report_date", "ecb_rate", "eur_exchange_rate", "rate_source", load_date.alias("load_date"))
+
+
 def fx_pegged_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored rates plus the fixed euro and lev rates when no euro row exists."""
     return fx.add_pegged_rates(context(spark, source_dir).fx_rates)
@@ -665,8 +683,8 @@ def account_detail(spark: SparkSession, source_dir: str, severity: str = "high",
 
 # --- report windows and load audits -----------------------------------------------------------
 
-def report_windows(spark: SparkSession, source_dir: str, requests: DataFrame) -> DataFrame:
-    """Resolve report date requests against the bounds of the ads, commerce and auction data."""
+def report_windows(spark: SparkSession, source_dir: str, requests: DataFrame | None = None) -> DataFrame:
+    """Resolve report date requests (by default the exported ones) against the bounds of the ads, commerce and auction data."""
     ctx = context(spark, source_dir)
     overview = ctx.mart("overview_daily")
     families = (
@@ -674,17 +692,39 @@ def report_windows(spark: SparkSession, source_dir: str, requests: DataFrame) ->
         .unionByName(windows.family_bounds("shop", ctx.raw("shop_item_events").select(F.to_date("dateHourMinute").alias("d")), "d"))
         .unionByName(windows.family_bounds("auction", ctx.raw("auction_shares"), "date"))
     )
+    if requests is None:
+        no_text = F.lit(None).cast("string")
+        requests = ctx.raw("report_requests").select(
+            "request_id", F.col("report").alias("family"), no_text.alias("client_id"), no_text.alias("account_id"),
+            F.nullif(F.col("preset"), F.lit("custom")).alias("preset"), "date_from", "date_to",
+        )
     return windows.report_windows(requests, families, windows.account_bounds(overview))
 
 
-def load_window_status(spark: SparkSession, runs: DataFrame, end_exclusive: dt.date, days: int = 30, keys: list[str] | None = None) -> DataFrame:
-    """Per expected load date, the state of its most recently scheduled transfer run."""
-    return loads.load_window_status(runs, end_exclusive, days, keys)
+def load_window_status(spark: SparkSession, source_dir: str, end_exclusive: dt.date | None = None, days: int = 30) -> DataFrame:
+    """Per expected load date up to yesterday, the state of its most recently scheduled transfer run."""
+    ctx = context(spark, source_dir)
+    return loads.load_window_status(ctx.raw("load_ledger"), end_exclusive or ctx.settings.as_of_date_utc, days)
+
 
+HISTORY_START, HISTORY_BOUNDARY = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
 
-def backfill_candidates(spark: SparkSession, ledger: DataFrame, start: dt.date, boundary: dt.date, as_of: dt.datetime) -> DataFrame:
+
+def backfill_candidates(
+    spark: SparkSession, source_dir: str, start: dt.date = HISTORY_START, boundary: dt.date = HISTORY_BOUNDARY
+) -> DataFrame:
     """Dates before the boundary that a historical load may still submit, newest first."""
-    return loads.backfill_candidates(ledger, start, boundary, as_of)
+    ctx = context(spark, source_dir)
+    return loads.backfill_candidates(ctx.raw("load_ledger"), start, boundary, ctx.settings.as_of)
+
+
+def historical_load_run(
+    spark: SparkSession, source_dir: str, start: dt.date = HISTORY_START, boundary: dt.date = HISTORY_BOUNDARY
+) -> DataFrame:
+    """One scheduler run: settle ended loads in the ledger, submit the next date, publish the ledger."""
+    ctx = context(spark, source_dir)
+    after = loads.historical_load_run(ctx.raw("load_ledger"), start, boundary, ctx.settings.as_of)
+    return TableStore.for_run(spark, "load-ledger").publish(after, "load_ledger")
 
 
 def keyed_upserts(
@@ -785,9 +825,9 @@ def check_contract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Marts over exports that not every account set delivers: built when their raw tables are present.
 OPTIONAL_MARTS = {
-    "ad_group_daypart": ["ad_group_hourly_stats"],
+    "ad_group_daypart": ["ad_stats"],
     "ad_performance_daily": ["ad_stats", "ad_snapshots"],
-    "budget_stats_daily": ["budget_stats"],
+    "budget_stats_daily": ["ad_stats"],
 }
 
 
@@ -807,8 +847,7 @@ def daily_mart_build(
 ) -> DataFrame:
     """The whole daily build: rates, calendar, dimensions, gate, every mart, then checks.
 
-    Marts over optional exports (hourly ad group, ad and budget statistics)
-    are built when those tables are in the folder or ``provided``.
+    Marts over optional exports (ad snapshots and statistics) are built when those tables are in the folder or ``provided``.
 
     When the store already holds published dimensions and ``incremental`` is
     set, each dimension is an incremental run: only snapshots of the

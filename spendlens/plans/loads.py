@@ -25,44 +25,24 @@ def _spine(start: dt.date, end_exclusive: dt.date) -> Column:
     return F.explode(F.sequence(F.lit(start), F.lit(end_exclusive - dt.timedelta(days=1)))).alias("run_date")
 
 
-def load_window_status(
-    runs: DataFrame, end_exclusive: dt.date, days: int = 30, keys: list[str] | None = None
-) -> DataFrame:
-    """Per expected load date (and key), the state of its most recently scheduled run.
-
-    ``runs``: run_time, schedule_time, state (plus ``keys``). The run's date is
-    the UTC date of run_time; of runs scheduled at the same instant the
-    greatest state name counts, so the answer does not depend on row order.
-    The expected dates are the ``days`` dates before
-    ``end_exclusive``. A date is ``succeeded`` when its latest run succeeded,
-    ``failed`` when it failed or was cancelled, otherwise ``incomplete`` (no
-    run, or one still pending or running).
+def load_window_status(ledger: DataFrame, end_exclusive: dt.date, days: int = 30) -> DataFrame:
+    """Per expected load date, the state of its most recently scheduled run.
+
+    Only the run with the greatest schedule time counts (ties: the greatest
+    run name), even when an earlier one succeeded. A date is ``succeeded`` when
+    that run succeeded, ``failed`` when it failed or was cancelled, otherwise
+    ``incomplete``: no run, or one in any other state.
     """
     if days <= 0:
         raise ValueError("days must be positive")
-    keys = keys or []
-    start = end_exclusive - dt.timedelta(days=days)
-    dated = runs.select(
-        *keys, F.date_from_unix_date(F.floor(F.unix_seconds("run_time") / 86400).cast("int")).alias("run_date"),
-        "schedule_time", F.upper(F.col("state")).alias("state"),
-    ).where(F.col("run_date").between(F.lit(start), F.lit(end_exclusive - dt.timedelta(days=1))))
-    latest = dated.groupBy(*keys, "run_date").agg(
-        F.max(F.struct("schedule_time", "state")).alias("_l"),
-        F.count(F.lit(1)).alias("runs"),
-    )
-    if keys:
-        expected = runs.select(*keys).distinct().select(*keys, _spine(start, end_exclusive))
-    else:
-        expected = runs.sparkSession.range(1).select(_spine(start, end_exclusive))
+    expected = ledger.sparkSession.range(1).select(_spine(end_exclusive - dt.timedelta(days=days), end_exclusive))
+    latest = F.array_max(F.transform("runs", lambda r: F.struct(r.schedule_time, r.run_name, r.state)))
+    by_date = ledger.select(F.col("source_date").alias("run_date"), latest.alias("_l"))
     state = F.col("_l.state")
-    status = (
-        F.when(state == SUCCEEDED, "succeeded")
-        .when(state.isin(*FAILED_STATES), "failed")
-        .otherwise("incomplete")
-    )
-    return expected.join(latest, [*keys, "run_date"], "left").select(
-        *keys, "run_date", state.alias("latest_state"), F.col("_l.schedule_time").alias("latest_schedule_time"),
-        F.coalesce(F.col("runs"), F.lit(0)).cast("bigint").alias("runs"), status.alias("status"),
+    status = F.when(state == SUCCEEDED, "succeeded").when(state.isin(*FAILED_STATES), "failed").otherwise("incomplete")
+    return expected.join(by_date, "run_date", "left").select(
+        "run_date", state.alias("latest_state"), F.col("_l.schedule_time").alias("latest_schedule_time"),
+        status.alias("load_status"),
     )
 
 
@@ -79,13 +59,13 @@ def backfill_candidates(
     ``ledger``: source_date, status, attempt_count, updated_at (one row per
     date). A date is a candidate with no ledger row; or when its load failed
     or was cancelled, fewer than ``attempt_cap`` attempts were made and it was
-    last updated at least ``retry_delay_hours`` ago (or never). Active and
+    last updated at least ``retry_delay_hours`` ago (or never); ``attempt_count`` says how many so far. Active and
     succeeded loads are not candidates, nor are states the ledger does not
     know, which need a person to look at them.
     """
     if start >= boundary:
         return ledger.sparkSession.createDataFrame(
-            [], "source_date date, status string, attempt_count bigint, updated_at timestamp, reason string"
+            [], "source_date date, reason string, attempt_count bigint"
         )
     spine = ledger.sparkSession.range(1).select(_spine(start, boundary).alias("source_date"))
     rows = spine.join(
@@ -101,11 +81,57 @@ def backfill_candidates(
         .when(F.coalesce(F.col("attempt_count"), F.lit(0)) >= attempt_cap, None)
         .when(F.col("status").isin(*FAILED_STATES) & waited, "retry")
     )
-    return rows.select("source_date", "status", "attempt_count", "updated_at", reason.alias("reason")).where(
+    attempts = F.coalesce(F.col("attempt_count"), F.lit(0)).cast("bigint").alias("attempt_count")
+    return rows.select("source_date", reason.alias("reason"), attempts).where(
         F.col("reason").isNotNull()
     ).orderBy(F.col("source_date").desc())
 
 
+LEDGER_COLUMNS = [
+    "source_date", "status", "attempt_count", "transfer_run_name", "submitted_at", "completed_at", "last_error", "updated_at",
+]
+
+
+def _settled(ledger: DataFrame, in_range: Column, as_of: dt.datetime) -> DataFrame:
+    """The ledger with each open load in range taking the state of its run, once that run has ended."""
+    ended = F.filter("runs", lambda r: (r.run_name == F.col("transfer_run_name")) & ~F.upper(r.state).isin(*ACTIVE_STATES))
+    run = F.array_max(F.transform(ended, lambda r: F.struct(r.schedule_time, r.state, r.error_message)))
+    rows = ledger.withColumn("_run", F.when(in_range & F.upper("status").isin(*ACTIVE_STATES), run))
+    settled, now = F.col("_run").isNotNull(), instant(as_of)
+    final = F.upper(F.col("_run.state")).isin(SUCCEEDED, *FAILED_STATES)
+    return rows.withColumns({
+        "status": F.when(settled, F.col("_run.state")).otherwise(F.col("status")),
+        "updated_at": F.when(settled, now).otherwise(F.col("updated_at")),
+        "completed_at": F.when(settled, F.when(final, now)).otherwise(F.col("completed_at")),
+        "last_error": F.when(settled, F.col("_run.error_message")).otherwise(F.col("last_error")),
+    }).select(*LEDGER_COLUMNS)
+
+
+def historical_load_run(ledger: DataFrame, start: dt.date, boundary: dt.date, as_of: dt.datetime) -> DataFrame:
+    """The ledger after one scheduler run: ended loads settled, then at most one new date submitted.
+
+    A date is submitted only when no load in [start, boundary) is still open: the
+    newest backfill candidate becomes PENDING with one more attempt.
+    """
+    in_range = (F.col("source_date") >= F.lit(start)) & (F.col("source_date") < F.lit(boundary))
+    settled = _settled(ledger, in_range, as_of)
+    still_open = settled.agg(F.count_if(in_range & F.upper("status").isin(*ACTIVE_STATES)).alias("_open"))
+    newest = backfill_candidates(settled, start, boundary, as_of).agg(F.max("source_date").alias("_date"))
+    # One row at most: both sides are aggregates of the whole ledger.
+    chosen = newest.crossJoin(still_open).where((F.col("_open") == 0) & F.col("_date").isNotNull()).select("_date")
+    rows = settled.join(chosen, F.col("source_date") == F.col("_date"), "full")
+    new, now = F.col("_date").isNotNull(), instant(as_of)
+    values = {
+        "source_date": F.coalesce("source_date", "_date"),
+        "status": F.when(new, "PENDING").otherwise(F.col("status")),
+        "attempt_count": F.when(new, F.coalesce("attempt_count", F.lit(0)) + 1).otherwise(F.col("attempt_count")).cast("bigint"),
+        "submitted_at": F.when(new, now).otherwise(F.col("submitted_at")),
+        "updated_at": F.when(new, now).otherwise(F.col("updated_at")),
+        **{c: F.when(~new, F.col(c)) for c in ("transfer_run_name", "completed_at", "last_error")},
+    }
+    return rows.select(*[values[c].alias(c) for c in LEDGER_COLUMNS])
+
+
 def keyed_write(target: DataFrame, changes: DataFrame, keys: list[str], mode: str) -> DataFrame:
     """The target after a keyed write of changes (see ``upsert_rows`` for the modes)."""
     return upsert_rows(target, changes, keys, mode)

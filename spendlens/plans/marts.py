@@ -195,12 +195,12 @@ def daypart(hour: Column, last_night_hour: int = 6) -> Column:
 
 
 def build_ad_group_daypart(ctx) -> DataFrame:
-    """Ad group x day x daypart from the hourly ad group export.
+    """Ad group x day x daypart from the hourly ad statistics.
 
     The hours are bucketed before the shuffle, so the aggregation carries at
     most two rows per ad group, day and task.
     """
-    facts = _gated(ctx, ctx.raw("ad_group_hourly_stats"))
+    facts = _gated(ctx, ctx.raw("ad_stats"))
     agg = facts.groupBy(
         *AD_GROUP_KEYS, F.col("segments_date").alias("report_date"), daypart(F.col("segments_hour")).alias("daypart")
     ).agg(*fact_sums())
@@ -234,8 +234,8 @@ def build_ad_performance_daily(ctx) -> DataFrame:
 
 
 def build_budget_stats_daily(ctx) -> DataFrame:
-    """Campaign x budget x day rollup of the budget statistics export (native money)."""
-    facts = ctx.raw("budget_stats")
+    """Campaign x budget x day rollup of the ad statistics (native money)."""
+    facts = ctx.raw("ad_stats")
     agg = facts.groupBy(
         "transfer_source", "customer_id", "campaign_id", "campaign_budget_id", "campaign_name", "campaign_status",
         F.col("segments_date").alias("report_date"),

@@ -661,7 +661,7 @@ def daypart_ad_groups(ad_group_daypart: DataFrame, campaign_daily: DataFrame, sc
     ).withColumnsRenamed({"cpa": "cpa_eur"})
     return out.orderBy(
         F.col("cost_eur").desc_nulls_last(), F.col("conversions").desc_nulls_last(),
-        F.col("campaign_name").asc_nulls_last(), F.col("ad_group_name").asc_nulls_last(), "daypart",
+        F.col("campaign_name").asc_nulls_first(), F.col("ad_group_name").asc_nulls_first(), "daypart",
     ).limit(limit)
 
 
@@ -678,9 +678,9 @@ def ad_delta(ad_performance_daily: DataFrame, scope: Scope, limit: int = 160) ->
     """Per ad id: value and ROAS change against the previous period, for ads that spent now.
 
     One scan of both periods with conditional sums; an ad with no previous
-    rows compares against zeros. Names and label come from the ad's newest
-    row in the current period; the label is the ad name (an empty one kept),
-    else the primary headline, else the id.
+    rows compares against zeros. Each name is the smallest of the ad's current
+    rows; the label is such an ad name (an empty one kept), else such a
+    primary headline, else the id.
     """
     d = apply_scope(ad_performance_daily, scope.spanning_previous())
     cur = scope.in_current()
@@ -688,12 +688,9 @@ def ad_delta(ad_performance_daily: DataFrame, scope: Scope, limit: int = 160) ->
     def period_sum(c: str, current: bool) -> Column:
         return _or_zero(F.sum(F.when(cur if current else ~cur, F.col(c))))
 
-    newest = F.min(F.when(cur, F.struct(
-        _newest_first().alias("k"),
-        F.col("campaign_name").alias("campaign_name"),
-        F.col("ad_group_name").alias("ad_group_name"),
-        F.coalesce("ad_name", "headline_primary", "ad_id").alias("ad_label"),
-    )))
+    def smallest(c: str) -> Column:
+        return F.min(F.when(cur, F.col(c)))
+
     agg = d.groupBy("ad_id").agg(
         period_sum("cost_eur", True).alias("current_cost_eur"),
         period_sum("cost_eur", False).alias("previous_cost_eur"),
@@ -701,10 +698,12 @@ def ad_delta(ad_performance_daily: DataFrame, scope: Scope, limit: int = 160) ->
         period_sum("conversions", False).alias("previous_conversions"),
         period_sum("conversion_value_eur", True).alias("current_conversion_value_eur"),
         period_sum("conversion_value_eur", False).alias("previous_conversion_value_eur"),
-        newest.alias("_n"),
+        smallest("campaign_name").alias("campaign_name"),
+        smallest("ad_group_name").alias("ad_group_name"),
+        F.coalesce(smallest("ad_name"), smallest("headline_primary"), F.col("ad_id")).alias("ad_label"),
     ).where(F.col("current_cost_eur") > 0)
     out = agg.select(
-        "ad_id", "_n.campaign_name", "_n.ad_group_name", "_n.ad_label",
+        "ad_id", "campaign_name", "ad_group_name", "ad_label",
         "current_cost_eur", "previous_cost_eur", "current_conversions", "previous_conversions",
         "current_conversion_value_eur", "previous_conversion_value_eur",
         _or_zero(safe_div("current_conversion_value_eur", "current_cost_eur")).alias("current_roas"),

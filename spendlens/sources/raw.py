@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
@@ -100,18 +101,10 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("display_url_domain", S), ("search_impr_share", D), ("search_overlap_rate", D),
         ("search_outranking_share", D),
     ),
-    # Families the exports may deliver beyond the tables above.
-    "ad_group_hourly_stats": _schema(
-        ("transfer_source", S), ("customer_id", L), ("segments_date", DT), ("campaign_id", L),
-        ("ad_group_id", L), ("segments_hour", L), *_FACT_MEASURES,
-    ),
     "ad_stats": _schema(
-        ("transfer_source", S), ("customer_id", L), ("segments_date", DT), ("campaign_id", L),
-        ("ad_group_id", L), ("ad_group_ad_ad_id", L), *_FACT_MEASURES,
-    ),
-    "budget_stats": _schema(
-        ("transfer_source", S), ("customer_id", L), ("segments_date", DT), ("campaign_id", L),
-        ("campaign_budget_id", L), ("campaign_name", S), ("campaign_status", S), *_FACT_MEASURES,
+        ("transfer_source", S), ("customer_id", L), ("segments_date", DT), ("segments_hour", L), ("campaign_id", L),
+        ("campaign_name", S), ("campaign_status", S), ("campaign_budget_id", L), ("ad_group_id", L),
+        ("ad_group_ad_ad_id", L), *_FACT_MEASURES,
     ),
     "ad_snapshots": _schema(
         ("transfer_source", S), ("snapshot_date", DT), ("customer_id", L), ("campaign_id", L),
@@ -123,6 +116,12 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("ad_group_ad_ad_responsive_search_ad_descriptions", S), ("ad_group_ad_ad_final_urls", S),
         ("loaded_at", TS),
     ),
+    "load_ledger": _schema(
+        ("source_date", DT), ("status", S), ("attempt_count", L), ("transfer_run_name", S), ("submitted_at", TS),
+        ("completed_at", TS), ("last_error", S), ("updated_at", TS),
+        ("runs", ArrayType(_schema(("run_name", S), ("schedule_time", TS), ("state", S), ("error_message", S)))),
+    ),
+    "report_requests": _schema(("request_id", S), ("report", S), ("preset", S), ("date_from", DT), ("date_to", DT)),
 }
 
 

@@ -154,6 +154,16 @@ class TableStore:
         self._publish_path(name, path)
         return written
 
+    def stage(self, df: DataFrame, name: str) -> tuple[str, DataFrame]:
+        """Write df as a version that readers don't see yet; its path and the written table."""
+        path = self.write_version(df, name)
+        return path, self.spark.read.schema(df.schema).parquet(path)
+
+    def release(self, staged: dict[str, str]) -> None:
+        """Publish staged versions: their paths by table name."""
+        for name, path in staged.items():
+            self._publish_path(name, path)
+
     def append_once(self, df: DataFrame, name: str, run_key: str, run_value) -> DataFrame:
         """Append df to an append-only history unless this run is already stored.
 
