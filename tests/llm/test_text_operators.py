@@ -164,6 +164,19 @@ def test_personal_data_spans(spark):
         assert ",".join(f"{s['kind']}:{s['start']}:{s['end']}" for s in r["base"]) == list(cases.values())[r["id"]]
 
 
+def test_phones_without_plus_are_added(spark):
+    # All numbers are invented for this test.
+    rng = random.Random(5)
+    plain = lambda n, seed: re.sub("[0-9]", "", _prose(n, seed))
+    texts = [f"{plain(5, i)} +1 ({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)} {plain(4, i)}" for i in range(150)]
+    texts += [f"{plain(5, i)} 20{i % 20 + 10}-0{i % 9 + 1}-1{i % 10} and {rng.randrange(10**7, 10**8)} {plain(4, i)}" for i in range(150)]
+    texts += ["the river (212) 555-0147 under", "the river 212-555-0147 under", "the river 2024-05-01 12:30 under"]
+    out = {r["id"]: r for r in personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    spans = {i: [(s["kind"], texts[i][s["start"]:s["end"]]) for s in r["spans"]] for i, r in out.items()}
+    assert spans[300] == [("phone", "(212) 555-0147")] and spans[301] == [("phone", "212-555-0147")] and not out[300]["base"]
+    assert all(len(spans[i]) == 1 for i in range(150)) and not any(spans[i] for i in [*range(150, 300), 302])
+
+
 def test_items_are_found_with_edits_and_clean_texts_are_not(spark):
     item = _prose(40, 9)
     texts = [f"before {item.upper() if item.isascii() else item} after", item.replace("the", "tha", 2).replace(" ", "\n", 3), _prose(40, 10), None, ""]
