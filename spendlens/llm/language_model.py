@@ -1,9 +1,10 @@
-"""Interpolated modified Kneser-Ney model of word pairs, counted in Spark and scored from mapped files.
+"""Interpolated modified Kneser-Ney model of word sequences, counted in Spark and scored from mapped files.
 
 The model is a set of sorted arrays in the session's shared folder: word hashes
-with their counts, each word's sums as a context and as a follower, and the
-word pairs with their counts. Workers map these files into memory, so a worker
-reads only the pages that its texts touch, and several workers share them.
+with their counts, and for each length from two words to the model's order the
+sequences with their counts and the sums of each context. Workers map these
+files into memory, so a worker reads only the pages that its texts touch, and
+several workers share them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,12 @@ from spendlens.llm.sharedfiles import map_array, write_file
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5EED0FE2D5EED0F1)
 #: Text bytes for one file of the model, most files, and tokens that a task counts before it sends them on.
-SHARD_BYTES, MAX_SHARDS, TASK_TOKENS = 32 << 20, 4096, 6_000_000
+SHARD_BYTES, MAX_SHARDS, TASK_TOKENS = 8 << 20, 4096, 3_000_000
+#: Occurrences of one word whose sequences a single task counts.
+PART_TOKENS = 1_000_000
+#: Words in the longest sequence that the model counts.
+ORDER = 3
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass
@@ -46,19 +52,65 @@ class Discounts:
         return self.values[np.minimum(counts, 3).astype(np.int64)]
 
 
+def _keys(start: np.ndarray, words: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """64-bit keys of the start with one, two and more of the words."""
+    for word in words:
+        start = mix(start * _FACTOR + word.astype(np.uint64) + np.uint64(1))
+        yield start
+
+
+class Table:
+    """Sorted keys with a few numbers each; keys whose numbers are the usual ones are stored alone."""
+
+    def __init__(self, usual: tuple[int, ...], alone: np.ndarray, keys: np.ndarray, values: np.ndarray):
+        self.usual, self.alone, self.keys, self.values = np.array(usual, np.float64)[:, None], alone, keys, values
+
+    @staticmethod
+    def pack(usual: tuple[int, ...], keys: np.ndarray, values: np.ndarray) -> list[bytes]:
+        """Both sizes, then the arrays; every part fills whole 64-bit words."""
+        plain = (values == np.array(usual, values.dtype)).all(1)
+        rest = np.ascontiguousarray(values[~plain].T).astype(np.uint32).tobytes()
+        sizes = np.array([plain.sum(), (~plain).sum()], np.uint64)
+        return [sizes.tobytes(), keys[plain].tobytes(), keys[~plain].tobytes(), rest + bytes(-len(rest) % 8)]
+
+    @staticmethod
+    def unpack(usual: tuple[int, ...], data: np.ndarray) -> tuple["Table", np.ndarray]:
+        """The table at the beginning of the data, and what follows it."""
+        a, b = int(data[0]), int(data[1])
+        end = 2 + a + b + (len(usual) * b + 1) // 2
+        values = data[2 + a + b : end].view(np.uint32)[: len(usual) * b].reshape(len(usual), b)
+        return Table(usual, data[2 : 2 + a], data[2 + a : 2 + a + b], values), data[end:]
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """One column of numbers for each wanted key, zeros if it is missing."""
+        out = np.zeros((len(self.usual), len(wanted)))
+        for keys, values in ((self.alone, None), (self.keys, self.values)):
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                hit = np.flatnonzero(keys[at] == wanted)
+                out[:, hit] = self.usual if values is None else values[:, at[hit]]
+        return out
+
+
+#: Numbers of a sequence seen once, and of a context with one follower seen once: all
+#: followers with repeats, then those seen once, twice, and more often.
+ONE, ONE_FOLLOWER = (1,), (1, 1, 0, 0)
+
+
 @dataclass
-class PairModel:
+class SequenceModel:
     """Addresses of the model's files and its totals."""
 
     bits: int
     words: list[str | None]
     sizes: list[int]
     tokens: int
-    pairs: list[str | None] = field(default_factory=list)
-    sums: list[str | None] = field(default_factory=list)
+    order: int = ORDER
+    part_tokens: int = field(default_factory=lambda: PART_TOKENS)
+    grams: list[str | None] = field(default_factory=list)
+    came: list[str | None] = field(default_factory=list)
     n_pairs: int = 0
-    pair_discounts: Discounts | None = None
-    word_discounts: Discounts | None = None
+    discounts: list[Discounts] = field(default_factory=list)
     followers: list[int] = field(default_factory=lambda: [0, 0, 0])
 
     @property
@@ -72,13 +124,22 @@ class PairModel:
 class OpenModel:
     """The model's files mapped into this worker."""
 
-    def __init__(self, model: PairModel):
+    def __init__(self, model: SequenceModel):
         self.m = model
         arrays = [map_array(p, "uint64") if p else np.zeros(0, np.uint64) for p in model.words]
         self.words = [(a[: len(a) // 2], a[len(a) // 2 :]) for a in arrays]
         self.base = offsets_of(np.array(model.sizes, np.int64))
-        self.pairs = [map_array(p, "uint64").reshape(2, -1) if p else None for p in model.pairs]
-        self.sums = [map_array(p, "uint64").reshape(5, -1) if p else None for p in model.sums]
+        self.came = [map_array(p, "uint64") if p else None for p in model.came]
+        self.tables = [self._tables(p) if p else None for p in model.grams]
+
+    def _tables(self, path: str) -> list[tuple[Table, Table]]:
+        """For two words and more: the sequences and their contexts."""
+        data, out = map_array(path, "uint64"), []
+        for _ in range(2, self.m.order + 1):
+            grams, data = Table.unpack(ONE, data)
+            contexts, data = Table.unpack(ONE_FOLLOWER, data)
+            out.append((grams, contexts))
+        return out
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Word hashes with an end after each text, and where each text starts."""
@@ -98,105 +159,165 @@ class OpenModel:
                 count[a:b] = np.where(hit, counts[at], 0)
         return number[inverse], count[inverse]
 
-    def pair_shard(self, left: np.ndarray, right: np.ndarray, left_count: np.ndarray) -> np.ndarray:
-        """Where a pair is counted: by its first word, in as many parts as that word is frequent."""
-        parts = left_count // np.uint64(TASK_TOKENS) + np.uint64(1)
-        part = mix(right.astype(np.uint64) + np.uint64(1)) % parts
-        return top_bits(mix(left.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + part), self.m.bits)
+    def count_of(self, number: np.ndarray) -> np.ndarray:
+        """Counts of words by their numbers."""
+        distinct, inverse = np.unique(number.astype(np.int64), return_inverse=True)
+        out = np.zeros(len(distinct), np.uint64)
+        for shard, a, b in runs(np.searchsorted(self.base, distinct, "right") - 1):
+            out[a:b] = self.words[shard][1][distinct[a:b] - self.base[shard]]
+        return out[inverse]
+
+    def parts(self, count: np.ndarray) -> np.ndarray:
+        """In how many parts the sequences are counted whose last word but one has this count."""
+        return count // np.uint64(self.m.part_tokens) + np.uint64(1)
 
-    def codes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return left.astype(np.uint64) * np.uint64(self.m.vocabulary + 1) + right.astype(np.uint64)
+    def shard(self, left: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """Where a sequence is counted: by its last word but one, and the part that its last word is in."""
+        return top_bits(mix(left.astype(np.uint64) * _FACTOR + part), self.m.bits)
 
-    def find_pairs(self, left: np.ndarray, right: np.ndarray, left_count: np.ndarray) -> np.ndarray:
-        """Counts of pairs of known words."""
-        out = np.zeros(len(left), np.uint64)
-        shards, codes = self.pair_shard(left, right, left_count), self.codes(left, right)
-        order = np.lexsort((codes, shards))
+    def before(self, number: np.ndarray, count: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """Numbers of the words one, two and more places before each token, and the counts of the first of them.
+
+        Before a text's first word come as many ends as the order needs.
+        """
+        end, end_count = self.find_words(np.array([END]))
+        place = np.arange(len(number)) - np.repeat(starts[:-1], np.diff(starts))
+        back = [np.where(place >= k, np.roll(number, k), end[0]) for k in range(1, self.m.order)]
+        return back, np.where(place >= 1, np.roll(count, 1), end_count[0])
+
+    def find(self, length: int, kind: int, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
+        """Numbers of sequences (kind 0) or contexts (kind 1) of this length of sequence."""
+        out = np.zeros((len(ONE_FOLLOWER if kind else ONE), len(keys)))
+        order = np.lexsort((keys, shards))
         for shard, a, b in runs(shards[order]):
-            table = self.pairs[shard]
-            if table is not None and table.shape[1]:
-                want = codes[order[a:b]]
-                at = np.minimum(np.searchsorted(table[0], want), table.shape[1] - 1)
-                out[order[a:b]] = np.where(table[0][at] == want, table[1][at], 0)
+            if self.tables[shard] is not None:
+                out[:, order[a:b]] = self.tables[shard][length - 2][kind].find(keys[order[a:b]])
         return out
 
-    def find_sums(self, number: np.ndarray) -> np.ndarray:
-        """Per word: pairs it starts (with repeats), how many followers it has once, twice, more often, and before how many words it comes."""
+    def find_came(self, number: np.ndarray) -> np.ndarray:
+        """After how many different words each word comes."""
         distinct, inverse = np.unique(number, return_inverse=True)
-        out = np.zeros((5, len(distinct)), np.float64)
+        out = np.zeros(len(distinct))
         for shard, a, b in runs(np.searchsorted(self.base, distinct, "right") - 1):
-            if self.sums[shard] is not None:
-                out[:, a:b] = self.sums[shard][:, distinct[a:b] - self.base[shard]]
-        return out[:, inverse]
+            if self.came[shard] is not None:
+                out[a:b] = self.came[shard][distinct[a:b] - self.base[shard]]
+        return out[inverse]
 
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token after the one before it, and each token's count in training."""
+        """log10 probability of each token after those before it, and each token's count in training."""
         m = self.m
         number, count = self.find_words(hashes)
         known = number >= 0
-        end, end_count = self.find_words(np.array([END]))
-        before, before_count = np.roll(number, 1), np.roll(count, 1)
-        before[starts[:-1]], before_count[starts[:-1]] = end[0], end_count[0]
-
-        sums = np.zeros((5, len(hashes)))
-        sums[:, known] = self.find_sums(number[known])
-        spare = float(np.dot(m.word_discounts.values[1:], m.followers)) / m.n_pairs if m.n_pairs else 1.0
-        single = spare / (m.vocabulary + 1)
+        p = np.full(len(hashes), 1 / (m.vocabulary + 1))
         if m.n_pairs:
-            single = single + np.maximum(sums[4] - m.word_discounts.of(sums[4]), 0) / m.n_pairs
-        p = np.zeros(len(hashes)) + single
-
-        context = np.zeros((5, len(hashes)))
-        has = before >= 0
-        context[:, has] = self.find_sums(before[has])
-        has &= context[0] > 0
-        pair, both = np.zeros(len(hashes)), has & known
-        pair[both] = self.find_pairs(before[both], number[both], before_count[both])
-        d = m.pair_discounts.values[1:]
-        total = np.maximum(context[0], 1)
-        weight = (d[0] * context[1] + d[1] * context[2] + d[2] * context[3]) / total
-        p = np.where(has, np.maximum(pair - m.pair_discounts.of(pair), 0) / total + weight * p, p)
+            came = np.zeros(len(hashes))
+            came[known] = self.find_came(number[known])
+            p = p * np.dot(m.discounts[0].values[1:], m.followers) / m.n_pairs
+            p += np.maximum(came - m.discounts[0].of(came), 0) / m.n_pairs
+
+        back, left_count = self.before(number, count, starts)
+        parts, has = self.parts(left_count), np.ones(len(hashes), bool)
+        own = mix(number.astype(np.uint64)) % parts
+        shards, sequences = self.shard(back[0], own), _keys(number.astype(np.uint64), back)
+        contexts = [_keys(np.full(1, k, np.uint64), back) for k in range(int(parts.max()) if len(parts) else 0)]
+        for length, word, keys in zip(range(2, m.order + 1), back, sequences):
+            has = has & (word >= 0)
+            sums, seen, both = np.zeros((4, len(hashes))), np.zeros(len(hashes)), has & known
+            for k, of_part in enumerate(contexts):
+                at = np.flatnonzero(has & (parts > k))
+                sums[:, at] += self.find(length, 1, self.shard(back[0][at], np.uint64(k)), next(of_part)[at])
+            seen[both] = self.find(length, 0, shards[both], keys[both])[0]
+            has = has & (sums[0] > 0)
+            total, d = np.maximum(sums[0], 1), m.discounts[length - 1]
+            p = np.where(has, np.maximum(seen - d.of(seen), 0) / total + d.values[1:] @ sums[1:] / total * p, p)
         return np.log10(p), count
 
 
-def _counter(model: PairModel | None, bits: int) -> Callable:
-    """Count words, or pairs of numbered words if there is a model, in blocks by shard."""
+def _count_words(bits: int) -> Callable:
+    """Count words in blocks by shard."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = (model or PairModel(bits, [], [], 0)).open()
-        held: list[tuple[np.ndarray, np.ndarray]] = []
-        size = 0
-
-        def flush() -> Iterator[pa.RecordBatch]:
-            shards, keys = (np.concatenate(x) for x in zip(*held))
-            order = np.lexsort((keys, shards))
-            shards, keys = shards[order], keys[order]
-            for shard, a, b in runs(shards):
-                distinct, counts = np.unique(keys[a:b], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"shard": [shard], "keys": [pack_keys(distinct)], "counts": [counts.astype(np.uint32).tobytes()]})
+        opened = SequenceModel(bits, [], [], 0).open()
+        for hashes in _gathered(batches, lambda texts: [opened.tokens(texts)[0]]):
+            distinct, counts = np.unique(hashes[0], return_counts=True)
+            for shard, a, b in runs(top_bits(distinct, bits)):
+                yield pa.RecordBatch.from_pydict({"shard": [shard], "keys": [pack_keys(distinct[a:b])], "counts": [counts[a:b].astype(np.uint32).tobytes()]})
+
+    return emit
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], made: Callable) -> Iterator[list[np.ndarray]]:
+    """Arrays made from the texts, put together until they hold ``TASK_TOKENS``."""
+    held, size = [], 0
+    for batch in batches:
+        for part in slices(batch, "text"):
+            held.append(made(part.column("text")))
+            size += len(held[-1][0])
+            if size >= TASK_TOKENS:
+                yield [np.concatenate(x) for x in zip(*held)]
+                held, size = [], 0
+    if size:
+        yield [np.concatenate(x) for x in zip(*held)]
 
-        for batch in batches:
-            for part in slices(batch, "text"):
-                hashes, starts = opened.tokens(part.column("text"))
-                if model is None:
-                    held.append((top_bits(hashes, bits).astype(np.int16), hashes))
-                else:
-                    number, count = opened.find_words(hashes)
-                    end, end_count = opened.find_words(np.array([END]))
-                    before, before_count = np.roll(number, 1), np.roll(count, 1)
-                    before[starts[:-1]], before_count[starts[:-1]] = end[0], end_count[0]
-                    shard = opened.pair_shard(before, number, before_count)
-                    held.append((shard.astype(np.int16), opened.codes(before, number)))
-                size += len(hashes)
-                if size >= TASK_TOKENS:
-                    yield from flush()
-                    held, size = [], 0
-        if size:
-            yield from flush()
+
+def _count_sequences(model: SequenceModel) -> Callable:
+    """Count sequences of numbered words in blocks by shard: the last two words as one key, and those before them."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = model.open()
+
+        def made(texts: pa.Array) -> list[np.ndarray]:
+            hashes, starts = opened.tokens(texts)
+            number, count = opened.find_words(hashes)
+            back, left_count = opened.before(number, count, starts)
+            shard = opened.shard(back[0], mix(number.astype(np.uint64)) % opened.parts(left_count))
+            last = back[0].astype(np.uint64) * np.uint64(model.vocabulary + 1) + number.astype(np.uint64)
+            return [shard.astype(np.int16), last, *[x.astype(np.uint32) for x in back[1:]]]
+
+        for columns in _gathered(batches, made):
+            order = np.lexsort(columns[::-1])
+            shards, last, *more = (x[order] for x in columns)
+            first = np.flatnonzero(_changes([shards, last, *more]))
+            counts = np.diff(first, append=len(last)).astype(np.uint32)
+            shards, last, *more = (x[first] for x in (shards, last, *more))
+            for shard, a, b in runs(shards):
+                words = b"".join(x[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for x in more)
+                yield pa.RecordBatch.from_pydict({"shard": [shard], "keys": [pack_keys(last[a:b])], "more": [words], "counts": [counts[a:b].tobytes()]})
 
     return emit
 
 
+def _changes(columns: list[np.ndarray]) -> np.ndarray:
+    """Whether a row differs from the one before it."""
+    out = np.zeros(len(columns[0]), bool)
+    out[:1] = True
+    for x in columns:
+        out[1:] |= x[1:] != x[:-1]
+    return out
+
+
+def _levels(rows: pa.Table, order: int, vocabulary: int, end: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """From the longest sequences to pairs: their words, last word first, and their counts.
+
+    A shorter sequence counts the different words before it, but at the
+    beginning of a text, where only an end can come before it, its occurrences.
+    """
+    last = np.concatenate([unpack_keys(k.as_py()) for k in rows.column("keys")])
+    counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in rows.column("counts")]).astype(np.uint64)
+    blocks = [np.frombuffer(m.as_py(), np.uint8).reshape(order - 2, 4, -1) for m in rows.column("more")] if order > 2 else []
+    more = [np.concatenate([b[k].T.copy().view(np.uint32).ravel() for b in blocks]) for k in range(order - 2)]
+    sort = np.lexsort([last, *more][::-1])
+    last, more, counts = last[sort], [x[sort] for x in more], counts[sort]
+    for length in range(order, 1, -1):
+        first = np.flatnonzero(_changes([last, *more[: length - 2]]))
+        counts = np.add.reduceat(counts, first)
+        last, more = last[first], [x[first] for x in more[: length - 2]]
+        words = [last % np.uint64(vocabulary + 1), last // np.uint64(vocabulary + 1), *more]
+        yield words, counts
+        if length > 2:
+            counts = np.where(words[-2] == end, counts, np.uint64(1))
+
+
 def _totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     keys = [unpack_keys(k.as_py()) for k in rows.column("keys")]
     return sum_by_key(keys, [np.frombuffer(c.as_py(), np.uint32).astype(np.uint64) for c in rows.column("counts")])
@@ -206,13 +327,17 @@ def _seen(counts: np.ndarray) -> list[int]:
     return [int((counts == i).sum()) for i in (1, 2, 3, 4)]
 
 
-def train(docs: DataFrame, scratch: Scratch, text_col: str = "text") -> PairModel:
+def train(docs: DataFrame, scratch: Scratch, text_col: str = "text", order: int = ORDER) -> SequenceModel:
     """Fit the model on all texts of docs; NULL text is an empty text, which is one end.
 
-    Counts are summed in each task before they move. Pairs are dealt by their
-    first word; a frequent word's pairs are dealt to several tasks, in
-    proportion to its count.
+    ``order`` is the number of words in the longest sequences, two at least.
+    Counts are summed in each task before they move. Sequences are dealt by
+    their last word but one, so a task has all shorter endings of its sequences
+    too; a frequent word's sequences are dealt to several tasks, in proportion
+    to its count.
     """
+    if order < 2:
+        raise ValueError(f"order must be at least 2, not {order}")
     texts = docs.select(F.col(text_col).alias("text"))
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     bits = min(MAX_SHARDS.bit_length() - 1, (size // SHARD_BYTES).bit_length())
@@ -225,61 +350,62 @@ def train(docs: DataFrame, scratch: Scratch, text_col: str = "text") -> PairMode
         return pa.Table.from_pydict({"shard": [shard], "path": [path], "size": [len(keys)], "tokens": [int(counts.sum())]})
 
     blocks = "shard long, keys binary, counts binary"
-    counted = texts.mapInArrow(_counter(None, bits), blocks).groupBy("shard").applyInArrow(words, "shard long, path string, size long, tokens long")
+    counted = texts.mapInArrow(_count_words(bits), blocks).groupBy("shard").applyInArrow(words, "shard long, path string, size long, tokens long")
     found = {r["shard"]: r for r in counted.collect()}  # one row per file
-    model = PairModel(
+    model = SequenceModel(
         bits, [found[k]["path"] if k in found else None for k in range(n)],
-        [found[k]["size"] if k in found else 0 for k in range(n)], sum(r["tokens"] for r in found.values()),
+        [found[k]["size"] if k in found else 0 for k in range(n)], sum(r["tokens"] for r in found.values()), order,
     )
     base = offsets_of(np.array(model.sizes, np.int64))
 
-    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        codes, counts = _totals(rows)
-        shard = rows.column("shard")[0].as_py()
-        path = write_file(folder, f"pairs-{shard:05d}", codes.tobytes(), counts.tobytes())
-        left, right = codes // np.uint64(model.vocabulary + 1), codes % np.uint64(model.vocabulary + 1)
-        once = np.stack([counts, counts == 1, counts == 2, counts >= 3], 1).astype(np.uint64)
-        contexts, sums = sum_by_key([left], [once])
-        followers, came = np.unique(right, return_counts=True)
-        out = [{"kind": "file", "shard": shard, "path": path, "seen": _seen(counts), "size": len(codes), "keys": None, "sums": None}]
-        for kind, keys, values in (("context", contexts, sums), ("follower", followers, came.astype(np.uint64))):
-            for k, a, b in runs(np.searchsorted(base, keys.astype(np.int64), "right") - 1):
-                out.append({"kind": kind, "shard": k, "path": None, "seen": None, "size": None, "keys": pack_keys(keys[a:b]), "sums": np.ascontiguousarray(values[a:b].T).astype(np.uint32).tobytes()})
+    end = int(model.open().find_words(np.array([END]))[0][0])
+
+    def sequences(rows: pa.Table) -> pa.Table:
+        shard, opened = rows.column("shard")[0].as_py(), model.open()
+        parts, seen, size = [], [], 0
+        for words, counts in _levels(rows, order, model.vocabulary, end):
+            part = mix(words[0]) % opened.parts(opened.count_of(words[1]))
+            *_, keys = _keys(words[0], words[1:])
+            *_, contexts = _keys(part, words[1:])
+            by_key = np.argsort(keys)
+            once = np.stack([counts, counts == 1, counts == 2, counts >= 3], 1).astype(np.uint32)
+            parts.insert(0, Table.pack(ONE, keys[by_key], counts[by_key, None]) + Table.pack(ONE_FOLLOWER, *sum_by_key([contexts], [once])))
+            seen, size = _seen(counts) + seen, len(counts)
+        path = write_file(folder, f"sequences-{shard:05d}", *[x for level in parts for x in level])
+        out = [{"kind": "file", "shard": shard, "path": path, "seen": seen, "size": size, "keys": None, "came": None}]
+        followers, came = np.unique(words[0], return_counts=True)
+        for k, a, b in runs(np.searchsorted(base, followers.astype(np.int64), "right") - 1):
+            out.append({"kind": "follower", "shard": k, "path": None, "seen": None, "size": None, "keys": pack_keys(followers[a:b]), "came": came[a:b].astype(np.uint32).tobytes()})
         return pa.Table.from_pylist(out, schema)
 
-    schema = pa.schema([("kind", pa.string()), ("shard", pa.int64()), ("path", pa.string()), ("seen", pa.list_(pa.int64())), ("size", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary())])
-    counted = texts.mapInArrow(_counter(model, bits), blocks).groupBy("shard").applyInArrow(
-        pairs, "kind string, shard long, path string, seen array<long>, size long, keys binary, sums binary"
+    schema = pa.schema([("kind", pa.string()), ("shard", pa.int64()), ("path", pa.string()), ("seen", pa.list_(pa.int64())), ("size", pa.int64()), ("keys", pa.binary()), ("came", pa.binary())])
+    counted = texts.mapInArrow(_count_sequences(model), "shard long, keys binary, more binary, counts binary").groupBy("shard").applyInArrow(
+        sequences, "kind string, shard long, path string, seen array<long>, size long, keys binary, came binary"
     )
-    parts = scratch.save(counted, "pairs")
+    parts = scratch.save(counted, "sequences")
     files = {r["shard"]: r for r in parts.where("kind = 'file'").select("shard", "path", "seen", "size").collect()}
-    model.pairs = [files[k]["path"] if k in files else None for k in range(n)]
+    model.grams = [files[k]["path"] if k in files else None for k in range(n)]
     model.n_pairs = sum(r["size"] for r in files.values())
-    model.pair_discounts = Discounts([sum(r["seen"][i] for r in files.values()) for i in range(4)])
+    seen = [sum(r["seen"][i] for r in files.values()) for i in range(4 * (order - 1))]
 
-    def sums(rows: pa.Table) -> pa.Table:
+    def came(rows: pa.Table) -> pa.Table:
         shard = rows.column("shard")[0].as_py()
-        out = np.zeros((5, model.sizes[shard]), np.uint64)
-        for kind, keys, raw in zip(*(rows.column(c).to_pylist() for c in ("kind", "keys", "sums"))):
-            at = unpack_keys(keys).astype(np.int64) - base[shard]
-            values = np.frombuffer(raw, np.uint32).reshape(-1, len(at))
-            if kind == "context":
-                out[:4, at] += values
-            else:
-                out[4, at] += values[0]
-        path = write_file(folder, f"sums-{shard:05d}", out.tobytes())
-        return pa.Table.from_pydict({"shard": [shard], "path": [path], "seen": [_seen(out[4])], "more": [int((out[4] >= 3).sum())]})
-
-    summed = parts.where("kind <> 'file'").select("kind", "shard", "keys", "sums").groupBy("shard").applyInArrow(sums, "shard long, path string, seen array<long>, more long")
+        out = np.zeros(model.sizes[shard], np.uint64)
+        for keys, raw in zip(rows.column("keys").to_pylist(), rows.column("came").to_pylist()):
+            out[unpack_keys(keys).astype(np.int64) - base[shard]] += np.frombuffer(raw, np.uint32)
+        path = write_file(folder, f"came-{shard:05d}", out.tobytes())
+        return pa.Table.from_pydict({"shard": [shard], "path": [path], "seen": [_seen(out)], "more": [int((out >= 3).sum())]})
+
+    summed = parts.where("kind <> 'file'").select("shard", "keys", "came").groupBy("shard").applyInArrow(came, "shard long, path string, seen array<long>, more long")
     files = {r["shard"]: r for r in summed.collect()}
-    model.sums = [files[k]["path"] if k in files else None for k in range(n)]
-    seen = [sum(r["seen"][i] for r in files.values()) for i in range(4)]
-    model.word_discounts = Discounts(seen)
-    model.followers = [seen[0], seen[1], sum(r["more"] for r in files.values())]
+    model.came = [files[k]["path"] if k in files else None for k in range(n)]
+    first = [sum(r["seen"][i] for r in files.values()) for i in range(4)]
+    model.discounts = [Discounts(first), *[Discounts(seen[i : i + 4]) for i in range(0, len(seen), 4)]]
+    model.followers = [first[0], first[1], sum(r["more"] for r in files.values())]
     return model
 
 
-def score(docs: DataFrame, model: PairModel, text_col: str = "text") -> DataFrame:
+def score(docs: DataFrame, model: SequenceModel, text_col: str = "text") -> DataFrame:
     """docs without the text, plus n_tokens, n_known, base_score and score.
 
     Tokens are the words, A-Z folded, and one end. ``score`` is the model's log10

@@ -151,6 +151,50 @@ def test_language_model_sums_to_one_and_beats_single_words(spark, docs):
     assert all(r["n_tokens"] == len(_folded(TEXTS[r["doc_id"] - 1])) + 1 for r in rows)
 
 
+def _plain_model(texts: list[str | None], order: int):
+    """Probability of a word after others, straight from the definition of interpolated modified Kneser-Ney."""
+    end = None
+    counts = {order: Counter()}
+    for t in texts:
+        words = [end] * (order - 1) + _folded(t) + [end]
+        counts[order].update(tuple(words[i:i + order]) for i in range(len(words) - order + 1))
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter()
+        for gram, n in counts[k + 1].items():
+            counts[k][gram[1:]] += n if k > 1 and gram[1] is end else 1
+    discounts = {k: language_model.Discounts([sum(n == i for n in c.values()) for i in (1, 2, 3, 4)]).values for k, c in counts.items()}
+    after = defaultdict(list)
+    for c in counts.values():
+        for gram, n in c.items():
+            after[gram[:-1], len(gram)].append(n)
+
+    def probability(context: tuple, word: str | None) -> float:
+        k = len(context) + 1
+        lower = probability(context[1:], word) if context else 1 / (len(counts[1]) + 1)
+        ns, d = after.get((context, k)), discounts[k]
+        if not ns:
+            return lower
+        n = counts[k][(*context, word)]
+        return (max(n - d[min(n, 3)], 0) + sum(d[min(x, 3)] for x in ns) * lower) / sum(ns)
+
+    return probability
+
+
+@pytest.mark.parametrize("order, part_tokens, shard_bytes", [(2, 6_000_000, 1 << 25), (3, 6_000_000, 1 << 25), (3, 4, 5000), (4, 4, 5000)])
+def test_language_model_uses_all_words_of_its_order(spark, docs, monkeypatch, order, part_tokens, shard_bytes):
+    monkeypatch.setattr(language_model, "PART_TOKENS", part_tokens)
+    monkeypatch.setattr(language_model, "SHARD_BYTES", shard_bytes)
+    opened = language_model.train(docs, Scratch(spark, "test"), order=order).open()
+    probability = _plain_model(TEXTS, order)
+    texts = [TEXTS[5], TEXTS[9], "", "one two three", "one two neverseen three the1 two three"]
+    logs, _ = opened.log_probabilities(*opened.tokens(pa.array(texts)))
+    expected = []
+    for t in texts:
+        words = [None] * (order - 1) + _folded(t) + [None]
+        expected += [np.log10(probability(tuple(words[i - order + 1:i]), words[i])) for i in range(order - 1, len(words))]
+    assert logs == pytest.approx(expected, abs=1e-9)
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers are invented; the card is a well-known test number.
     cases = {
