@@ -236,6 +236,25 @@ def test_license_notices(spark):
     assert found == {(0, "CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"), (1, "Apache-2.0", "licensed under the apache license version 2.0")}
 
 
+def test_license_names_and_versions_tell_notices_apart(spark):
+    cases = {
+        "Licensed under the BSD License": "BSD", "Licensed under the Apache License": "Apache",
+        "licensed under the GNU General Public License": "GPL", "Licensed under CC BY 3.0": "CC-BY-3.0",
+        "licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1", "Released under the MIT License": "MIT",
+        "Distributed under the Apache License, ver. 2.0": "Apache-2.0", "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "licensed under the GNU General Public License, version 3": "GPL-3.0", "Licensed under the River License": None,
+        "GNU GENERAL PUBLIC LICENSE\n Version 2, June 1991": "GPL-2.0", "SPDX-License-Identifier: MPL-2.0": "MPL-2.0",
+    }
+    df = spark.createDataFrame([(i, f"stone river {t} and the light") for i, t in enumerate(cases)], "doc_id long, text string")
+    found = defaultdict(list)
+    for x in licenses.find_licenses(df).collect():
+        found[x["doc_id"]].append(x["license"])
+    assert {t: found[i] for i, t in enumerate(cases)} == {t: [x] if x else [] for t, x in cases.items()}
+    whole = [(i, t) for i, (_, t) in enumerate(licenses.NOTICES)]
+    for x in licenses.find_licenses(spark.createDataFrame(whole, "doc_id long, text string")).collect():
+        assert x["license"] == licenses.NOTICES[x["doc_id"]][0]
+
+
 def test_quality_rejects_the_outlier_and_keeps_ordinary_texts(spark):
     rows = [(i, _prose(80 + i % 50, 100 + i), "en", "a") for i in range(150)]
     rows += [(900, " ".join(w + "###$$$" for w in _prose(90, 7).split()), "en", "a"), (901, None, None, None), (902, "again and again " * 40, "en", "a")]
