@@ -74,15 +74,16 @@ class ItemSearch:
     def find(self, text: str) -> dict[int, int]:
         """Items in the text with their fewest edits."""
         found: dict[int, int] = {}
-        tried: dict[int, int] = {}
+        tried: dict[int, set[int]] = {}
         for end, where in self.pieces.iter(text) if self.items else ():
             for k, offset in where:
                 number, item, masks, edits = self.items[k]
                 begin = end + 1 - offset
-                # Pieces of one occurrence ask for nearly the same place; the wider window of the first covers them.
-                if found.get(number) == 0 or begin <= tried.get(k, -(1 << 60)):
+                # Pieces of one occurrence ask for nearly the same place; the wider window of an earlier start covers them.
+                starts = tried.setdefault(k, set())
+                if found.get(number) == 0 or any(x in starts for x in range(begin - edits, begin + 1)):
                     continue
-                tried[k] = begin + edits
+                starts.add(begin)
                 best = closest(item, masks, text[max(0, begin - edits) : begin + len(item) + 3 * edits], edits)
                 if best <= edits:
                     found[number] = min(best, found.get(number, best))

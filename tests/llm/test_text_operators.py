@@ -229,6 +229,13 @@ def test_items_are_found_with_edits_and_clean_texts_are_not(spark):
     assert {(r["doc_id"], r["item_id"]) for r in decontaminate.find_items(df, items).collect()} == {(0, 1), (1, 1)}
 
 
+def test_repetitive_items_are_found_with_edited_beginnings():
+    # Made-up text: a recurring phrase stands before the item's edited copy, so pieces hit too early first.
+    item = "cdac a c aydyc a c acdac a c acdac ya c acxac a c ac"
+    copy = "cdac a c acdac a c acdacdac a wawdyc a cw acdac a c acdac ya c acxac a c ac"
+    assert decontaminate.ItemSearch([(1, item)]).find(f"okkm nnlolnk {copy} tail") == {1: 4}
+
+
 def test_license_notices(spark):
     texts = ["x y\nLicensed under CC BY-NC 4.0.", "é licensed under the apache license version 2.0!", "the license of the river under the stone", None]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
