@@ -154,7 +154,7 @@ def _candidates(shards: Shards, files: dict[int, str]):
                         key = shards.inner(ranked[a:b])
                         at = np.minimum(np.searchsorted(table, key << np.uint64(8)), len(table) - 1)
                         level[order[a:b]] = np.where(table[at] >> np.uint64(8) == key, table[at] & np.uint64(255), 0)
-                out, at = [], 0
+                out, marks, at = [], [], 0
                 for i, s in enumerate(sets):
                     mine, at = level[at : at + len(s)], at + len(s)
                     free = len(s) - -(-SIMILARITY * len(s) // 100)
@@ -162,11 +162,13 @@ def _candidates(shards: Shards, files: dict[int, str]):
                     if len(s) and own <= free:
                         first = np.lexsort((s, mine))[own : free + 1]
                         out.append((i, s.tobytes(), s[first].view(np.int64)))
+                        marks.append(_signature(s))
                 if out:
                     rows, raw, keys = zip(*out)
                     yield pa.RecordBatch.from_arrays([
-                        part.column("id").take(pa.array(rows)), pa.array(raw, pa.binary()), pa.array(keys, pa.list_(pa.int64()))
-                    ], names=["id", "grams", "keys"])
+                        part.column("id").take(pa.array(rows)), *(pa.array(m, pa.int64()) for m in zip(*marks)),
+                        pa.array(raw, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+                    ], names=["row", "s1", "s2", "grams", "keys"])
 
     return choose
 
@@ -275,9 +277,11 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     files = {r["shard"]: r["path"] for r in counted.collect()}  # at most MAX_SHARDS rows
 
     classes = sets.where("n > 0").groupBy("s1", "s2").agg(F.min("id").alias("first"))
-    firsts = classes.select(F.col("first").alias("id"))
-    chosen = texts.mapInArrow(_candidates(shards, files), "id long, grams binary, keys array<long>")
-    chosen = scratch.save(chosen.join(firsts, "id", "left_semi").dropDuplicates(["id"]), "candidates")
+    classes = classes.withColumn("node", F.xxhash64("s1", "s2"))  # rows with one id can have different sets
+    firsts = classes.select(F.col("first").alias("row"), "s1", "s2", F.col("node").alias("id"))
+    chosen = texts.mapInArrow(_candidates(shards, files), "row long, s1 long, s2 long, grams binary, keys array<long>")
+    chosen = chosen.join(firsts, ["row", "s1", "s2"]).select("id", "grams", "keys")
+    chosen = scratch.save(chosen.dropDuplicates(["id"]), "candidates")
 
     keys = chosen.select("id", F.explode("keys").alias("key"))
     leaders = keys.groupBy("key").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
@@ -297,9 +301,10 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     links = placed.groupBy("bin", "left", "right").applyInArrow(_search, "a long, b long")
     groups = connected_components(links, scratch)
 
-    by_class = classes.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
-        "s1", "s2", F.coalesce("component", "first").alias("component_id")
-    )
+    members = groups.join(classes, "node").select("node", "component", "first")
+    smallest = members.groupBy("component").agg(F.min("first").alias("smallest"))
+    named = members.join(smallest, "component").select("node", "smallest")
+    by_class = classes.join(named, "node", "left").select("s1", "s2", F.coalesce("smallest", "first").alias("component_id"))
     joined = sets.join(by_class, ["s1", "s2"], "left")
     return joined.select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")

@@ -74,6 +74,13 @@ def test_ngram_join_gives_the_components_of_all_links(docs):
         assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"] - 1]), label[r["doc_id"] - 1])
 
 
+def test_rows_with_one_id_keep_the_links_of_each_text(spark):
+    a, b = _prose(150, 21), _prose(150, 22)
+    rows = [(1, a), (1, b), (2, a + " end"), (3, b + " end"), (4, _prose(150, 23))]
+    out = ngram_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["component_id"]) for r in out) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_blocks_of_a_cluster_find_the_links_between_them():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**63, 200).astype(np.uint64)
