@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from spendlens.llm.columns import BLANK_CLASS, lines_of, text_of, words_of
 from spendlens.llm.scratch import Scratch
 
-#: Statistic name: (how it is made from the counts, smallest standard deviation it is given).
-#: The floor keeps a statistic that is constant among ordinary documents from rejecting a single odd word.
+#: Statistic name: (how it is made from the counts, its resolution at the document's length).
+#: The resolution is one more symbol or repeated line, the chance error of a mean over so many
+#: words (lengths vary by about half their mean), and that of a count of repeated windows of six
+#: words. It is added to the estimated spread, so that a statistic that is constant among
+#: ordinary documents doesn't reject a single odd word.
 FEATURES = {
-    "x_word_length": ("ln(word_chars / n_words)", 0.1),
-    "x_symbols": ("ln(1 + 20 * n_symbols / n_words)", 0.4),
-    "x_dup_lines": ("ln(1 + 5 * n_dup_lines / n_lines)", 0.25),
-    "x_repeats": ("ln(1 + 5 * n_repeat_words / n_words)", 0.25),
+    "x_word_length": ("ln(word_chars / n_words)", "0.5 / sqrt(n_words)"),
+    "x_symbols": ("ln(1 + 20 * n_symbols / n_words)", "ln(1 + 20 / n_words)"),
+    "x_dup_lines": ("ln(1 + 5 * n_dup_lines / n_lines)", "ln(1 + 5 / n_lines)"),
+    "x_repeats": ("ln(1 + 5 * n_repeat_words / n_words)", "30 * sqrt(1 + n_repeat_words / 6) / (n_words + 5 * n_repeat_words)"),
 }
 #: Share of documents that an estimate rests on, and concentration steps towards it.
 CORE_SHARE, STEPS = 0.75, 3
@@ -88,11 +91,11 @@ def _covered_by_repeats(windows: str) -> Column:
     return F.transform(F.array(order), lambda s: F.aggregate(starts(s), first, added, lambda done: done["n"]))[0]
 
 
-def robust_outliers(docs: DataFrame, features: dict[str, float], groups: list[str], scratch: Scratch) -> DataFrame:
+def robust_outliers(docs: DataFrame, features: dict[str, str], groups: list[str], scratch: Scratch) -> DataFrame:
     """docs plus ``distance``: the squared Mahalanobis distance to the core of the row's group.
 
-    ``features`` maps column names to the smallest standard deviation they are
-    given; ``groups`` goes from coarse to fine. Groups under ``MIN_GROUP``
+    ``features`` maps column names to expressions for their resolution in a
+    row, whose square is added to the variance there; ``groups`` goes from coarse to fine. Groups under ``MIN_GROUP``
     rows are pooled with the other small ones of the next coarser level.
     The estimate starts from medians and repeatedly refits mean and covariance
     to the nearest ``CORE_SHARE`` of each group, which lowers the covariance
@@ -102,6 +105,7 @@ def robust_outliers(docs: DataFrame, features: dict[str, float], groups: list[st
     names = list(features)
     complete = reduce(lambda a, b: a & b, [F.col(x).isNotNull() for x in names])
     cells = _pooled(docs, groups)
+    cells = cells.withColumns({f"r_{x}": F.when(complete, F.expr(made)) for x, made in features.items()})
     docs = scratch.save(cells, "statistics")
     usable = docs.where(complete)
 
@@ -112,7 +116,7 @@ def robust_outliers(docs: DataFrame, features: dict[str, float], groups: list[st
         *[F.percentile_approx(F.abs(F.col(x) - F.col(f"m_{x}")), 0.5, 10000).alias(f"s_{x}") for x in names],
     )
     model = spread.select("cell", *[f"m_{x}" for x in names], *[
-        ((F.pow(1.4826 * F.col(f"s_{x}"), 2) if x == y else F.lit(0.0)) + (features[x] ** 2 if x == y else 0.0)).alias(f"c_{x}_{y}")
+        (F.pow(1.4826 * F.col(f"s_{x}"), 2) if x == y else F.lit(0.0)).alias(f"c_{x}_{y}")
         for i, x in enumerate(names) for y in names[: i + 1]
     ])
     for _ in range(STEPS):
@@ -123,7 +127,7 @@ def robust_outliers(docs: DataFrame, features: dict[str, float], groups: list[st
         model = core.groupBy("cell").agg(
             *[F.avg(x).alias(f"m_{x}") for x in names],
             *[
-                (F.covar_pop(x, y) + (features[x] ** 2 if x == y else 0.0)).alias(f"c_{x}_{y}")
+                F.covar_pop(x, y).alias(f"c_{x}_{y}")
                 for i, x in enumerate(names) for y in names[: i + 1]
             ],
         )
@@ -134,7 +138,7 @@ def robust_outliers(docs: DataFrame, features: dict[str, float], groups: list[st
     )
     model = scratch.save(model.join(scale, "cell"), "model")
     scored = docs.join(model, "cell", "left").withColumn("distance", _distance(names) / F.col("scale"))
-    return scored.select(*[c for c in docs.columns if c != "cell"], "distance")
+    return scored.select(*[c for c in docs.columns if c != "cell" and c not in [f"r_{x}" for x in names]], "distance")
 
 
 def _pooled(docs: DataFrame, groups: list[str]) -> DataFrame:
@@ -155,7 +159,7 @@ def _distance(names: list[str]) -> Column:
     solved: list[Column] = []
     for i, x in enumerate(names):
         for j in range(i + 1):
-            rest = F.col(f"c_{x}_{names[j]}")
+            rest = F.col(f"c_{x}_{names[j]}") + (F.pow(F.col(f"r_{x}"), 2) if i == j else 0.0)
             for k in range(j):
                 rest = rest - lower[i, k] * lower[j, k]
             lower[i, j] = F.sqrt(F.greatest(rest, F.lit(1e-12))) if i == j else rest / lower[j, j]

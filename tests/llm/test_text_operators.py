@@ -275,3 +275,12 @@ def test_quality_rejects_the_outlier_and_keeps_ordinary_texts(spark):
     out = {r["doc_id"]: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
     assert len(out) == len(rows) and {i for i, r in out.items() if not r["kept"]} == {900, 901, 902}
     assert not out[900]["base_failed"] and out[902]["n_repeat_words"] == 120
+
+
+def test_quality_rejects_mild_symbol_junk_where_the_norm_is_none(spark):
+    # Made-up junk: one word in five carries a symbol; a single symbol is no reason to reject.
+    rows = [(i, _prose(200 + i % 50, 100 + i), "en", "a") for i in range(150)]
+    junk = " ".join(w + "#" * (i % 5 == 0) for i, w in enumerate(_prose(200, 7).split()))
+    rows += [(900, junk, "en", "a"), (901, _prose(200, 8) + " #", "en", "a")]
+    out = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert [r["doc_id"] for r in out.where("not kept").collect()] == [900]
