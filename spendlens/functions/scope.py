@@ -13,6 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Published marts are laid out in one folder per month, named yyyy-MM by this column.
+MONTH = "month"
+
+
+def month_of(date_col: str | Column) -> Column:
+    return F.date_format(date_col, "yyyy-MM")
+
+
 @dataclass(frozen=True)
 class Scope:
     date_from: dt.date
@@ -56,9 +64,13 @@ class Scope:
 def apply_scope(df, scope: Scope, date_col: str = "report_date", campaign_regex: str | None = None):
     """Rows of df inside the scope; optionally campaign names matching a regex.
 
-    The regex is case-sensitive and unanchored; NULL names never match.
+    The regex is case-sensitive and unanchored; NULL names never match. A
+    published mart that still has its folders' month is read in those months
+    only, and loses the column.
     """
     out = df.where(scope.condition(date_col))
+    if MONTH in df.columns:
+        out = out.where(F.col(MONTH).between(*[d.strftime("%Y-%m") for d in (scope.date_from, scope.date_to)])).drop(MONTH)
     if campaign_regex:
         out = out.where(F.col("campaign_name").rlike(campaign_regex))
     return out

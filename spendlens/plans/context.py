@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlens.functions.scope import MONTH
 from spendlens.operators.broadcast import DEFAULT_MAX_ROWS, fits
 from spendlens.plans import dimensions, fx, freshness
 from spendlens.plans.settings import Settings
@@ -20,8 +21,6 @@ from spendlens.sources.raw import RawTables
 
 
 STORE_ROOT_SETTING = "spendlens.store.root"
-# Columns that only lay out published files (not part of any mart).
-PARTITION_ONLY_COLUMNS = ["month"]
 
 
 class BuildContext:
@@ -152,13 +151,14 @@ class BuildContext:
         cache = self.__dict__.setdefault("_marts", {})
         if name not in cache:
             stored = self.published_store.read(name) if self.published_store is not None else None
-            if stored is not None:
-                cache[name] = stored.drop(*[c for c in PARTITION_ONLY_COLUMNS if c in stored.columns])
-            else:
-                cache[name] = getattr(marts, f"build_{name}")(self)
+            cache[name] = stored if stored is not None else getattr(marts, f"build_{name}")(self)
         return cache[name]
 
     def mart(self, name: str) -> DataFrame:
+        return self._mart(name).drop(MONTH)
+
+    def dated_mart(self, name: str) -> DataFrame:
+        """The mart for ``apply_scope``: a published one keeps the column that its folders are named by."""
         return self._mart(name)
 
     # --- reuse of published tables -----------------------------------------

@@ -17,6 +17,8 @@ from spendlens.operators.scalars import with_scalars
 from spendlens.functions.dates import date_in_zone, date_in_zone_column, days_between, instant, whole_hours_since_midnight
 
 HEALTHY, STALE = "healthy", "stale"
+# The stored history of accounts left out for stale data, and the account that stands for a run without any.
+RUN_STATE, NO_ACCOUNT = "skipped_run_state", "__none__"
 
 
 def last_raw_dates(hourly: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def skipped_accounts(freshness: DataFrame, as_of: dt.datetime) -> DataFrame:
 def skipped_run_rows(skipped: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Rows one run appends to the skipped-account history.
 
-    One row per stale account; when none is stale, a single '__none__' row,
+    One row per stale account; when none is stale, a single ``NO_ACCOUNT`` row,
     so that an all-healthy run differs from a run that never happened.
     """
     run_ts = instant(as_of)
@@ -63,7 +65,7 @@ def skipped_run_rows(skipped: DataFrame, as_of: dt.datetime) -> DataFrame:
     # a one-row aggregate that yields a row only when nothing is stale.
     sentinel = rows.agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") == 0).select(
         run_ts.alias("run_ts"),
-        F.lit("__none__").alias("account_id"),
+        F.lit(NO_ACCOUNT).alias("account_id"),
         F.lit(None).cast("string").alias("client_id"),
         F.lit(None).cast("string").alias("account_name"),
         F.lit(None).cast("date").alias("last_raw_date"),
@@ -77,8 +79,7 @@ def append_run_state(store, skipped: DataFrame, as_of: dt.datetime) -> DataFrame
 
     Returns the whole history; rerunning the same instant appends nothing.
     """
-    rows = skipped_run_rows(skipped, as_of)
-    return store.append_once(rows, "skipped_run_state", "run_ts", as_of)
+    return store.append_runs(skipped_run_rows(skipped, as_of), RUN_STATE, "run_ts")
 
 
 def skipped_account_changes(current: DataFrame, history: DataFrame | None) -> DataFrame:
@@ -96,7 +97,7 @@ def skipped_account_changes(current: DataFrame, history: DataFrame | None) -> Da
     newest = history.agg(F.max("run_ts").alias("_ts"))
     before = (
         history.join(F.broadcast(newest), F.col("run_ts") == F.col("_ts"), "inner")
-        .where(F.col("account_id") != "__none__")
+        .where(F.col("account_id") != NO_ACCOUNT)
         .select(
             "account_id",
             F.col("client_id").alias("_p_client"),

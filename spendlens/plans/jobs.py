@@ -14,17 +14,20 @@ sets the day and hour that a job runs for.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.functions.scope import Scope
+from spendlens.functions.scope import MONTH, Scope, month_of
 from spendlens.operators import checks, tables
 from spendlens.plans import access, auction, commerce, digest, dimensions, freshness, fx, loads, reports, windows
 from spendlens.plans.commerce import ShopScope
 from spendlens.plans.context import STORE_ROOT_SETTING, BuildContext
 from spendlens.plans.schemas import DIMENSIONS, MARTS
-from spendlens.plans.settings import Settings
+from spendlens.plans.settings import Settings, thresholds_from
+from spendlens.plans.stored import ENTITIES, add_statistics
 from spendlens.sources.raw import read_recent_snapshots
 from spendlens.sources.store import TableStore, shared_folder
 
@@ -76,13 +79,20 @@ MONTH_PARTITION = {
 }
 
 
-def publish(ctx: BuildContext, name: str, df: DataFrame, store: TableStore | None = None) -> DataFrame:
-    """Check df against its declared schema, write it as a new version, publish it."""
-    store = store or _store(ctx.spark, "build")
+def stage(ctx: BuildContext, name: str, df: DataFrame, store: TableStore) -> tuple[str, DataFrame]:
+    """Check df against its declared schema and write it, laid out by month, as a version that readers don't see yet."""
     contract = MARTS.get(name) or DIMENSIONS.get(name)
     date_col = MONTH_PARTITION.get(name)
-    parts = {"month": F.date_format(F.col(date_col), "yyyy-MM")} if date_col else None
-    return store.publish(df, name, contract, parts, [date_col] if date_col else None)
+    parts = {MONTH: month_of(date_col)} if date_col else None
+    return store.stage(df, name, contract, parts, [date_col] if date_col else None)
+
+
+def publish(ctx: BuildContext, name: str, df: DataFrame, store: TableStore | None = None) -> DataFrame:
+    """Stage df (see ``stage``) and publish it at once."""
+    store = store or _store(ctx.spark, "build")
+    path, written = stage(ctx, name, df, store)
+    store.release({name: path})
+    return written
 
 
 def _mart_job(name: str):
@@ -149,7 +159,7 @@ def ad_latest_creative(spark: SparkSession, source_dir: str, provided: dict[str,
     return publish(ctx, "ad_latest", dimensions.as_published(ctx.ad_dim)).drop("loaded_at")
 
 
-def keyword_dimension_merge(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2024, 7, 1), lookback_days: int = 7) -> DataFrame:
+def keyword_dimension_merge(spark: SparkSession, source_dir: str, as_of: dt.date | None = None, lookback_days: int = 7) -> DataFrame:
     """An incremental keyword dimension run over the lookback partitions, merged into stored state.
 
     The stored state stands for earlier runs: the dimension over snapshots
@@ -157,7 +167,7 @@ def keyword_dimension_merge(spark: SparkSession, source_dir: str, as_of: dt.date
     The merged table is published; rerunning with the same batch is a no-op.
     """
     ctx = context(spark, source_dir)
-    cutoff = as_of - dt.timedelta(days=lookback_days)
+    cutoff = (as_of or ctx.settings.as_of_date_utc) - dt.timedelta(days=lookback_days)
     snaps = ctx.raw("keyword_snapshots")
     store = TableStore.for_run(spark, "keyword-dimension")
     state = store.publish(
@@ -245,12 +255,18 @@ def skipped_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(ctx, "skipped_accounts", freshness.skipped_accounts(ctx.freshness, ctx.settings.as_of))
 
 
+def run_state_store(spark: SparkSession, source_dir: str) -> TableStore:
+    """Where runs over a source folder keep their history: the session's store, else one for that folder."""
+    root = spark.conf.get(STORE_ROOT_SETTING, None)
+    own = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return TableStore(spark, root or f"{shared_folder(spark)}/spendlens/run-state-{own}")
+
+
 def skipped_run_state_append(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
     """This run's rows of the skipped-account history, appended once per run instant."""
     ctx = context(spark, source_dir)
     skipped = freshness.skipped_accounts(ctx.freshness, ctx.settings.as_of)
-    root = spark.conf.get(STORE_ROOT_SETTING, None) or f"{shared_folder(spark)}/spendlens/run-state"
-    store = store or TableStore(spark, root)  # the same one for every run, so that runs see each other
+    store = store or run_state_store(spark, source_dir)
     history = freshness.append_run_state(store, skipped, ctx.settings.as_of)
     return history.where(F.col("run_ts") == F.lit(ctx.settings.as_of))
 
@@ -287,7 +303,7 @@ def freshness_diagnosis(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def missing_dates(spark: SparkSession, source_dir: str, end_exclusive: dt.date = dt.date(2024, 7, 1), days: int = 30) -> DataFrame:
+def missing_dates(spark: SparkSession, source_dir: str, end_exclusive: dt.date | None = None, days: int = 30) -> DataFrame:
     """Per dated export, the expected dates of the recent window with no rows."""
     ctx = context(spark, source_dir)
     dated = {
@@ -296,29 +312,29 @@ def missing_dates(spark: SparkSession, source_dir: str, end_exclusive: dt.date =
         "search_term_stats": ctx.raw("search_term_stats").select(F.col("segments_date").alias("d")),
         "shop_item_events": ctx.raw("shop_item_events").select(F.to_date("dateHourMinute").alias("d")),
     }
-    return freshness.missing_dates(dated, end_exclusive, days)
+    return freshness.missing_dates(dated, end_exclusive or ctx.settings.as_of_date_utc, days)
 
 
 # --- advertising reports -------------------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """One-row headline of the scope: range, day and account counts, sums and ratios."""
-    return reports.kpi_summary(context(spark, source_dir).mart("overview_daily"), ad_scope(spark, **scope))
+    return reports.kpi_summary(context(spark, source_dir).dated_mart("overview_daily"), ad_scope(spark, **scope))
 
 
 def kpi_period_change(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Relative change of each headline metric against the previous equal-length period."""
-    return reports.kpi_period_change(context(spark, source_dir).mart("overview_daily"), ad_scope(spark, **scope))
+    return reports.kpi_period_change(context(spark, source_dir).dated_mart("overview_daily"), ad_scope(spark, **scope))
 
 
 def daily_trend(spark: SparkSession, source_dir: str, campaign_regex: str | None = None, **scope) -> DataFrame:
     """Per-date totals of the campaign mart with CPC, ROAS and conversion rate."""
-    return reports.daily_trend(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope), campaign_regex)
+    return reports.daily_trend(context(spark, source_dir).dated_mart("campaign_daily"), ad_scope(spark, **scope), campaign_regex)
 
 
 def campaign_table(spark: SparkSession, source_dir: str, campaign_regex: str | None = None, **scope) -> DataFrame:
     """Top 250 campaigns of the scope by euro cost, with newest attributes and budget."""
-    return reports.campaign_table(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope), campaign_regex)
+    return reports.campaign_table(context(spark, source_dir).dated_mart("campaign_daily"), ad_scope(spark, **scope), campaign_regex)
 
 
 def keyword_issues(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
@@ -328,12 +344,12 @@ def keyword_issues(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
 
 def search_term_table(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 250 search terms of the scope by cost, with CPA and ROAS."""
-    return reports.search_term_table(context(spark, source_dir).mart("search_terms_daily"), ad_scope(spark, **scope))
+    return reports.search_term_table(context(spark, source_dir).dated_mart("search_terms_daily"), ad_scope(spark, **scope))
 
 
 def alert_feed(spark: SparkSession, source_dir: str, types: list[str] | None = None, limit: int = 250, **scope) -> DataFrame:
     """Newest alerts of the scope, optionally of some types, high severity first within a day."""
-    return reports.alert_feed(context(spark, source_dir).mart("alerts"), ad_scope(spark, **scope), types, limit)
+    return reports.alert_feed(context(spark, source_dir).dated_mart("alerts"), ad_scope(spark, **scope), types, limit)
 
 
 def alert_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,103 +359,103 @@ def alert_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hour_of_day(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per hour of day totals with CTR, conversion rate, CPA and ROAS."""
-    return reports.hour_of_day(context(spark, source_dir).mart("hourly_performance"), ad_scope(spark, **scope))
+    return reports.hour_of_day(context(spark, source_dir).dated_mart("hourly_performance"), ad_scope(spark, **scope))
 
 
 def weekday_profile(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per weekday totals with CTR, conversion rate, CPA and ROAS."""
-    return reports.weekday_profile(context(spark, source_dir).mart("hourly_performance"), ad_scope(spark, **scope))
+    return reports.weekday_profile(context(spark, source_dir).dated_mart("hourly_performance"), ad_scope(spark, **scope))
 
 
 def weekpart_comparison(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Weekend against weekday totals."""
-    return reports.weekpart_comparison(context(spark, source_dir).mart("hourly_performance"), ad_scope(spark, **scope))
+    return reports.weekpart_comparison(context(spark, source_dir).dated_mart("hourly_performance"), ad_scope(spark, **scope))
 
 
 def business_hours_comparison(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Business hours (8 to 19) against off-hours totals."""
-    return reports.business_hours_comparison(context(spark, source_dir).mart("hourly_performance"), ad_scope(spark, **scope))
+    return reports.business_hours_comparison(context(spark, source_dir).dated_mart("hourly_performance"), ad_scope(spark, **scope))
 
 
 def timing_matrix(spark: SparkSession, source_dir: str, days: int = 7, metric: str = "cost_eur", **scope) -> DataFrame:
     """Dense date x hour grid of one metric over the newest days of data."""
     ctx = context(spark, source_dir)
-    return reports.timing_matrix(ctx.mart("hourly_performance"), ad_scope(spark, **scope), ctx.settings.as_of, days, metric)
+    return reports.timing_matrix(ctx.dated_mart("hourly_performance"), ad_scope(spark, **scope), ctx.settings.as_of, days, metric)
 
 
 def budget_flags(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 250 campaign-days of the budget mart, flagged first, then newest, then costliest."""
-    return reports.budget_flags(context(spark, source_dir).mart("budget_exhaustion"), ad_scope(spark, **scope))
+    return reports.budget_flags(context(spark, source_dir).dated_mart("budget_exhaustion"), ad_scope(spark, **scope))
 
 
 def zero_conv_campaigns(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 100 campaign names that spent with no conversions."""
-    return reports.zero_conv_campaigns(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope))
+    return reports.zero_conv_campaigns(context(spark, source_dir).dated_mart("campaign_daily"), ad_scope(spark, **scope))
 
 
 def zero_conv_ad_groups(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 100 ad groups (by campaign and ad group name) that spent with no conversions."""
-    return reports.zero_conv_ad_groups(context(spark, source_dir).mart("ad_group_daily"), ad_scope(spark, **scope))
+    return reports.zero_conv_ad_groups(context(spark, source_dir).dated_mart("ad_group_daily"), ad_scope(spark, **scope))
 
 
 def zero_conv_keywords(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 100 keywords (by names, text and match type) that spent with no conversions."""
-    return reports.zero_conv_keywords(context(spark, source_dir).mart("keyword_daily"), ad_scope(spark, **scope))
+    return reports.zero_conv_keywords(context(spark, source_dir).dated_mart("keyword_daily"), ad_scope(spark, **scope))
 
 
 def zero_conv_search_terms(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 100 search terms (with names and status) that spent with no conversions."""
-    return reports.zero_conv_search_terms(context(spark, source_dir).mart("search_terms_daily"), ad_scope(spark, **scope))
+    return reports.zero_conv_search_terms(context(spark, source_dir).dated_mart("search_terms_daily"), ad_scope(spark, **scope))
 
 
 def campaign_delta(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Top 120 campaigns by value change against the previous period."""
-    return reports.campaign_delta(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope))
+    return reports.campaign_delta(context(spark, source_dir).dated_mart("campaign_daily"), ad_scope(spark, **scope))
 
 
 def winners_losers(spark: SparkSession, source_dir: str, k: int = 20, **scope) -> DataFrame:
     """The 20 largest gains and 20 largest losses in conversion value over all campaigns."""
-    comparison = reports.campaign_comparison(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope))
+    comparison = reports.campaign_comparison(context(spark, source_dir).dated_mart("campaign_daily"), ad_scope(spark, **scope))
     return reports.winners_losers(comparison, k)
 
 
 def campaign_concentration(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per campaign name: spend and value with shares of the scope's totals."""
-    return reports.campaign_concentration(context(spark, source_dir).mart("campaign_daily"), ad_scope(spark, **scope))
+    return reports.campaign_concentration(context(spark, source_dir).dated_mart("campaign_daily"), ad_scope(spark, **scope))
 
 
 def coverage_opportunities(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Converting search terms not yet added as keywords, by value."""
-    return reports.coverage_opportunities(context(spark, source_dir).mart("search_terms_daily"), ad_scope(spark, **scope))
+    return reports.coverage_opportunities(context(spark, source_dir).dated_mart("search_terms_daily"), ad_scope(spark, **scope))
 
 
 def negative_candidates(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Search terms that spent at least 15 euro over 10+ clicks with no conversion."""
-    return reports.negative_candidates(context(spark, source_dir).mart("search_terms_daily"), ad_scope(spark, **scope))
+    return reports.negative_candidates(context(spark, source_dir).dated_mart("search_terms_daily"), ad_scope(spark, **scope))
 
 
 def timing_highlights(spark: SparkSession, source_dir: str, **scope) -> DataFrame:
     """Per account: best hour and weekday by value then ROAS, and exhausted campaign-days."""
     ctx = context(spark, source_dir)
-    return reports.timing_highlights(ctx.mart("hourly_performance"), ctx.mart("budget_exhaustion"), ad_scope(spark, **scope))
+    return reports.timing_highlights(ctx.dated_mart("hourly_performance"), ctx.dated_mart("budget_exhaustion"), ad_scope(spark, **scope))
 
 
 def daypart_summary(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
     """Per daypart (night, day): cost, conversions, value, CPA and ROAS of the scope."""
     ctx = context(spark, source_dir, provided=provided)
-    return reports.daypart_summary(ctx.mart("ad_group_daypart"), ad_scope(spark, **scope))
+    return reports.daypart_summary(ctx.dated_mart("ad_group_daypart"), ad_scope(spark, **scope))
 
 
 def daypart_ad_groups(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
     """Per campaign name, ad group name and daypart: totals, CPA and ROAS, top 250 by cost."""
     ctx = context(spark, source_dir, provided=provided)
-    return reports.daypart_ad_groups(ctx.mart("ad_group_daypart"), ctx.mart("campaign_daily"), ad_scope(spark, **scope))
+    return reports.daypart_ad_groups(ctx.dated_mart("ad_group_daypart"), ctx.dated_mart("campaign_daily"), ad_scope(spark, **scope))
 
 
 def ad_delta(spark: SparkSession, source_dir: str, provided: dict[str, DataFrame] | None = None, **scope) -> DataFrame:
     """Per ad: value and ROAS change against the previous period for ads that spent now, top 160."""
     ctx = context(spark, source_dir, provided=provided)
-    return reports.ad_delta(ctx.mart("ad_performance_daily"), ad_scope(spark, **scope))
+    return reports.ad_delta(ctx.dated_mart("ad_performance_daily"), ad_scope(spark, **scope))
 
 
 def account_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -452,8 +468,8 @@ def account_scorecard(spark: SparkSession, source_dir: str, **scope) -> DataFram
     """Per account: period changes, issue counts, and efficiency and warning verdicts."""
     ctx = context(spark, source_dir)
     return reports.account_scorecard(
-        ctx.mart("overview_daily"), ctx.mart("campaign_daily"), ctx.mart("keyword_audit"),
-        ctx.mart("budget_exhaustion"), ctx.mart("alerts"), ctx.mart("auction_insights_monthly"), ad_scope(spark, **scope),
+        ctx.dated_mart("overview_daily"), ctx.dated_mart("campaign_daily"), ctx.mart("keyword_audit"),
+        ctx.dated_mart("budget_exhaustion"), ctx.dated_mart("alerts"), ctx.mart("auction_insights_monthly"), ad_scope(spark, **scope),
     )
 
 
@@ -808,17 +824,35 @@ CONTRACT_MARTS = [
 ]
 
 
-def produced_marts(ctx: BuildContext) -> dict[str, DataFrame]:
-    out = {n: ctx.mart(n) for n in CONTRACT_MARTS}
-    out["skipped_accounts"] = freshness.skipped_accounts(ctx.freshness, ctx.settings.as_of)
-    out["data_freshness"] = freshness.data_freshness(ctx.raw("ad_accounts"), ctx.mart("overview_daily"), ctx.settings.as_of)
-    return out
+FRESHNESS_MARTS = ["skipped_accounts", "data_freshness"]
+
+
+def produced_mart(ctx: BuildContext, name: str) -> DataFrame:
+    """A mart by name, those about freshness included."""
+    if name == "skipped_accounts":
+        return freshness.skipped_accounts(ctx.freshness, ctx.settings.as_of)
+    if name == "data_freshness":
+        return freshness.data_freshness(ctx.raw("ad_accounts"), ctx.mart("overview_daily"), ctx.settings.as_of)
+    return ctx.mart(name)
 
 
 def check_contract(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Columns of produced marts whose name or type differs from the declared schema."""
+    """Columns of the marts, as written, whose name or type differs from the declared schema.
+
+    The marts that the session's store publishes are checked as they lie
+    there; others are built and written first.
+    """
     ctx = context(spark, source_dir)
-    return checks.contract_report(spark, {n: df.schema for n, df in produced_marts(ctx).items()}, MARTS)
+    published, store = ctx.published_store, TableStore.for_run(spark, "contracts")
+    ctx.build_only()
+    schemas = {}
+    for name in [*CONTRACT_MARTS, *FRESHNESS_MARTS]:
+        path = published.latest_path(name) if published else None
+        if path is None:
+            path = store.write_version(produced_mart(ctx, name), name)
+            ctx.use_published_mart(name, spark.read.parquet(path))
+        schemas[name] = spark.read.parquet(path).drop(MONTH).schema
+    return checks.contract_report(spark, schemas, MARTS)
 
 
 # --- the daily build -------------------------------------------------------------------------
@@ -831,83 +865,77 @@ OPTIONAL_MARTS = {
 }
 
 
-DIMENSION_SOURCES = [
-    ("campaign_latest", dimensions.campaign_latest, "campaign_snapshots"),
-    ("ad_group_latest", dimensions.ad_group_latest, "ad_group_snapshots"),
-    ("keyword_latest", dimensions.keyword_latest, "keyword_snapshots"),
-]
-
-
 def daily_mart_build(
     spark: SparkSession,
     source_dir: str,
     store_root: str | None = None,
     provided: dict[str, DataFrame] | None = None,
     incremental: bool = True,
+    new_from: dt.date | None = None,
+    thresholds: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole daily build: rates, calendar, dimensions, gate, every mart, then checks.
+    """The whole daily build: rates, calendar, dimensions, gate, every mart, then checks and one release.
 
     Marts over optional exports (ad snapshots and statistics) are built when those tables are in the folder or ``provided``.
+    ``thresholds`` are configured rows (client_id, threshold_key, threshold_value) for the audit and alert marts.
 
     When the store already holds published dimensions and ``incremental`` is
     set, each dimension is an incremental run: only snapshots of the
     lookback window are read and merged into the stored version; otherwise
-    the dimensions are rebuilt from all snapshots.
-
-    Shared inputs (rate calendars, dimensions, the freshness gate) are
-    published first, and each mart is built from the published copies of
-    those and of the marts before it, so everything is computed once and the
-    lineage of every mart starts at written tables. Every mart is
-    checked against its schema before and after writing. Returns one row per
-    published table with its path, row count and the failing-row counts of
-    the post-build checks.
+    the dimensions are rebuilt from all snapshots. With ``new_from``, only
+    statistics from that date on are read; the store adds the earlier ones.
+
+    Every table is written and checked against its schema first, and each mart
+    is built from the written copies of its inputs, so everything is computed
+    once. The tables then go live together, unless a required column of the
+    overview is NULL somewhere: the tables of the build before stay live then.
+    Returns one row per table with its path, row count, failing rows of its
+    check and whether it was released.
     """
-    ctx = context(spark, source_dir, provided=provided)
+    settings = Settings.for_session(spark)
+    if thresholds is not None:
+        settings = replace(settings, thresholds=thresholds_from(thresholds))
+    ctx = context(spark, source_dir, settings, provided)
     ctx.build_only()
     store = TableStore(spark, store_root) if store_root else TableStore.for_run(spark, "daily-build")
-    published: dict[str, DataFrame] = {}
+    paths: dict[str, str] = {}
+    built: dict[str, DataFrame] = {}
+
+    def add(name: str, df: DataFrame) -> DataFrame:
+        paths[name], built[name] = stage(ctx, name, df, store)
+        return built[name]
+
+    if new_from is not None:
+        add_statistics(ctx, store, new_from)
     ctx.rates_before = store.read("fx_rates")  # a feed of a few days adds to the history
-    published["fx_rates"] = store.publish(ctx.fx_rates, "fx_rates", DIMENSIONS["fx_rates"])
-    ctx.use_published(fx_rates=published["fx_rates"])
-    published["currency_calendar"] = store.publish(ctx.currency_calendar, "currency_calendar")
-    ctx.use_published(currency_calendar=published["currency_calendar"])
-    published["account_fx_daily"] = publish(ctx, "account_fx_daily", ctx.account_calendar, store)
+    ctx.use_published(fx_rates=add("fx_rates", ctx.fx_rates))
+    ctx.use_published(currency_calendar=add("currency_calendar", ctx.currency_calendar))
+    add("account_fx_daily", ctx.account_calendar)
     cutoff = ctx.settings.as_of_date_utc - dt.timedelta(days=ctx.settings.snapshot_lookback_days)
-    for name, latest, table in DIMENSION_SOURCES:
+    for name, (latest, table, attribute) in ENTITIES.items():
+        if not ctx.raw.has(table):
+            continue
         state = store.read(name) if incremental else None
-        if state is not None:
-            dim = dimensions.incremental_dimension(name, state, read_recent_snapshots(ctx.raw(table), cutoff), latest)
-        else:
-            dim = dimensions.as_published(latest(ctx.raw(table)))
-        published[name] = publish(ctx, name, dim, store)
-    ctx.use_published(
-        campaign_dim=dimensions.from_published(published["campaign_latest"]),
-        ad_group_dim=dimensions.from_published(published["ad_group_latest"]),
-        keyword_dim=dimensions.from_published(published["keyword_latest"]),
-    )
-    published["account_freshness"] = store.publish(ctx.freshness, "account_freshness")
-    ctx.use_published(freshness=published["account_freshness"])
-    for name in CONTRACT_MARTS:
-        # Built only now, so it reads the published copies of the marts before it.
-        published[name] = publish(ctx, name, ctx.mart(name), store)
-        ctx.use_published_mart(name, published[name])
-    for name, df in produced_marts(ctx).items():
-        if name not in published:
-            published[name] = publish(ctx, name, df, store)
-    if ctx.raw.has("ad_snapshots"):
-        published["ad_latest"] = publish(ctx, "ad_latest", dimensions.as_published(ctx.ad_dim), store)
-        ctx.use_published(ad_dim=dimensions.from_published(published["ad_latest"]))
-    for name, needs in OPTIONAL_MARTS.items():
-        if all(ctx.raw.has(n) for n in needs):
-            published[name] = publish(ctx, name, ctx.mart(name), store)
-    check_rows = {
-        "overview_daily": checks.check_not_null(published["overview_daily"], OVERVIEW_REQUIRED, ["account_id", "report_date"]),
+        snapshots = ctx.raw(table) if state is None else read_recent_snapshots(ctx.raw(table), cutoff)
+        dim = add(name, dimensions.incremental_dimension(name, state, snapshots, latest))
+        ctx.use_published(**{attribute: dimensions.from_published(dim)})
+    ctx.use_published(freshness=add("account_freshness", ctx.freshness))
+    optional = [name for name, needs in OPTIONAL_MARTS.items() if all(ctx.raw.has(n) for n in needs)]
+    for name in [*CONTRACT_MARTS, *optional]:
+        # Built only now, so it reads the written copies of the marts before it.
+        ctx.use_published_mart(name, add(name, ctx.mart(name)))
+    for name in FRESHNESS_MARTS:
+        add(name, produced_mart(ctx, name))
+    failing = {
+        "overview_daily": checks.check_not_null(built["overview_daily"], OVERVIEW_REQUIRED, ["account_id", "report_date"]).count(),
         "keyword_daily": checks.check_unique_grain(
-            published["keyword_daily"], ["account_id", "campaign_id", "ad_group_id", "keyword_id", "report_date"]
-        ),
+            built["keyword_daily"], ["account_id", "campaign_id", "ad_group_id", "keyword_id", "report_date"]
+        ).count(),
     }
-    rows = []
-    for name, df in published.items():
-        failing = check_rows[name].count() if name in check_rows else 0
-        rows.append((name, store.latest_path(name), df.count(), failing))
-    return spark.createDataFrame(rows, "table_name string, path string, row_count bigint, failing_check_rows bigint")
+    released = failing["overview_daily"] == 0
+    if released:
+        store.release(paths)
+    rows = [(name, paths[name], df.count(), failing.get(name, 0), released) for name, df in built.items()]
+    return spark.createDataFrame(
+        rows, "table_name string, path string, row_count bigint, failing_check_rows bigint, released boolean"
+    )

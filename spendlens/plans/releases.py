@@ -13,6 +13,7 @@ from spendlens.operators import checks
 from spendlens.plans import dimensions, jobs, marts
 from spendlens.plans.context import STORE_ROOT_SETTING, BuildContext
 from spendlens.plans.settings import Settings, Thresholds, thresholds_from
+from spendlens.plans.stored import ENTITIES, STATISTICS
 from spendlens.sources.store import TableStore
 
 # --- checks before a release ---------------------------------------------------------
@@ -28,6 +29,35 @@ def _grain(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.endswith("_id") or c in GRAIN_PARTS]
 
 
+# Table whose grain is checked: the name it is stored under.
+DIMENSION_TABLES = {"ad_group_latest": "ad_group_latest", "keyword_latest": "keyword_latest", "ad_latest_creative": "ad_latest"}
+GRAIN_TABLES = [*GRAIN_MARTS, "account_fx_daily", *DIMENSION_TABLES]
+
+
+def stage_build(ctx: BuildContext, store: TableStore, names: list[str]) -> tuple[dict[str, str], dict[str, DataFrame]]:
+    """Write the tables of a release as versions that readers don't see yet: paths and written tables by name."""
+    ctx.build_only()
+    paths: dict[str, str] = {}
+    built: dict[str, DataFrame] = {}
+    for name in sorted(names, key=lambda n: n not in DIMENSION_TABLES):  # marts read the written dimensions
+        if name in DIMENSION_TABLES:
+            _, _, attribute = ENTITIES[DIMENSION_TABLES[name]]
+            df = dimensions.as_published(getattr(ctx, attribute))
+        else:
+            df = ctx.account_calendar if name == "account_fx_daily" else ctx.mart(name)
+        stored = DIMENSION_TABLES.get(name, name)
+        paths[stored], built[name] = jobs.stage(ctx, stored, df, store)
+        if name in DIMENSION_TABLES:
+            ctx.use_published(**{attribute: dimensions.from_published(built[name])})
+    return paths, built
+
+
+def repeated_keys(built: dict[str, DataFrame]) -> dict[str, int]:
+    """Per table of the release with a grain check: key values that occur more than once."""
+    keys = {name: _grain(built[name]) for name in GRAIN_TABLES} | {"account_fx_daily": ["account_id", "report_date"]}
+    return {name: checks.check_unique_grain(built[name], keys[name]).count() for name in GRAIN_TABLES}
+
+
 def release_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every data check over one build: what fails, and whether the release passed it.
 
@@ -35,49 +65,73 @@ def release_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     pass are they published, so that a bad build leaves the versions before it in place.
     """
     ctx = jobs.context(spark, source_dir)
-    ctx.build_only()
     root = spark.conf.get(STORE_ROOT_SETTING, None)
     store = TableStore(spark, root) if root else TableStore.for_run(spark, "release")
-    paths: dict[str, str] = {}
-    built: dict[str, DataFrame] = {}
+    paths, built = stage_build(ctx, store, ["overview_daily", *GRAIN_TABLES])
+    counts = repeated_keys(built)
+    others = {
+        "check_not_null": checks.check_not_null(built["overview_daily"], jobs.OVERVIEW_REQUIRED, ["account_id", "report_date"]),
+        "check_accepted_values": jobs.check_accepted_values(spark, source_dir),
+        "check_relationship": checks.check_relationship(
+            built["keyword_daily"], built["keyword_latest"], ["account_id", "campaign_id", "ad_group_id", "keyword_id"]
+        ),
+        "check_currency_coverage": jobs.check_currency_coverage(spark, source_dir),
+        "check_fx_date_coverage": jobs.check_fx_date_coverage(spark, source_dir),
+    }
+    counts |= {name: rows.count() for name, rows in others.items()}
+    if not any(counts.values()):
+        store.release(paths)
+    rows = [(name, n, n == 0) for name, n in counts.items()]
+    return spark.createDataFrame(rows, "check_name string, failing_rows bigint, passed boolean")
 
-    def stage(name: str, df: DataFrame) -> None:
-        paths[name], built[name] = store.stage(df, name)
-
-    stage("account_fx_daily", ctx.account_calendar)
-    for name, attribute in [("ad_group_latest", "ad_group_dim"), ("keyword_latest", "keyword_dim"), ("ad_latest", "ad_dim")]:
-        stage(name, dimensions.as_published(getattr(ctx, attribute)))
-        ctx.use_published(**{attribute: dimensions.from_published(built[name])})
-    for name in ["overview_daily", *GRAIN_MARTS]:
-        stage(name, ctx.mart(name))
-
-    failing = {name: checks.check_unique_grain(built[name], _grain(built[name])) for name in GRAIN_MARTS}
-    failing["account_fx_daily"] = checks.check_unique_grain(built["account_fx_daily"], ["account_id", "report_date"])
-    for check, name in [("ad_group_latest",) * 2, ("keyword_latest",) * 2, ("ad_latest_creative", "ad_latest")]:
-        failing[check] = checks.check_unique_grain(built[name], _grain(built[name]))
-    failing["check_not_null"] = checks.check_not_null(built["overview_daily"], jobs.OVERVIEW_REQUIRED, ["account_id", "report_date"])
-    failing["check_accepted_values"] = jobs.check_accepted_values(spark, source_dir)
-    failing["check_relationship"] = checks.check_relationship(
-        built["keyword_daily"], built["keyword_latest"], ["account_id", "campaign_id", "ad_group_id", "keyword_id"]
-    )
-    failing["check_currency_coverage"] = jobs.check_currency_coverage(spark, source_dir)
-    failing["check_fx_date_coverage"] = jobs.check_fx_date_coverage(spark, source_dir)
 
-    counts = [(name, rows.count()) for name, rows in failing.items()]
-    if not any(n for _, n in counts):
-        store.release(paths)
-    return spark.createDataFrame([(name, n, n == 0) for name, n in counts], "check_name string, failing_rows bigint, passed boolean")
+RELEASES = [dt.datetime(2024, month, 1, 6, tzinfo=dt.timezone.utc) for month in (3, 4, 5)]
+RELEASED = (
+    "release_ts timestamp, table_name string, failing_rows bigint, released boolean, live_release_ts timestamp, "
+    "live_row_count bigint"
+)
+
+
+def gated_release(
+    spark: SparkSession, source_dir: str, releases: list[dt.datetime] = RELEASES, store: TableStore | None = None
+) -> DataFrame:
+    """Successive releases of the report tables: what their checks found, and what readers see after each.
+
+    A release is built for its instant, from statistics and snapshots dated
+    before its day. All its tables are written and checked before any goes
+    live. If no check fails they replace the live ones together, else those stay.
+    """
+    store = store or TableStore.for_run(spark, "gated-release")
+    rows = []
+    for release_ts in releases:
+        paths, built = stage_build(build_as_of(spark, source_dir, release_ts), store, GRAIN_TABLES)
+        failing = repeated_keys(built)
+        released = not any(failing.values())
+        if released:
+            store.release(paths, built_for=release_ts)
+        for name in GRAIN_TABLES:
+            live = store.latest(DIMENSION_TABLES.get(name, name))
+            count = spark.read.schema(built[name].schema).parquet(live["path"]).count() if live else None
+            rows.append((release_ts, name, failing[name], released, live["built_for"] if live else None, count))
+    return spark.createDataFrame(rows, RELEASED)
 
 
 # --- builds of two days ----------------------------------------------------------------
 
-def build_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime) -> BuildContext:
-    """A build for another instant, which sees only the statistics dated before its day in the report zone."""
+def build_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime, snapshots: bool = True) -> BuildContext:
+    """A build for another instant, which sees only what is dated before its day in the report zone.
+
+    This holds for all statistics, and for snapshots unless they are left whole.
+    """
     ctx = jobs.context(spark, source_dir, replace(Settings.for_session(spark), as_of=as_of))
     ctx.build_only()
     today = date_in_zone(as_of, ctx.settings.report_zone)
-    hourly = ctx.raw("campaign_hourly_stats")
-    ctx.raw.provide("campaign_hourly_stats", hourly.where(F.col("segments_date") < F.lit(today)))
+    dated = {name: "segments_date" for name in STATISTICS}
+    if snapshots:
+        dated |= {table: "snapshot_date" for _, table, _ in ENTITIES.values()}
+    for name, date_col in dated.items():
+        if ctx.raw.has(name):
+            ctx.raw.provide(name, ctx.raw(name).where(F.col(date_col) < F.lit(today)))
     return ctx
 
 
@@ -91,7 +145,7 @@ def build_comparison(
     """Monthly account figures as built on two days: added, dropped or kept months with both figures."""
     sides = {"before": as_of_before, "after": as_of_after or Settings.for_session(spark).as_of}
     monthly = {
-        side: build_as_of(spark, source_dir, as_of).mart("overview_monthly").select(
+        side: build_as_of(spark, source_dir, as_of, snapshots=False).mart("overview_monthly").select(
             "account_id", "report_month", F.lit(True).alias(f"_{side}"), *[F.col(c).alias(f"{c}_{side}") for c in COMPARED]
         )
         for side, as_of in sides.items()

@@ -1,7 +1,7 @@
 """Advertising reports over the published marts.
 
 Each report takes mart DataFrames and a ``Scope`` and returns a DataFrame; it
-never collects rows to the driver. Ratios are recomputed from sums. Top-k
+collects nothing to the driver but single dates. Ratios are recomputed from sums. Top-k
 reports order by the report's key and then by unique tie-breakers, so the kept
 rows do not depend on partitioning; Spark plans ``orderBy().limit()`` as a
 distributed top-k (each partition keeps its best k, one task merges them).
@@ -12,12 +12,14 @@ joined back, never from a window without a partition key.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.measures import eur_sums, mart_sums, safe_div
 from spendlens.functions.scope import Scope, apply_scope
+from spendlens.operators.asof import date_spine
 from spendlens.operators.grids import hour_grid
 from spendlens.operators.scalars import with_scalars
 
@@ -308,6 +310,15 @@ def _metric_of_sums(metric: str) -> tuple[list[Column], Column]:
     return sums, value.cast("double")
 
 
+def _newest_date(hourly: DataFrame, scope: Scope, last: dt.date) -> dt.date | None:
+    """The newest date with data up to ``last``: looked for in one month, and in all history only if that is empty."""
+    newest = F.max("report_date")
+    recent = apply_scope(hourly, replace(scope, date_from=last - dt.timedelta(days=30), date_to=last)).agg(newest).first()[0]
+    if recent is not None:
+        return recent
+    return hourly.where(scope.entity_condition() & (F.col("report_date") <= F.lit(last))).agg(newest).first()[0]
+
+
 def timing_matrix(
     hourly: DataFrame, scope: Scope, as_of: dt.datetime, days: int = 7, metric: str = "cost_eur"
 ) -> DataFrame:
@@ -316,20 +327,19 @@ def timing_matrix(
     The grid ends on the newest date with data on or before both the scope's
     end and the day before as_of; it spans ``days`` dates (1..90), even before
     the scope's start. Cells without rows or with a zero divisor are NULL.
+    The end date is looked up first, so that the grid reads its own dates only.
     """
     days = max(1, min(90, int(days)))
-    d = hourly.where(scope.entity_condition())
     limit_date = min(scope.date_to, as_of.astimezone(dt.timezone.utc).date() - dt.timedelta(days=1))
-    end = d.where(F.col("report_date") <= F.lit(limit_date)).agg(F.max("report_date").alias("_end"))
-    span = end.where(F.col("_end").isNotNull()).select(
-        F.date_sub("_end", days - 1).alias("_start"), "_end"
-    )
-    in_span = d.join(F.broadcast(span), F.col("report_date").between(F.col("_start"), F.col("_end")), "left_semi")
+    end = _newest_date(hourly, scope, limit_date)
+    last = end or limit_date
+    first = last - dt.timedelta(days=days - 1)
+    in_span = apply_scope(hourly, replace(scope, date_from=first, date_to=last))
     sums, value = _metric_of_sums(metric)
     cells = in_span.groupBy("report_date", F.col("report_hour").alias("hour")).agg(*sums).select(
         "report_date", "hour", value.alias("value")
     )
-    spine = span.select(F.explode(F.sequence("_start", "_end")).alias("report_date"))
+    spine = date_spine(hourly.sparkSession, first, last if end else first - dt.timedelta(days=1))
     grid = hour_grid(cells, spine, "report_date")
     return grid.select("report_date", F.date_format("report_date", "yyyy-MM-dd EEE").alias("label"), *[c for c in grid.columns if c.startswith("h")])
 

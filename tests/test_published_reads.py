@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from compare import spark_rows
 from spendlens.plans import dimensions, jobs
 from spendlens.plans.context import STORE_ROOT_SETTING
+from spendlens.plans.stored import ENTITIES
 from spendlens.sources.raw import read_recent_snapshots
 from spendlens.sources.store import TableStore, shared_folder
 
@@ -29,6 +31,10 @@ def test_reports_from_published_marts_equal_reports_from_raw(spark, data_root):
         ctx = jobs.context(spark, src)
         files = ctx.mart("campaign_daily").inputFiles()
         assert files and all("/campaign_daily/v" in f for f in files)
+        for n in ["campaign_table", "kpi_summary", "hour_of_day", "alert_feed", "timing_matrix", "zero_conv_search_terms"]:
+            plan = getattr(jobs, n)(spark, src)._jdf.queryExecution().executedPlan().toString()
+            scans = re.findall(r"PartitionFilters: \[([^\]]*)", plan)
+            assert scans and all("month" in filters for filters in scans), n
         for n in names:
             assert _rows(getattr(jobs, n)(spark, src)) == from_raw[n], n
     finally:
@@ -40,10 +46,10 @@ def test_second_build_merges_dimensions_from_the_lookback_only(spark, data_root)
     root = f"{shared_folder(spark)}/incremental-{uuid.uuid4().hex[:8]}"
     jobs.daily_mart_build(spark, src, store_root=root).collect()
     store = TableStore(spark, root)
-    first = {n: store.read(n) for n, _, _ in jobs.DIMENSION_SOURCES}
+    first = {n: store.read(n) for n in ENTITIES}
     first_rows = {n: sorted(map(tuple, df.collect()), key=repr) for n, df in first.items()}
     jobs.daily_mart_build(spark, src, store_root=root).collect()
-    for name, latest, table in jobs.DIMENSION_SOURCES:
+    for name in ENTITIES:
         second = store.read(name)
         keys = dimensions.PUBLISHED_KEYS[name]
         assert second.count() == second.select(*keys).distinct().count(), name

@@ -93,8 +93,45 @@ def test_creative_text_is_read_from_json(spark):
         ('[{"text":""},{"text":"second"}]', "[]", "second", None),
         ("not json", None, None, None),
     ]
-    for headlines, urls, headline, url in made:
-        row = spark.range(1).select(F.lit(headlines).alias("h"), F.lit(urls).cast("string").alias("u")).select(
-            dimensions._first_listed("h", dimensions.ASSETS), dimensions._first_listed("u", dimensions.URLS)
-        ).first()
-        assert tuple(row) == (headline, url)
+    p = "ad_group_ad_ad_"
+    texts = ["text_ad_headline", "text_ad_description1", "expanded_text_ad_headline_part1", "expanded_text_ad_description", "name"]
+    lists = ["responsive_search_ad_headlines", "responsive_search_ad_descriptions", "final_urls"]
+    schema = "ad_id long, " + ", ".join(f"{p}{c} string" for c in texts + lists)
+    rows = [(i, *[None] * len(texts), headlines, None, urls) for i, (headlines, urls, _, _) in enumerate(made)]
+    out = dimensions.ad_creative_text(spark.createDataFrame(rows, schema)).orderBy("ad_id").collect()
+    assert [(r["headline_primary"], r["landing_page_url"]) for r in out] == [m[2:] for m in made]
+    assert [r["ad_label"] for r in out] == ['Say "hi"', "second", "2"]
+
+
+def test_run_histories_of_two_sources_stay_apart(spark, data_root):
+    folders = [f"{data_root}/{f}" for f in ("sf0.001", "odd")]
+    first = [sorted(map(tuple, jobs.skipped_run_state_append(spark, f).collect()), key=repr) for f in folders]
+    again = [sorted(map(tuple, jobs.skipped_run_state_append(spark, f).collect()), key=repr) for f in folders]
+    alone = [jobs.skipped_run_state_append(spark, f, TableStore.for_run(spark, "alone")).count() for f in folders]
+    assert first == again and [len(rows) for rows in first] == alone
+
+
+def test_a_dated_table_reads_each_date_from_its_newest_segment(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("spendlens.sources.store.SEGMENTS", 3)
+    store = TableStore(spark, str(tmp_path))
+    want = {}
+    schema = "d date, v long"
+    for v, first in enumerate([1, 10, 10, 5, 20, 12, 12]):
+        rows = {D(2024, 1, d): v for d in range(first, 25)}
+        want = {d: x for d, x in want.items() if d < D(2024, 1, first)} | rows
+        store.append_dates(spark.createDataFrame(list(rows.items()), schema), "t", "d", D(2024, 1, first))
+        got = store.read_dates("t", "d", spark.createDataFrame([], schema).schema).collect()
+        assert len(got) == len(want) and dict(map(tuple, got)) == want
+
+
+def test_a_release_shows_all_its_tables_or_none(spark, tmp_path, monkeypatch):
+    store = TableStore(spark, str(tmp_path))
+    old = spark.createDataFrame([(1,)], "v long")
+    new = spark.createDataFrame([(2,)], "v long")
+    store.release({name: store.stage(old, name)[0] for name in ("a", "b")})
+    staged = {name: store.stage(new, name)[0] for name in ("a", "b")}
+    assert [store.read(n).first()[0] for n in ("a", "b")] == [1, 1]
+    pointers = len(list((tmp_path / "_published").glob("*.parquet")))
+    store.release(staged)
+    assert [store.read(n).first()[0] for n in ("a", "b")] == [2, 2]
+    assert len(list((tmp_path / "_published").glob("*.parquet"))) == pointers + 1
