@@ -151,7 +151,8 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row per file, so a window over all of them is small.
     before = F.sum("n_ids").over(Window.orderBy("task", "number")) - F.col("n_ids")
     placed = files.select("path", before.alias("before"))
-    return placed.repartition(F.col("path")).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    # The rows are few and short, so without a number they would all be read by one task.
+    return placed.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_index(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
