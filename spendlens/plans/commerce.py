@@ -82,10 +82,10 @@ def channel_of_events(events: DataFrame) -> DataFrame:
 def item_catalog(events: DataFrame) -> DataFrame:
     """One record per item over all history: best name, brand and category.
 
-    One aggregation by (item, name, brand, category) feeds three small
-    rollups, so the events are scanned and shuffled once. Name: most revenue,
-    then views, purchases, smallest text. Brand: most views, purchases,
-    revenue, smallest text; confidence 'high' for a single brand,
+    Each event counts for its name, its brand and its category; their totals
+    are summed in one pass over the events and then compared per item. Name:
+    most revenue, then views, purchases, smallest text. Brand: most views,
+    purchases, revenue, smallest text; confidence 'high' for a single brand,
     'derived_from_view_item' for several, 'missing' for none. Category: the
     only one seen ('ga4_single'), else none ('missing'). Blank and
     '(not set)' brands and categories are ignored.
@@ -94,35 +94,25 @@ def item_catalog(events: DataFrame) -> DataFrame:
     valid = events.where(
         item_id.isNotNull() & (F.trim(item_id) != "") & name.isNotNull() & (F.trim(name) != "")
     )
-    base = valid.groupBy(
-        item_id.alias("item_id"), name.alias("item_name"),
-        blank_to_null("itemBrand").alias("brand"), blank_to_null("itemCategory").alias("category"),
-    ).agg(
-        F.sum("itemRevenue").alias("rev"), F.sum("itemsViewed").alias("views"), F.sum("itemsPurchased").alias("purch"),
+    kinds = {"name": name, "brand": blank_to_null("itemBrand"), "category": blank_to_null("itemCategory")}
+    labels = F.array(*[F.struct(F.lit(k).alias("kind"), v.alias("value")) for k, v in kinds.items()])
+    totals = (
+        valid.select(item_id.alias("item_id"), "itemRevenue", "itemsViewed", "itemsPurchased", F.explode(labels).alias("_l"))
+        .where("_l.value is not null")
+        .groupBy("item_id", "_l.kind", "_l.value")
+        .agg(*[
+            F.coalesce(F.sum(c), F.lit(0)).alias(a)
+            for c, a in (("itemRevenue", "rev"), ("itemsViewed", "views"), ("itemsPurchased", "purch"))
+        ])
     )
-    names = base.groupBy("item_id", "item_name").agg(
-        F.sum("rev").alias("rev"), F.sum("views").alias("views"), F.sum("purch").alias("purch")
-    ).groupBy("item_id").agg(
-        first_of(
-            [-F.coalesce(F.col("rev"), F.lit(0.0)), -F.coalesce(F.col("views"), F.lit(0)),
-             -F.coalesce(F.col("purch"), F.lit(0)), F.col("item_name")],
-            [F.col("item_name").alias("v")],
-        ).alias("_n")
-    ).select("item_id", F.col("_n.v").alias("item_name"))
-    brands = base.where(F.col("brand").isNotNull()).groupBy("item_id", "brand").agg(
-        F.sum("rev").alias("rev"), F.sum("views").alias("views"), F.sum("purch").alias("purch")
-    ).groupBy("item_id").agg(
-        first_of(
-            [-F.coalesce(F.col("views"), F.lit(0)), -F.coalesce(F.col("purch"), F.lit(0)),
-             -F.coalesce(F.col("rev"), F.lit(0.0)), F.col("brand")],
-            [F.col("brand").alias("v")],
-        ).alias("_b"),
-        F.count(F.lit(1)).alias("_nb"),
-    ).select("item_id", F.col("_b.v").alias("item_brand"), "_nb")
-    cats = base.where(F.col("category").isNotNull()).groupBy("item_id").agg(
-        F.min("category").alias("_c"), F.count_distinct("category").alias("_nc")
+
+    def best(kind: str, *order: str) -> Column:
+        return F.min(F.when(F.col("kind") == kind, F.struct(*[(-F.col(c)).alias(c) for c in order], "value")))["value"]
+
+    out = totals.groupBy("item_id").agg(
+        best("name", "rev", "views", "purch").alias("item_name"), best("brand", "views", "purch", "rev").alias("item_brand"),
+        best("category").alias("_c"), F.count_if(F.col("kind") == "brand").alias("_nb"), F.count_if(F.col("kind") == "category").alias("_nc"),
     )
-    out = names.join(brands, "item_id", "left").join(cats, "item_id", "left")
     confidence = (
         F.when(F.col("_nb") == 1, "high").when(F.col("_nb") > 1, "derived_from_view_item").otherwise("missing")
     )

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.operators.scalars import with_scalars
 from spendlens.plans.access import ALL, user_key
 
 FRESHNESS_STATUSES = ["ok", "stale", "error", "backfilling"]
@@ -22,53 +23,32 @@ DIGEST_COLUMNS = [
 ]
 
 
-def recipient_accounts(recipients: DataFrame, grants: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The accounts each digest recipient may see, one row per recipient and account.
+HEAD = ["telegram_chat_id", "email", "is_admin"]
 
-    Admins see every account; others the accounts of their active grants'
-    clients where the grant names the account or ``__all__``. Each account
-    row is matched under two keys, its client and ``__all__`` (the admins'
-    key), so the match is an equi-join whose output is exactly the visible
-    pairs.
+
+def granted_accounts(recipients: DataFrame, grants: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The accounts that each recipient who is no admin may see, one row per recipient and account.
+
+    These are the accounts of their active grants' clients where the grant
+    names the account or ``__all__``.
     """
-    profile = recipients.select("telegram_chat_id", "email", "is_admin")
-    mine = grants.where(F.col("is_active")).select(
-        user_key().alias("email"), "client_id", "account_id"
-    ).join(profile, "email", "inner")
-    keys = mine.select(
-        "telegram_chat_id", "email", "is_admin",
-        F.when(F.col("is_admin"), F.lit(ALL)).otherwise(F.col("client_id")).alias("_key"),
-        F.when(F.col("is_admin"), F.lit(ALL)).otherwise(F.col("account_id")).alias("_g_account"),
+    mine = grants.where(F.col("is_active")).select(user_key().alias("email"), "client_id", F.col("account_id").alias("_granted")).join(
+        recipients.where(~F.col("is_admin")).select(*HEAD), "email", "inner"
     ).distinct()
-    acc = accounts.select(
-        "*", F.explode(F.array(F.col("client_id"), F.lit(ALL))).alias("_key")
-    )
-    joined = acc.join(keys, "_key", "inner").where(
-        (F.col("_g_account") == ALL) | (F.col("_g_account") == F.col("account_id"))
-    )
-    return joined.drop("_key", "_g_account").dropDuplicates(["telegram_chat_id", "account_id"])
+    seen = accounts.join(mine, "client_id", "inner").where((F.col("_granted") == ALL) | (F.col("_granted") == F.col("account_id")))
+    return seen.drop("_granted").dropDuplicates(["telegram_chat_id", "account_id"])
 
 
-def health_digest(
-    freshness: DataFrame, alerts: DataFrame, recipients: DataFrame, grants: DataFrame, as_of: dt.date, alert_days: int = 1
-) -> DataFrame:
-    """Per digest recipient: accounts per freshness status, unhealthy accounts, alerts by type.
-
-    Sections (one row each): ``status`` rows count the recipient's accounts in
-    each of ok, stale, error and backfilling (zeros included); ``account``
-    rows list each account not ``ok`` with its recent alert count; ``alert``
-    rows count recent alerts per type. Recent means dated on or after
-    ``as_of - alert_days``.
-    """
-    since = as_of - dt.timedelta(days=alert_days)
-    recent = alerts.where(F.col("report_date") >= F.lit(since))
-    per_account_type = recent.groupBy("account_id", "alert_type").agg(F.count(F.lit(1)).alias("alerts"))
-    per_account = per_account_type.groupBy("account_id").agg(F.sum("alerts").alias("alerts"))
+def for_admins(df: DataFrame, recipients: DataFrame) -> DataFrame:
+    """Every row of df for each admin; the admins are few and travel as one row."""
+    admins = recipients.where(F.col("is_admin")).agg(F.collect_list(F.struct(*HEAD)).alias("_admins"))
+    return with_scalars(df, admins).select(F.explode("_admins").alias("_a"), *df.columns).select("_a.*", *df.columns)
 
-    visible = recipient_accounts(recipients, grants, freshness)
-    head = ["telegram_chat_id", "email", "is_admin"]
 
-    statuses = visible.groupBy(*head).agg(
+def _sections(accounts: DataFrame, alerts_by_type: DataFrame, head: list[str]) -> DataFrame:
+    """Status counts, accounts not ok and alerts by type, per value of the head columns."""
+    per_account = alerts_by_type.groupBy("account_id").agg(F.sum("alerts").alias("alerts"))
+    statuses = accounts.groupBy(*head).agg(
         *[F.count_if(F.col("freshness_status") == s).alias(s) for s in FRESHNESS_STATUSES]
     )
     status_rows = statuses.select(
@@ -80,21 +60,38 @@ def health_digest(
         F.col("_s.item").alias("freshness_status"), F.lit(None).cast("date").alias("last_data_date"),
         "_s.accounts", F.lit(None).cast("bigint").alias("alerts"),
     )
-
-    account_rows = visible.where(F.col("freshness_status") != "ok").join(per_account, "account_id", "left").select(
+    account_rows = accounts.where(F.col("freshness_status") != "ok").join(per_account, "account_id", "left").select(
         *head, F.lit("account").alias("section"), F.col("account_id").alias("item"), "account_name",
         "freshness_status", "last_data_date", F.lit(None).cast("bigint").alias("accounts"),
         F.coalesce(F.col("alerts"), F.lit(0)).cast("bigint").alias("alerts"),
     )
-
-    alert_rows = visible.select(*head, "account_id").join(per_account_type, "account_id", "inner").groupBy(
+    alert_rows = accounts.select(*head, "account_id").join(alerts_by_type, "account_id", "inner").groupBy(
         *head, "alert_type"
     ).agg(F.sum("alerts").cast("bigint").alias("alerts")).select(
         *head, F.lit("alert").alias("section"), F.col("alert_type").alias("item"),
         F.lit(None).cast("string").alias("account_name"), F.lit(None).cast("string").alias("freshness_status"),
         F.lit(None).cast("date").alias("last_data_date"), F.lit(None).cast("bigint").alias("accounts"), "alerts",
     )
-    return status_rows.unionByName(account_rows).unionByName(alert_rows).select(*DIGEST_COLUMNS)
+    return status_rows.unionByName(account_rows).unionByName(alert_rows)
+
+
+def health_digest(
+    freshness: DataFrame, alerts: DataFrame, recipients: DataFrame, grants: DataFrame, as_of: dt.date, alert_days: int = 1
+) -> DataFrame:
+    """Per digest recipient: accounts per freshness status, unhealthy accounts, alerts by type.
+
+    Sections (one row each): ``status`` rows count the recipient's accounts in
+    each of ok, stale, error and backfilling (zeros included); ``account``
+    rows list each account not ``ok`` with its recent alert count; ``alert``
+    rows count recent alerts per type. Recent means dated on or after
+    ``as_of - alert_days``. Admins see every account, so what they get is
+    counted once and handed to each of them.
+    """
+    since = as_of - dt.timedelta(days=alert_days)
+    recent = alerts.where(F.col("report_date") >= F.lit(since))
+    by_type = recent.groupBy("account_id", "alert_type").agg(F.count(F.lit(1)).alias("alerts"))
+    granted = _sections(granted_accounts(recipients, grants, freshness), by_type, HEAD)
+    return for_admins(_sections(freshness, by_type, []), recipients).unionByName(granted).select(*DIGEST_COLUMNS)
 
 
 DETAIL_COLUMNS = [

@@ -128,38 +128,42 @@ def build_campaign_daily(ctx) -> DataFrame:
     )
 
 
-def _hourly_campaign_cost(ctx) -> DataFrame:
-    facts = _gated(ctx, ctx.raw("campaign_hourly_stats"))
-    return facts.groupBy(*CAMPAIGN_KEYS, F.col("segments_date").alias("report_date"), F.col("segments_hour").alias("hour")).agg(
-        F.sum("metrics_cost_micros").alias("hour_micros")
-    )
+HOURS = range(24)
+
+
+def _cost_by_hour(facts: DataFrame) -> DataFrame:
+    """Campaign x day with ``hours``: hour and cost micros of each hour that has rows, in order."""
+    sums = [F.sum(F.when(F.col("segments_hour") == h, F.col("metrics_cost_micros"))).alias(f"h{h}") for h in HOURS]
+    days = facts.groupBy(*CAMPAIGN_KEYS, F.col("segments_date").alias("report_date")).agg(*sums)
+    hours = F.array(*[F.struct(F.lit(h).cast("bigint").alias("hour"), F.col(f"h{h}").alias("micros")) for h in HOURS])
+    return days.select(*CAMPAIGN_KEYS, "report_date", F.filter(hours, lambda x: x["micros"].isNotNull()).alias("hours"))
 
 
 def build_budget_exhaustion(ctx) -> DataFrame:
     """Campaign x day: did spend stop early after reaching the minimum cost?
 
-    The day's total is the peak of the running hourly sum (it differs from
-    the plain sum only when a cost is negative). Running sums are kept in
-    integer micros, so they are exact in any order. An hour is active from
-    07:00 when its euro cost exceeds 0.01; the day is flagged when the total
-    reaches the minimum and the last active hour leaves the idle gap.
+    The hourly rows are shuffled once, into one row per campaign and day that
+    holds its hours. The day's total is the peak of the running hourly sum (it
+    differs from the plain sum only when a cost is negative), kept in integer
+    micros. An hour is active from 07:00 when its euro cost exceeds 0.01; the
+    day is flagged when the total reaches the minimum and the last active hour
+    leaves the idle gap.
     """
     t = ctx.settings.thresholds
-    hourly = enrich_facts(ctx, _hourly_campaign_cost(ctx))
-    day = Window.partitionBy(*CAMPAIGN_KEYS, "report_date").orderBy("hour").rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = F.sum("hour_micros").over(day) / MICROS_PER_UNIT
-    hour_eur = F.col("hour_micros") / MICROS_PER_UNIT * F.col("_rate")
-    with_running = hourly.select(
-        *CAMPAIGN_KEYS, "report_date", "hour", *ACCOUNT_COLS, "_rate",
-        running.alias("running"), hour_eur.alias("hour_eur"),
+    days = enrich_facts(ctx, _cost_by_hour(_gated(ctx, ctx.raw("campaign_hourly_stats"))))
+    start = F.struct(F.lit(0).cast("bigint").alias("sum"), F.lit(None).cast("bigint").alias("peak"))
+
+    def add(so_far: Column, x: Column) -> Column:
+        now = so_far["sum"] + x["micros"]
+        return F.struct(now.alias("sum"), F.greatest(so_far["peak"], now).alias("peak"))
+
+    active = F.transform(
+        F.filter("hours", lambda x: (x["hour"] >= 7) & (x["micros"] / MICROS_PER_UNIT * F.col("_rate") > 0.01)), lambda x: x["hour"]
     )
-    active_hour = F.when((F.col("hour") >= 7) & (F.col("hour_eur") > 0.01), F.col("hour"))
-    days = with_running.groupBy(*CAMPAIGN_KEYS, "report_date", *ACCOUNT_COLS, "_rate").agg(
-        F.max("running").alias("total_cost_original"),
-        F.min(active_hour).alias("first_active_hour"),
-        F.max(active_hour).alias("last_active_hour"),
+    days = days.select(
+        *CAMPAIGN_KEYS, "report_date", *ACCOUNT_COLS, "_rate",
+        (F.aggregate("hours", start, add, lambda x: x["peak"]) / MICROS_PER_UNIT).alias("total_cost_original"),
+        F.array_min(active).alias("first_active_hour"), F.array_max(active).alias("last_active_hour"),
     )
     total_eur = F.col("total_cost_original") * F.col("_rate")
     last_allowed = 23 - t.budget_exhausted_zero_spend_hours
@@ -170,8 +174,7 @@ def build_budget_exhaustion(ctx) -> DataFrame:
     return out.select(
         *ACCOUNT_COLS, *_text_ids("campaign_id"), "campaign_name", "report_date",
         "total_cost_original", total_eur.alias("total_cost_eur"),
-        F.col("first_active_hour").cast("bigint").alias("first_active_hour"),
-        F.col("last_active_hour").cast("bigint").alias("last_active_hour"),
+        "first_active_hour", "last_active_hour",
         flag.alias("budget_exhausted_flag"),
     )
 
