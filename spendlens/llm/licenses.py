@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,10 @@ from spendlens.llm.bytesets import flat, slices, split_words
 COVERAGE = 0.8
 #: Up to this many words, a template's coverage also falls with every word inserted into the passage.
 SHORT = 20
+#: Such words may be inserted anywhere: "under the terms of the MIT License" says what "under the MIT License" does.
+NEUTRAL = "a an and conditions licence license of terms the version".split()
 #: Words that tell licences apart. With numbers, they must all be in the passage, and no others of them.
-NAMES = "affero apache artistic boost bsd cc cc0 clause eclipse gnu gpl isc lesser lgpl agpl library mit mozilla mpl nc nd sa noncommercial noderivatives sharealike zlib gplv2 gplv3 lgplv3 agplv3 v2 v3".split()
+NAMES = "affero apache artistic boost bsd cc cc0 clause eclipse gnu gpl isc lesser lgpl agpl library mit mozilla mpl nc nd sa noncommercial noderivatives sharealike zlib epl bsl gplv2 gplv3 lgplv3 agplv3 v2 v3".split()
 NUMBERS = [str(n) for n in range(10)]
 #: Names as they follow "Licensed under". A name without a version stands for the family.
 NAMED = (
@@ -38,6 +40,7 @@ NAMED = (
         ("AGPL", "Affero ", "3.0", "3"), ("AGPL", "Affero ", "3.0", "3.0"),
     )),
     *((f"{short}-{v}.0", f"the {short}{gap}v{v}") for short, v in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3)) for gap in ("", " ")),
+    *((f"{short}-{v}.0", f"the GNU {short}{gap}v{v}") for short, v in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3)) for gap in ("", " ")),
     ("CC0-1.0", "CC0 1.0"),
     *((f"CC-{kind}-{v}", f"CC {kind} {v}") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND") for v in ("1.0", "2.0", "2.5", "3.0", "4.0")),
     *((f"CC-{kind}-{v}", f"a Creative Commons Attribution{name} {v} {scope} License")
@@ -48,7 +51,11 @@ _AS_IS = "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPR
 _BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
 _LATER = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 #: Notices as projects write them, by SPDX identifier, and licence texts: short ones whole, long ones by their headings.
+#: A template between line feeds must have its lines to itself.
 NOTICES = (
+    *((license, form.format(license)) for license in dict.fromkeys(n for n, _ in NAMED) for form in ("Licensed under the {} license", "is {} licensed")),
+    ("MIT", "\nMIT License\n"), ("MIT", "\nThe MIT License\n"), ("ISC", "\nISC License\n"), ("BSD-2-Clause", "\nBSD 2-Clause License\n"),
+    ("BSD-3-Clause", "\nBSD 3-Clause License\n"),
     *((license, f"Licensed under {name}") for license, name in NAMED),
     *((license, f"Licensed under {re.sub(', version', '', name, flags=re.I)}") for license, name in NAMED if ", version" in name.lower()),
     *((license, f"SPDX-License-Identifier: {license}") for license in dict.fromkeys(n for n, _ in NAMED)),
@@ -126,6 +133,7 @@ class Templates:
     def __init__(self, notices: list[tuple[str, str]]):
         words, _ = split_words(pa.array([t for _, t in notices], pa.string()), between=_BETWEEN)
         self.names = [n for n, _ in notices]
+        self.alone = [t.startswith("\n") for _, t in notices]
         self.words = [words.hashes[a:b].tolist() for a, b in zip(words.first[:-1], words.first[1:])]
         self.known = np.unique(words.hashes)
         self.times = np.zeros((len(self.words), len(self.known) + 1), np.int32)
@@ -133,7 +141,9 @@ class Templates:
             np.add.at(self.times[k], np.searchsorted(self.known, np.array(own, np.uint64)), 1)
         self.member = (self.times > 0).astype(np.int32)
         self.need = np.array([int(np.ceil(COVERAGE * len(w))) for w in self.words])
-        names, numbers = (set(split_words(pa.array([" ".join(x)]), between=_BETWEEN)[0].hashes.tolist()) for x in (NAMES, NUMBERS))
+        names, numbers, self.neutral = (
+            set(split_words(pa.array([" ".join(x)]), between=_BETWEEN)[0].hashes.tolist()) for x in (NAMES, NUMBERS, NEUTRAL)
+        )
         self.telling = [names | numbers if len(w) <= SHORT else names for w in self.words]
         self.required = [{i for i, x in enumerate(w) if x in names | numbers} for w in self.words]
         self.must = np.stack([np.isin(np.append(self.known, np.uint64(0)), np.array([w[i] for i in own], np.uint64)) for w, own in zip(self.words, self.required)])
@@ -145,10 +155,14 @@ class Templates:
         if not self.required[k] <= {j for _, j in chain} or any(passage[i] in self.telling[k] for i in inserted):
             return 0.0
         size = len(self.words[k])
-        return len(chain) / (size if size > SHORT else max(size, end - first))
+        charged = sum(passage[i] not in self.neutral for i in inserted)
+        return len(chain) / (size if size > SHORT else max(size, len(chain) + charged))
 
-    def find(self, hashes: np.ndarray) -> list[tuple[int, int, int, float]]:
-        """(first word, end, template, coverage) of the passages in one text, the best where several overlap."""
+    def find(self, hashes: np.ndarray, breaks: Callable[[int], bool]) -> list[tuple[int, int, int, float]]:
+        """(first word, end, template, coverage) of the passages in one text, the best where several overlap.
+
+        ``breaks`` tells whether a line begins at a word; it is asked for the text's end too.
+        """
         at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
         at = np.where(self.known[at] == hashes, at, len(self.known))
         hits = []
@@ -160,7 +174,7 @@ class Templates:
         possible = (self.times @ present >= self.need) & ~(self.must & (present == 0)).any(1)
         for k in np.flatnonzero(possible).tolist():
             template, need = self.words[k], int(self.need[k])
-            room = len(template) * 3 // 2
+            room = len(template) * 3 // 2 + (len(NEUTRAL) // 2 if len(template) <= SHORT else 0)
             sums = np.concatenate([[0], np.cumsum(self.member[k][at])])
             starts = np.arange(len(hashes))
             dense = np.flatnonzero((sums[np.minimum(starts + room, len(hashes))] - sums[:-1] >= need) & (self.member[k][at] == 1))
@@ -172,8 +186,10 @@ class Templates:
                 chain = align(passage, template)
                 coverage = self.coverage(k, passage, chain) if len(chain) >= need else 0.0
                 if coverage >= COVERAGE:
-                    begin, after = a + chain[0][0], a + chain[-1][0] + 1
-                    hits.append((begin, after, k, coverage))
+                    begin, end = a + chain[0][0], a + chain[-1][0] + 1
+                    if not self.alone[k] or (breaks(begin) and breaks(end)):
+                        hits.append((begin, end, k, coverage))
+                        after = end
         best: list[tuple[int, int, int, float]] = []
         for hit in sorted(hits, key=lambda h: (-len(self.required[h[2]]), -h[3], -len(self.words[h[2]]), h[0], h[2])):
             if all(hit[1] <= b[0] or hit[0] >= b[1] for b in best):
@@ -191,7 +207,7 @@ def find_licenses(
     numbers that tell licences apart, and no others of these in between. Case
     and punctuation don't count. Of overlapping matches the one with the most
     such words stays, then the one with the highest coverage, then the one of
-    the longest template. NULL, empty and blank texts have none. Each text is
+    the longest template. Repeated rows are searched each on their own. NULL, empty and blank texts have none. Each text is
     scanned whole; alignment runs only where a template's words are dense.
     """
     templates = Templates(list(notices))
@@ -204,7 +220,8 @@ def find_licenses(
                 place = lambda a, b: int(np.count_nonzero(data[a:b] & 0xC0 != 0x80))
                 out = []
                 for row, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
-                    for begin, end, k, coverage in templates.find(words.hashes[a:b]) if b > a else ():
+                    breaks = lambda i: i in (0, b - a) or 10 in data[words.ends[a + i - 1] : words.starts[a + i]]
+                    for begin, end, k, coverage in templates.find(words.hashes[a:b], breaks) if b > a else ():
                         start, stop = words.starts[a + begin], words.ends[a + end - 1]
                         first = place(offsets[row], start)
                         out.append((row, templates.names[k], coverage, first, first + place(start, stop)))
