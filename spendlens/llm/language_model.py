@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -59,36 +60,81 @@ def _keys(start: np.ndarray, words: list[np.ndarray]) -> Iterator[np.ndarray]:
         yield start
 
 
+def _whole_words(array: np.ndarray) -> bytes:
+    """The array's bytes, filled up to whole 64-bit words."""
+    raw = array.tobytes()
+    return raw + bytes(-len(raw) % 8)
+
+
+def _cut(data: np.ndarray, dtype: type, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """An array of this type and size at the beginning of 64-bit words, and the words after it."""
+    end = -(-size * np.dtype(dtype).itemsize // 8)
+    return data[:end].view(dtype)[:size], data[end:]
+
+
+@dataclass
+class SortedKeys:
+    """The upper 48 bits of sorted keys: 32 to search by, and 16 that tell apart the few keys which share those.
+
+    A missing key is taken for one of n stored keys with a probability of n / 2**48,
+    which for a file of the model is below one in a hundred million.
+    """
+
+    high: np.ndarray
+    low: np.ndarray
+
+    @staticmethod
+    def split(keys: np.ndarray) -> "SortedKeys":
+        return SortedKeys((keys >> np.uint64(32)).astype(np.uint32), (keys >> np.uint64(16)).astype(np.uint16))
+
+    def find(self, wanted: "SortedKeys") -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted keys are here, and their places."""
+        at = np.searchsorted(self.high, wanted.high)
+        hit, left = np.zeros(len(at), bool), np.flatnonzero(at < len(self.high))
+        while len(left):
+            left = left[self.high[at[left]] == wanted.high[left]]
+            same = self.low[at[left]] == wanted.low[left]
+            hit[left[same]] = True
+            left = left[~same]
+            at[left] += 1
+            left = left[at[left] < len(self.high)]
+        hit = np.flatnonzero(hit)
+        return hit, at[hit]
+
+
 class Table:
     """Sorted keys with a few numbers each; keys whose numbers are the usual ones are stored alone."""
 
-    def __init__(self, usual: tuple[int, ...], alone: np.ndarray, keys: np.ndarray, values: np.ndarray):
+    def __init__(self, usual: tuple[int, ...], alone: SortedKeys, keys: SortedKeys, values: np.ndarray):
         self.usual, self.alone, self.keys, self.values = np.array(usual, np.float64)[:, None], alone, keys, values
 
     @staticmethod
     def pack(usual: tuple[int, ...], keys: np.ndarray, values: np.ndarray) -> list[bytes]:
-        """Both sizes, then the arrays; every part fills whole 64-bit words."""
+        """Both sizes, then the arrays."""
         plain = (values == np.array(usual, values.dtype)).all(1)
-        rest = np.ascontiguousarray(values[~plain].T).astype(np.uint32).tobytes()
-        sizes = np.array([plain.sum(), (~plain).sum()], np.uint64)
-        return [sizes.tobytes(), keys[plain].tobytes(), keys[~plain].tobytes(), rest + bytes(-len(rest) % 8)]
+        alone, others = SortedKeys.split(keys[plain]), SortedKeys.split(keys[~plain])
+        sizes, rest = np.array([plain.sum(), (~plain).sum()], np.uint64), np.ascontiguousarray(values[~plain].T).astype(np.uint32)
+        return [_whole_words(x) for x in (sizes, alone.high, alone.low, others.high, others.low, rest)]
 
     @staticmethod
     def unpack(usual: tuple[int, ...], data: np.ndarray) -> tuple["Table", np.ndarray]:
         """The table at the beginning of the data, and what follows it."""
-        a, b = int(data[0]), int(data[1])
-        end = 2 + a + b + (len(usual) * b + 1) // 2
-        values = data[2 + a + b : end].view(np.uint32)[: len(usual) * b].reshape(len(usual), b)
-        return Table(usual, data[2 : 2 + a], data[2 + a : 2 + a + b], values), data[end:]
+        sizes, data = [int(x) for x in data[:2]], data[2:]
+        keys = []
+        for size in sizes:
+            high, data = _cut(data, np.uint32, size)
+            low, data = _cut(data, np.uint16, size)
+            keys.append(SortedKeys(high, low))
+        values, data = _cut(data, np.uint32, len(usual) * sizes[1])
+        return Table(usual, *keys, values.reshape(len(usual), sizes[1])), data
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """One column of numbers for each wanted key, zeros if it is missing."""
-        out = np.zeros((len(self.usual), len(wanted)))
-        for keys, values in ((self.alone, None), (self.keys, self.values)):
-            if len(keys):
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                hit = np.flatnonzero(keys[at] == wanted)
-                out[:, hit] = self.usual if values is None else values[:, at[hit]]
+        out, wanted = np.zeros((len(self.usual), len(wanted))), SortedKeys.split(wanted)
+        hit, _ = self.alone.find(wanted)
+        out[:, hit] = self.usual
+        hit, at = self.keys.find(wanted)
+        out[:, hit] = self.values[:, at]
         return out
 
 
@@ -122,19 +168,30 @@ class SequenceModel:
 
 
 class OpenModel:
-    """The model's files mapped into this worker."""
+    """The model's files, each mapped into this worker when a text first needs it."""
 
     def __init__(self, model: SequenceModel):
         self.m = model
-        arrays = [map_array(p, "uint64") if p else np.zeros(0, np.uint64) for p in model.words]
-        self.words = [(a[: len(a) // 2], a[len(a) // 2 :]) for a in arrays]
         self.base = offsets_of(np.array(model.sizes, np.int64))
-        self.came = [map_array(p, "uint64") if p else None for p in model.came]
-        self.tables = [self._tables(p) if p else None for p in model.grams]
+        self.words, self.came, self.tables = cache(self._words), cache(self._came), cache(self._tables)
+
+    def _words(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the shard's words and their counts."""
+        path = self.m.words[shard]
+        data = map_array(path, "uint64") if path else np.zeros(0, np.uint64)
+        return data[: len(data) // 2], data[len(data) // 2 :]
+
+    def _came(self, shard: int) -> np.ndarray | None:
+        """After how many different words each of the shard's words comes."""
+        path = self.m.came[shard]
+        return map_array(path, "uint32") if path else None
 
-    def _tables(self, path: str) -> list[tuple[Table, Table]]:
+    def _tables(self, shard: int) -> list[tuple[Table, Table]] | None:
         """For two words and more: the sequences and their contexts."""
-        data, out = map_array(path, "uint64"), []
+        path = self.m.grams[shard]
+        if not path:
+            return None
+        data, out = np.asarray(map_array(path, "uint64")), []
         for _ in range(2, self.m.order + 1):
             grams, data = Table.unpack(ONE, data)
             contexts, data = Table.unpack(ONE_FOLLOWER, data)
@@ -151,7 +208,7 @@ class OpenModel:
         distinct, inverse = np.unique(hashes, return_inverse=True)
         number, count = np.full(len(distinct), -1, np.int64), np.zeros(len(distinct), np.uint64)
         for shard, a, b in runs(top_bits(distinct, self.m.bits)):
-            keys, counts = self.words[shard]
+            keys, counts = self.words(shard)
             if len(keys):
                 at = np.minimum(np.searchsorted(keys, distinct[a:b]), len(keys) - 1)
                 hit = keys[at] == distinct[a:b]
@@ -164,7 +221,7 @@ class OpenModel:
         distinct, inverse = np.unique(number.astype(np.int64), return_inverse=True)
         out = np.zeros(len(distinct), np.uint64)
         for shard, a, b in runs(np.searchsorted(self.base, distinct, "right") - 1):
-            out[a:b] = self.words[shard][1][distinct[a:b] - self.base[shard]]
+            out[a:b] = self.words(shard)[1][distinct[a:b] - self.base[shard]]
         return out[inverse]
 
     def parts(self, count: np.ndarray) -> np.ndarray:
@@ -190,8 +247,9 @@ class OpenModel:
         out = np.zeros((len(ONE_FOLLOWER if kind else ONE), len(keys)))
         order = np.lexsort((keys, shards))
         for shard, a, b in runs(shards[order]):
-            if self.tables[shard] is not None:
-                out[:, order[a:b]] = self.tables[shard][length - 2][kind].find(keys[order[a:b]])
+            tables = self.tables(shard)
+            if tables is not None:
+                out[:, order[a:b]] = tables[length - 2][kind].find(keys[order[a:b]])
         return out
 
     def find_came(self, number: np.ndarray) -> np.ndarray:
@@ -199,8 +257,9 @@ class OpenModel:
         distinct, inverse = np.unique(number, return_inverse=True)
         out = np.zeros(len(distinct))
         for shard, a, b in runs(np.searchsorted(self.base, distinct, "right") - 1):
-            if self.came[shard] is not None:
-                out[a:b] = self.came[shard][distinct[a:b] - self.base[shard]]
+            came = self.came(shard)
+            if came is not None:
+                out[a:b] = came[distinct[a:b] - self.base[shard]]
         return out[inverse]
 
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -390,7 +449,7 @@ def train(docs: DataFrame, scratch: Scratch, text_col: str = "text", order: int
 
     def came(rows: pa.Table) -> pa.Table:
         shard = rows.column("shard")[0].as_py()
-        out = np.zeros(model.sizes[shard], np.uint64)
+        out = np.zeros(model.sizes[shard], np.uint32)
         for keys, raw in zip(rows.column("keys").to_pylist(), rows.column("came").to_pylist()):
             out[unpack_keys(keys).astype(np.int64) - base[shard]] += np.frombuffer(raw, np.uint32)
         path = write_file(folder, f"came-{shard:05d}", out.tobytes())
@@ -398,6 +457,7 @@ def train(docs: DataFrame, scratch: Scratch, text_col: str = "text", order: int
 
     summed = parts.where("kind <> 'file'").select("shard", "keys", "came").groupBy("shard").applyInArrow(came, "shard long, path string, seen array<long>, more long")
     files = {r["shard"]: r for r in summed.collect()}
+    scratch.drop_tables()
     model.came = [files[k]["path"] if k in files else None for k in range(n)]
     first = [sum(r["seen"][i] for r in files.values()) for i in range(4)]
     model.discounts = [Discounts(first), *[Discounts(seen[i : i + 4]) for i in range(0, len(seen), 4)]]

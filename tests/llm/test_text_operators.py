@@ -284,3 +284,29 @@ def test_quality_rejects_mild_symbol_junk_where_the_norm_is_none(spark):
     rows += [(900, junk, "en", "a"), (901, _prose(200, 8) + " #", "en", "a")]
     out = quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
     assert [r["doc_id"] for r in out.where("not kept").collect()] == [900]
+
+
+def test_sorted_keys_tell_neighbours_apart():
+    rng = np.random.default_rng(3)
+    # keys that differ only in the bits below the first 32, and keys at both ends of the range
+    keys = np.unique(np.concatenate([
+        rng.integers(0, 2**63, 500, np.uint64), (np.uint64(77) << np.uint64(32)) + (np.arange(9, dtype=np.uint64) << np.uint64(16)),
+        np.array([0, 2**64 - 1], np.uint64),
+    ]))
+    stored, missing = keys[::2], keys[1::2]
+    kept = language_model.SortedKeys.split(stored)
+    hit, at = kept.find(language_model.SortedKeys.split(np.concatenate([missing, stored])))
+    assert hit.tolist() == list(range(len(missing), len(keys))) and at.tolist() == list(range(len(stored)))
+    empty = language_model.SortedKeys.split(keys[:0])
+    assert len(empty.find(kept)[0]) == len(kept.find(empty)[0]) == 0
+
+
+def test_language_model_table_round_trip():
+    keys = np.arange(1, 8, dtype=np.uint64) << np.uint64(40)
+    values = np.array([[1, 1, 0, 0], [5, 0, 1, 1], [1, 1, 0, 0], [2, 2, 0, 0], [9, 0, 0, 1], [1, 1, 0, 0], [1, 1, 0, 0]], np.uint64)
+    for n in range(8):
+        raw = b"".join(language_model.Table.pack(language_model.ONE_FOLLOWER, keys[:n], values[:n]))
+        table, rest = language_model.Table.unpack(language_model.ONE_FOLLOWER, np.frombuffer(raw + bytes(8), np.uint64))
+        assert len(rest) == 1
+        want = np.where(np.arange(7)[:, None] < n, values, 0)
+        assert (table.find(keys).T == want).all()
