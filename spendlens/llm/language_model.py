@@ -52,6 +52,13 @@ class Discounts:
     def of(self, counts: np.ndarray) -> np.ndarray:
         return self.values[np.minimum(counts, 3).astype(np.int64)]
 
+    def held_back(self, items: np.ndarray | list[int]) -> np.ndarray | float:
+        """What is taken in all from so many items seen once, twice, and more often.
+
+        Written out, since a matrix product would start threads beside the task's own.
+        """
+        return self.values[1] * items[0] + self.values[2] * items[1] + self.values[3] * items[2]
+
 
 def _keys(start: np.ndarray, words: list[np.ndarray]) -> Iterator[np.ndarray]:
     """64-bit keys of the start with one, two and more of the words."""
@@ -245,7 +252,8 @@ class OpenModel:
     def find(self, length: int, kind: int, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Numbers of sequences (kind 0) or contexts (kind 1) of this length of sequence."""
         out = np.zeros((len(ONE_FOLLOWER if kind else ONE), len(keys)))
-        order = np.lexsort((keys, shards))
+        bits = np.uint64(self.m.bits)
+        order = np.argsort((shards.astype(np.uint64) << (np.uint64(63) - bits)) | (keys >> (bits + np.uint64(1))))
         for shard, a, b in runs(shards[order]):
             tables = self.tables(shard)
             if tables is not None:
@@ -271,7 +279,7 @@ class OpenModel:
         if m.n_pairs:
             came = np.zeros(len(hashes))
             came[known] = self.find_came(number[known])
-            p = p * np.dot(m.discounts[0].values[1:], m.followers) / m.n_pairs
+            p = p * m.discounts[0].held_back(m.followers) / m.n_pairs
             p += np.maximum(came - m.discounts[0].of(came), 0) / m.n_pairs
 
         back, left_count = self.before(number, count, starts)
@@ -288,7 +296,7 @@ class OpenModel:
             seen[both] = self.find(length, 0, shards[both], keys[both])[0]
             has = has & (sums[0] > 0)
             total, d = np.maximum(sums[0], 1), m.discounts[length - 1]
-            p = np.where(has, np.maximum(seen - d.of(seen), 0) / total + d.values[1:] @ sums[1:] / total * p, p)
+            p = np.where(has, np.maximum(seen - d.of(seen), 0) / total + d.held_back(sums[1:]) / total * p, p)
         return np.log10(p), count
 
 
