@@ -41,8 +41,6 @@ CUES = r"(?i)(mail|contact|phone|tel|call|fax|mobile|card|visa|credit|address|se
 SPAN = "array<struct<start:int,end:int,hit:string>>"
 #: A calendar date at the start of a number, which is no phone number then.
 DATE = r"^[(]?((19|20)[0-9]{2}[\x20./-]?(0[1-9]|1[0-2])[\x20./-]?(0[1-9]|[12][0-9]|3[01])|[0-3]?[0-9][./-][0-3]?[0-9][./-](19|20)[0-9]{2})(?![0-9])"
-#: Most examples the trees are fitted on; the scored proposals have no limit.
-TRAINING_ROWS = 20000
 #: Precision that a threshold must reach on the examples kept for calibration, both sorts weighing the same.
 PRECISION = 0.99
 
@@ -162,9 +160,9 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The trees learn from strict spans, rewritten in looser formats, against
     proposals that can't be of their kind: they fail its checks or lie in a
     strict span of another kind. All other proposals are unlabelled and only
-    scored. At most ``TRAINING_ROWS`` examples are used; a third of these only
-    sets each kind's threshold, which must reach ``PRECISION``. A kind without
-    examples of both sorts gets no additions. Each text is read once; what follows works
+    scored. All examples are used: equal ones are counted and weigh as many. A
+    third only sets each kind's threshold, which must reach ``PRECISION``. A kind
+    without examples of both sorts gets no additions. Each text is read once; what follows works
     on the proposals alone.
     """
     scratch = Scratch(docs.sparkSession, "personal")
@@ -204,22 +202,17 @@ def _accepted(one: DataFrame, scratch: Scratch) -> DataFrame | None:
     names = [c for c in one.columns if c not in ("id", "version", "kind", "start", "end", "known", "label")]
     kind = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("double")
     rows = VectorAssembler(inputCols=["rank", *names], outputCol="features").transform(one.withColumn("rank", kind))
-    sample = (
-        one.where("label is not null").withColumn("rank", kind)
-        .withColumn("part", F.xxhash64("id", "start", "end", "kind"))
-        .orderBy("part")
-        .limit(TRAINING_ROWS)
-        .select("kind", "label", "part", "rank", *names)
-    )
-    sample = scratch.save(sample, "sample")
-    fit, hold = sample.where("pmod(part, 3) > 0"), sample.where("pmod(part, 3) = 0")
-    if len(fit.groupBy("label").count().where("count >= 20").collect()) < 2:
+    held = F.pmod(F.xxhash64("id", "start", "end", "kind"), F.lit(3)) == 0
+    examples = one.where("label is not null").withColumn("rank", kind).groupBy("kind", "label", held.alias("held"), "rank", *names)
+    examples = scratch.save(examples.agg(F.count("*").cast("double").alias("weight")), "examples")
+    fit, hold = examples.where("not held"), examples.where("held")
+    if len(fit.groupBy("label").agg(F.sum("weight").alias("n")).where("n >= 20").collect()) < 2:
         return None
     vectors = VectorAssembler(inputCols=["rank", *names], outputCol="features")
-    trees = GBTClassifier(maxIter=12, maxDepth=4, seed=7).fit(vectors.transform(fit))
+    trees = GBTClassifier(maxIter=12, maxDepth=4, seed=7, weightCol="weight").fit(vectors.transform(fit))
     score = F.round(vector_to_array(F.col("probability"))[1], 2)
     bins = trees.transform(vectors.transform(hold)).groupBy("kind", score.alias("score")).agg(
-        F.count("*").alias("n"), F.sum("label").alias("right")
+        F.sum("weight").alias("n"), F.sum(F.col("label") * F.col("weight")).alias("right")
     ).collect()  # at most 101 scores for each kind
     limits = {}
     for name in KINDS:

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.llm import (
     decontaminate, language_model, licenses, line_dedup, ngram_join, personal_data, quality, repeated_passages,
@@ -228,6 +229,20 @@ def test_phones_without_plus_are_added(spark):
     assert all(len(spans[i]) == 1 for i in range(150)) and not any(spans[i] for i in [*range(150, 300), 302])
 
 
+def test_trees_learn_from_every_example(spark, monkeypatch):
+    # Made-up addresses, and numbers too short for a phone.
+    text = " ".join(f"user{i % 7}@mail{i % 5}.example 1234567{i % 10}" for i in range(500))
+    learned, fit = [], personal_data.GBTClassifier.fit
+
+    def counted(self, df):
+        learned.append(df.agg(F.sum("weight") if "weight" in df.columns else F.count("*")).first()[0])
+        return fit(self, df)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", counted)
+    personal_data.find_personal_data(spark.range(60).select(F.col("id").alias("doc_id"), F.lit(text).alias("text")))
+    assert learned[0] > 0.6 * 60 * 1000  # all but the third that sets the thresholds
+
+
 def test_items_are_found_with_edits_and_clean_texts_are_not(spark):
     item = _prose(40, 9)
     texts = [f"before {item.upper() if item.isascii() else item} after", item.replace("the", "tha", 2).replace(" ", "\n", 3), _prose(40, 10), None, ""]
