@@ -135,10 +135,13 @@ def robust_outliers(rows: DataFrame, names: list[str], groups: list[str], scratc
             if fall is None or fall < LEAST_FALL:
                 break
         before = model.select("cell", F.col("determinant").alias("before"))
-        near = _with_distance(usable.join(model, "cell"), names)
-        edge = near.groupBy("cell").agg(F.percentile_approx("distance", CORE_SHARE, 10000).alias("edge"))
+        edge = _with_distance(usable.join(model, "cell"), names).groupBy("cell").agg(
+            F.percentile_approx("distance", CORE_SHARE, 10000).alias("edge")
+        )
+        # The edge joins the model, one row per group, so that each row meets a single table.
+        near = _with_distance(usable.join(scratch.save(model.join(edge, "cell"), "edge"), "cell"), names)
         # A filter would repeat the whole distance for each use; values beyond the edge become NULL instead.
-        inside = near.join(scratch.save(edge, "edge"), "cell").withColumn("inside", F.col("distance") <= F.col("edge"))
+        inside = near.withColumn("inside", F.col("distance") <= F.col("edge"))
         core = inside.select("cell", *[F.when(F.col("inside"), F.col(x)).alias(x) for x in names])
         model = core.groupBy("cell").agg(
             *[F.avg(x).alias(f"m_{x}") for x in names],

@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 
 from spendlens.llm.quality import judge_quality, text_statistics
+from spendlens.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, lang string, source string, scale double, distance string, text_id string"
 
@@ -60,3 +61,18 @@ def test_few_documents(spark, n):
     rng = random.Random(9)
     rows = [(i, _ordinary(rng, 80), "en", "s", 0.0, "", "") for i in range(n)]
     assert [r["kept"] for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()] == [True] * n
+
+
+def test_each_document_meets_one_table_in_a_refit(spark, monkeypatch):
+    rng = random.Random(10)
+    rows = [(i, _ordinary(rng, 80), "en", f"s{i % 2}", 0.0, "", "") for i in range(240)]
+    joins, save = [], Scratch.save
+
+    def counted(self, df, name):
+        if name == "model":
+            joins.append(df._jdf.queryExecution().optimizedPlan().toString().count("Join Inner"))
+        return save(self, df, name)
+
+    monkeypatch.setattr(Scratch, "save", counted)
+    judge_quality(spark.createDataFrame(rows, SCHEMA))
+    assert len(joins) > 2 and max(joins) == 1
