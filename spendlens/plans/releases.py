@@ -55,7 +55,7 @@ def stage_build(ctx: BuildContext, store: TableStore, names: list[str]) -> tuple
 def repeated_keys(built: dict[str, DataFrame]) -> dict[str, int]:
     """Per table of the release with a grain check: key values that occur more than once."""
     keys = {name: _grain(built[name]) for name in GRAIN_TABLES} | {"account_fx_daily": ["account_id", "report_date"]}
-    return {name: checks.check_unique_grain(built[name], keys[name]).count() for name in GRAIN_TABLES}
+    return {name: checks.count_repeated_keys(built[name], keys[name]) for name in GRAIN_TABLES}
 
 
 def release_checks(spark: SparkSession, source_dir: str) -> DataFrame:
