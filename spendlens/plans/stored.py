@@ -1,11 +1,10 @@
 """Statistics and dimensions that a store keeps between daily builds.
 
-Statistics are stored condensed: rows that differ only in their figures are
-summed, without names, euro rates or any judgement of the account. So what is
-stored stays true when a campaign is renamed, a rate arrives late or an account
-turns stale or healthy again; the marts take these from the day of the build.
-A condensed table has the columns of its export, so every mart builder reads
-one like the other.
+Statistics are stored as exported, without current names, euro rates or any
+judgement of the account. So what is stored stays true when a campaign is
+renamed, a rate arrives late or an account turns stale or healthy again; the
+marts take these from the day of the build. They also sum the rows, so storing
+them moves nothing between tasks.
 """
 
 from __future__ import annotations
@@ -32,13 +31,6 @@ ENTITIES = {
 }
 
 
-def condense(facts: DataFrame) -> DataFrame:
-    """One row per combination of everything but the figures, which are summed; columns stay as they are."""
-    figures = [c for c in facts.columns if c.startswith("metrics_")]
-    keys = [c for c in facts.columns if c not in figures]
-    return facts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in figures]).select(*facts.columns)
-
-
 def add_statistics(ctx: BuildContext, store: TableStore, date_from: dt.date) -> None:
     """Store the statistics dated from ``date_from`` on and let the build read the stored tables.
 
@@ -48,7 +40,7 @@ def add_statistics(ctx: BuildContext, store: TableStore, date_from: dt.date) ->
     for name in STATISTICS:
         if ctx.raw.has(name):
             new = ctx.raw(name).where(F.col("segments_date") >= F.lit(date_from))
-            store.append_dates(condense(new), name, "segments_date", date_from)
+            store.append_dates(new, name, "segments_date", date_from)
             ctx.raw.provide(name, store.read_dates(name, "segments_date", RAW_SCHEMAS[name]))
 
 
