@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from spendlens.operators import checks
 from spendlens.plans import dimensions, jobs, marts
 from spendlens.plans.context import STORE_ROOT_SETTING, BuildContext
 from spendlens.plans.settings import Settings, Thresholds, thresholds_from
-from spendlens.plans.stored import ENTITIES, STATISTICS
+from spendlens.plans.stored import ENTITIES, STATISTICS, share_sums
 from spendlens.sources.store import TableStore
 
 # --- checks before a release ---------------------------------------------------------
@@ -85,6 +87,18 @@ def release_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "check_name string, failing_rows bigint, passed boolean")
 
 
+@contextmanager
+def small_reads(spark: SparkSession) -> Iterator[None]:
+    """Read files in parts of 8 MB: stored sums take little room, but the mart rows that a task makes of them are wide."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "8m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 RELEASES = [dt.datetime(2024, month, 1, 6, tzinfo=dt.timezone.utc) for month in (3, 4, 5)]
 RELEASED = (
     "release_ts timestamp, table_name string, failing_rows bigint, released boolean, live_release_ts timestamp, "
@@ -100,11 +114,17 @@ def gated_release(
     A release is built for its instant, from statistics and snapshots dated
     before its day. All its tables are written and checked before any goes
     live. If no check fails they replace the live ones together, else those stay.
+    The releases share the sums of their days, which are made once.
     """
     store = store or TableStore.for_run(spark, "gated-release")
+    builds = [build_as_of(spark, source_dir, release_ts) for release_ts in releases]
+    entities = [stage_build(ctx, store, [n for n in GRAIN_TABLES if n in DIMENSION_TABLES]) for ctx in builds]
+    share_sums(builds, store, [n for n in GRAIN_TABLES if n in marts.SUMS])
     rows = []
-    for release_ts in releases:
-        paths, built = stage_build(build_as_of(spark, source_dir, release_ts), store, GRAIN_TABLES)
+    for release_ts, ctx, (paths, built) in zip(releases, builds, entities):
+        with small_reads(spark):
+            others = stage_build(ctx, store, [n for n in GRAIN_TABLES if n not in DIMENSION_TABLES])
+        paths, built = paths | others[0], built | others[1]
         failing = repeated_keys(built)
         released = not any(failing.values())
         if released:

@@ -10,12 +10,15 @@ them moves nothing between tasks.
 from __future__ import annotations
 
 import datetime as dt
+from copy import copy
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.functions.dates import instant
-from spendlens.plans import dimensions
+from spendlens.functions.dates import date_in_zone, instant
+from spendlens.operators.broadcast import bounded
+from spendlens.plans import dimensions, marts
 from spendlens.plans.context import BuildContext
 from spendlens.plans.schemas import DIMENSIONS
 from spendlens.sources.raw import RAW_SCHEMAS
@@ -63,3 +66,36 @@ def add_snapshots(ctx: BuildContext, store: TableStore, loaded_from: dt.datetime
         staged[name], written = store.stage(merged, name, DIMENSIONS.get(name))
         ctx.use_published(**{attribute: dimensions.from_published(written)})
     return staged
+
+
+def share_sums(builds: list[BuildContext], store: TableStore, names: list[str]) -> None:
+    """Sum the statistics behind the named marts once for builds of several days.
+
+    A day's sums are the same in every build that sees the day. So they are
+    made from the latest build's exports, for accounts that are healthy in any
+    build, and stored with the ad or keyword text of each; a build then reads
+    its days and its text, and moves nothing between tasks.
+    """
+    if not builds:
+        return
+    accounts = reduce(DataFrame.unionByName, [ctx.gate.withColumn("_build", F.lit(i)) for i, ctx in enumerate(builds)])
+    _, accounts = store.stage(accounts, "healthy_accounts")
+    for i, ctx in enumerate(builds):
+        ctx.use_published(gate_side=bounded(accounts.where(F.col("_build") == i).drop("_build")))
+    latest = max(builds, key=lambda ctx: ctx.settings.as_of)
+    every = copy(latest)
+    every.use_published(gate_side=bounded(accounts.select("customer_id").distinct()))
+    for name in names:
+        sums, text, keys = marts.SUMS[name]
+        df = sums(every)
+        columns = df.columns
+        df = df.sortWithinPartitions(*columns[: columns.index("report_date") + 1])  # equal ids side by side take little room
+        for i, ctx in enumerate(builds if text else []):
+            of_build = text(ctx)
+            values = F.struct(*[c for c in of_build.columns if c not in keys])
+            df = df.join(of_build.select(*keys, values.alias(f"_text_{i}")), keys, "left")
+        _, written = store.stage(df, f"{name}_sums")
+        for i, ctx in enumerate(builds):
+            today = date_in_zone(ctx.settings.as_of, ctx.settings.report_zone)
+            seen = written.where(F.col("report_date") < F.lit(today))
+            ctx.stored_sums[name] = seen.select(*columns, *([f"_text_{i}.*"] if text else []))
