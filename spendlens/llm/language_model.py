@@ -29,6 +29,8 @@ END = np.uint64(0x5EED0FE2D5EED0F1)
 SHARD_BYTES, MAX_SHARDS, TASK_TOKENS = 8 << 20, 4096, 3_000_000
 #: Occurrences of one word whose sequences a single task counts.
 PART_TOKENS = 1_000_000
+#: Text bytes scored at once: a file of the model is searched for all their sequences in one go.
+SCORE_BYTES = 4 << 20
 #: Words in the longest sequence that the model counts.
 ORDER = 3
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -110,38 +112,50 @@ class SortedKeys:
 
 
 class Table:
-    """Sorted keys with a few numbers each; keys whose numbers are the usual ones are stored alone."""
+    """Sorted keys with a few numbers each; keys whose numbers are the usual ones have none stored.
 
-    def __init__(self, usual: tuple[int, ...], alone: SortedKeys, keys: SortedKeys, values: np.ndarray):
-        self.usual, self.alone, self.keys, self.values = np.array(usual, np.float64)[:, None], alone, keys, values
+    ``marks`` has one bit for each key that has numbers of its own, and
+    ``before`` how many such keys come before each 64 bits.
+    """
+
+    def __init__(self, usual: tuple[int, ...], keys: SortedKeys, marks: np.ndarray, before: np.ndarray, values: np.ndarray):
+        self.usual, self.keys, self.marks, self.before, self.values = usual, keys, marks, before, values
 
     @staticmethod
     def pack(usual: tuple[int, ...], keys: np.ndarray, values: np.ndarray) -> list[bytes]:
-        """Both sizes, then the arrays."""
-        plain = (values == np.array(usual, values.dtype)).all(1)
-        alone, others = SortedKeys.split(keys[plain]), SortedKeys.split(keys[~plain])
-        sizes, rest = np.array([plain.sum(), (~plain).sum()], np.uint64), np.ascontiguousarray(values[~plain].T).astype(np.uint32)
-        return [_whole_words(x) for x in (sizes, alone.high, alone.low, others.high, others.low, rest)]
+        """Both sizes and the bytes of a number, then the arrays."""
+        own = (values != np.array(usual, values.dtype)).any(1)
+        marks = np.frombuffer(_whole_words(np.packbits(own, bitorder="little")), np.uint64)
+        before, kept = offsets_of(np.bitwise_count(marks))[:-1].astype(np.uint32), SortedKeys.split(keys)
+        rest = np.ascontiguousarray(values[own].T)
+        rest = rest.astype(np.uint16 if rest.max(initial=0) < 1 << 16 else np.uint32)
+        sizes = np.array([len(keys), own.sum(), rest.itemsize], np.uint64)
+        return [_whole_words(x) for x in (sizes, kept.high, kept.low, marks, before, rest)]
 
     @staticmethod
     def unpack(usual: tuple[int, ...], data: np.ndarray) -> tuple["Table", np.ndarray]:
         """The table at the beginning of the data, and what follows it."""
-        sizes, data = [int(x) for x in data[:2]], data[2:]
-        keys = []
-        for size in sizes:
-            high, data = _cut(data, np.uint32, size)
-            low, data = _cut(data, np.uint16, size)
-            keys.append(SortedKeys(high, low))
-        values, data = _cut(data, np.uint32, len(usual) * sizes[1])
-        return Table(usual, *keys, values.reshape(len(usual), sizes[1])), data
+        (size, own, width), data = (int(x) for x in data[:3]), data[3:]
+        high, data = _cut(data, np.uint32, size)
+        low, data = _cut(data, np.uint16, size)
+        marks, data = _cut(data, np.uint64, -(-size // 64))
+        before, data = _cut(data, np.uint32, len(marks))
+        values, data = _cut(data, np.uint16 if width == 2 else np.uint32, len(usual) * own)
+        return Table(usual, SortedKeys(high, low), marks, before, values.reshape(len(usual), own)), data
 
     def find(self, wanted: np.ndarray) -> np.ndarray:
         """One column of numbers for each wanted key, zeros if it is missing."""
-        out, wanted = np.zeros((len(self.usual), len(wanted))), SortedKeys.split(wanted)
-        hit, _ = self.alone.find(wanted)
-        out[:, hit] = self.usual
-        hit, at = self.keys.find(wanted)
-        out[:, hit] = self.values[:, at]
+        out = np.zeros((len(self.usual), len(wanted)), np.uint32)
+        hit, at = self.keys.find(SortedKeys.split(wanted))
+        for row, number in zip(out, self.usual):
+            if number:
+                row[hit] = number
+        word, bit = at >> 6, np.uint64(1) << (at & 63).astype(np.uint64)
+        marks = self.marks[word]
+        own = np.flatnonzero(marks & bit)
+        place = self.before[word[own]] + np.bitwise_count(marks[own] & (bit[own] - np.uint64(1)))
+        for row, numbers in zip(out, self.values):
+            row[hit[own]] = numbers[place]
         return out
 
 
@@ -239,26 +253,31 @@ class OpenModel:
         """Where a sequence is counted: by its last word but one, and the part that its last word is in."""
         return top_bits(mix(left.astype(np.uint64) * _FACTOR + part), self.m.bits)
 
-    def before(self, number: np.ndarray, count: np.ndarray, starts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Numbers of the words one, two and more places before each token, and the counts of the first of them.
+    def distinct(self, hashes: np.ndarray) -> tuple[np.ndarray, int, np.ndarray, np.ndarray]:
+        """Each token's place among the different words, the end's place, and the numbers and counts of these words."""
+        distinct, word = np.unique(np.append(hashes, END), return_inverse=True)
+        return word[:-1].astype(np.int32), int(word[-1]), *self.find_words(distinct)
+
+    def before(self, word: np.ndarray, starts: np.ndarray, end: int) -> list[np.ndarray]:
+        """The words one, two and more places before each token.
 
         Before a text's first word come as many ends as the order needs.
         """
-        end, end_count = self.find_words(np.array([END]))
-        place = np.arange(len(number)) - np.repeat(starts[:-1], np.diff(starts))
-        back = [np.where(place >= k, np.roll(number, k), end[0]) for k in range(1, self.m.order)]
-        return back, np.where(place >= 1, np.roll(count, 1), end_count[0])
+        place = np.arange(len(word)) - np.repeat(starts[:-1], np.diff(starts))
+        return [np.where(place >= k, np.roll(word, k), word.dtype.type(end)) for k in range(1, self.m.order)]
 
     def find(self, length: int, kind: int, shards: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Numbers of sequences (kind 0) or contexts (kind 1) of this length of sequence."""
-        out = np.zeros((len(ONE_FOLLOWER if kind else ONE), len(keys)))
         bits = np.uint64(self.m.bits)
-        order = np.argsort((shards.astype(np.uint64) << (np.uint64(63) - bits)) | (keys >> (bits + np.uint64(1))))
-        for shard, a, b in runs(shards[order]):
+        # Sorted by file and key, each different key is searched once; its upper 48 bits stay whole.
+        wanted, inverse = np.unique((shards.astype(np.uint64) << (np.uint64(63) - bits)) | (keys >> (bits + np.uint64(1))), return_inverse=True)
+        out = np.zeros((len(ONE_FOLLOWER if kind else ONE), len(wanted)), np.uint32)
+        keys = wanted << (bits + np.uint64(1))
+        for shard, a, b in runs((wanted >> (np.uint64(63) - bits)).astype(np.int64)):
             tables = self.tables(shard)
             if tables is not None:
-                out[:, order[a:b]] = tables[length - 2][kind].find(keys[order[a:b]])
-        return out
+                out[:, a:b] = tables[length - 2][kind].find(keys[a:b])
+        return out[:, inverse]
 
     def find_came(self, number: np.ndarray) -> np.ndarray:
         """After how many different words each word comes."""
@@ -270,34 +289,56 @@ class OpenModel:
                 out[a:b] = came[distinct[a:b] - self.base[shard]]
         return out[inverse]
 
+    def followers(self, words: list[np.ndarray], parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For contexts of these words, last word first: how often they are followed, and the share held back from it.
+
+        Both are summed over the parts that a context is counted in; the first is 0 if it is missing.
+        """
+        total, held = np.zeros((2, len(parts)))
+        for k in range(int(parts.max(initial=0))):
+            at = np.flatnonzero(parts > k)
+            *_, keys = _keys(np.full(1, k, np.uint64), [w[at] for w in words])
+            counts = self.find(len(words) + 1, 1, self.shard(words[0][at], np.uint64(k)), keys)
+            total[at] += counts[0]
+            held[at] += self.m.discounts[len(words)].held_back(counts[1:])
+        return total, held / np.maximum(total, 1)
+
     def log_probabilities(self, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 probability of each token after those before it, and each token's count in training."""
+        """log10 probability of each token after those before it, and each token's count in training.
+
+        What depends on one word is worked out once for each different word. A
+        longer sequence is searched only where its context and its shorter ending occur.
+        """
         m = self.m
-        number, count = self.find_words(hashes)
-        known = number >= 0
-        p = np.full(len(hashes), 1 / (m.vocabulary + 1))
+        word, end, number, count = self.distinct(hashes)
+        known, parts = number >= 0, self.parts(count)
+        p = np.full(len(number), 1 / (m.vocabulary + 1))
         if m.n_pairs:
-            came = np.zeros(len(hashes))
+            came = np.zeros(len(number))
             came[known] = self.find_came(number[known])
             p = p * m.discounts[0].held_back(m.followers) / m.n_pairs
             p += np.maximum(came - m.discounts[0].of(came), 0) / m.n_pairs
-
-        back, left_count = self.before(number, count, starts)
-        parts, has = self.parts(left_count), np.ones(len(hashes), bool)
-        own = mix(number.astype(np.uint64)) % parts
-        shards, sequences = self.shard(back[0], own), _keys(number.astype(np.uint64), back)
-        contexts = [_keys(np.full(1, k, np.uint64), back) for k in range(int(parts.max()) if len(parts) else 0)]
-        for length, word, keys in zip(range(2, m.order + 1), back, sequences):
-            has = has & (word >= 0)
-            sums, seen, both = np.zeros((4, len(hashes))), np.zeros(len(hashes)), has & known
-            for k, of_part in enumerate(contexts):
-                at = np.flatnonzero(has & (parts > k))
-                sums[:, at] += self.find(length, 1, self.shard(back[0][at], np.uint64(k)), next(of_part)[at])
-            seen[both] = self.find(length, 0, shards[both], keys[both])[0]
-            has = has & (sums[0] > 0)
-            total, d = np.maximum(sums[0], 1), m.discounts[length - 1]
-            p = np.where(has, np.maximum(seen - d.of(seen), 0) / total + d.held_back(sums[1:]) / total * p, p)
-        return np.log10(p), count
+        number = number.astype(np.uint64)
+        after, held = np.zeros((2, len(number)))
+        after[known], held[known] = self.followers([number[known]], parts[known])
+
+        back, p, found = self.before(word, starts, end), p[word], known[word]
+        rows = np.flatnonzero(after[back[0]] > 0)
+        for length in range(2, m.order + 1):
+            if length == 2:
+                total, share = after[back[0][rows]], held[back[0][rows]]
+            else:
+                rows = rows[known[back[length - 2][rows]]]
+                total, share = self.followers([number[b[rows]] for b in back[: length - 1]], parts[back[0][rows]])
+                rows, total, share = rows[total > 0], total[total > 0], share[total > 0]
+            seen, some = np.zeros(len(rows)), np.flatnonzero(found[rows])
+            at = rows[some]
+            last, words = number[word[at]], [number[b[at]] for b in back[: length - 1]]
+            *_, keys = _keys(last, words)
+            seen[some] = self.find(length, 0, self.shard(words[0], mix(last) % parts[back[0][at]]), keys)[0]
+            found[rows] = seen > 0
+            p[rows] = np.maximum(seen - m.discounts[length - 1].of(seen), 0) / total + share * p[rows]
+        return np.log10(p), count[word]
 
 
 def _count_words(bits: int) -> Callable:
@@ -335,18 +376,21 @@ def _count_sequences(model: SequenceModel) -> Callable:
 
         def made(texts: pa.Array) -> list[np.ndarray]:
             hashes, starts = opened.tokens(texts)
-            number, count = opened.find_words(hashes)
-            back, left_count = opened.before(number, count, starts)
-            shard = opened.shard(back[0], mix(number.astype(np.uint64)) % opened.parts(left_count))
-            last = back[0].astype(np.uint64) * np.uint64(model.vocabulary + 1) + number.astype(np.uint64)
-            return [shard.astype(np.int16), last, *[x.astype(np.uint32) for x in back[1:]]]
+            word, end, number, count = opened.distinct(hashes)
+            back, number = opened.before(word, starts, end), number.astype(np.uint64)
+            shard = opened.shard(number[back[0]], mix(number)[word] % opened.parts(count)[back[0]])
+            last = number[back[0]] * np.uint64(model.vocabulary + 1) + number[word]
+            return [shard.astype(np.int16), last, *[number[x].astype(np.uint32) for x in back[1:]]]
 
         for columns in _gathered(batches, made):
-            order = np.lexsort(columns[::-1])
-            shards, last, *more = (x[order] for x in columns)
-            first = np.flatnonzero(_changes([shards, last, *more]))
-            counts = np.diff(first, append=len(last)).astype(np.uint32)
-            shards, last, *more = (x[first] for x in (shards, last, *more))
+            shards, *columns = columns
+            order = _sorted_rows(*columns)
+            columns = [x[order] for x in columns]
+            first = np.flatnonzero(_changes(columns))
+            counts, shards = np.diff(first, append=len(order)).astype(np.uint32), shards[order[first]]
+            by_shard = np.argsort(shards, kind="stable")
+            first, counts, shards = first[by_shard], counts[by_shard], shards[by_shard]
+            last, *more = (x[first] for x in columns)
             for shard, a, b in runs(shards):
                 words = b"".join(x[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for x in more)
                 yield pa.RecordBatch.from_pydict({"shard": [shard], "keys": [pack_keys(last[a:b])], "more": [words], "counts": [counts[a:b].tobytes()]})
@@ -363,6 +407,18 @@ def _changes(columns: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _sorted_rows(last: np.ndarray, *more: np.ndarray) -> np.ndarray:
+    """Order of the rows by the 64-bit column, then by the 32-bit ones; each sort is on one plain number."""
+    order = np.argsort(last)
+    ranked = last[order]
+    for x in more:
+        rank = np.cumsum(_changes([ranked]), dtype=np.uint64)
+        ranked = rank << np.uint64(32) | x[order]
+        again = np.argsort(ranked)
+        order, ranked = order[again], ranked[again]
+    return order
+
+
 def _levels(rows: pa.Table, order: int, vocabulary: int, end: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
     """From the longest sequences to pairs: their words, last word first, and their counts.
 
@@ -373,7 +429,7 @@ def _levels(rows: pa.Table, order: int, vocabulary: int, end: int) -> Iterator[t
     counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in rows.column("counts")]).astype(np.uint64)
     blocks = [np.frombuffer(m.as_py(), np.uint8).reshape(order - 2, 4, -1) for m in rows.column("more")] if order > 2 else []
     more = [np.concatenate([b[k].T.copy().view(np.uint32).ravel() for b in blocks]) for k in range(order - 2)]
-    sort = np.lexsort([last, *more][::-1])
+    sort = _sorted_rows(last, *more)
     last, more, counts = last[sort], [x[sort] for x in more], counts[sort]
     for length in range(order, 1, -1):
         first = np.flatnonzero(_changes([last, *more[: length - 2]]))
@@ -490,7 +546,7 @@ def score(docs: DataFrame, model: SequenceModel, text_col: str = "text") -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         opened = model.open()
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, SCORE_BYTES):
                 hashes, starts = opened.tokens(part.column(text_col))
                 logs, counts = opened.log_probabilities(hashes, starts)
                 plain = np.log10((counts + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1)))

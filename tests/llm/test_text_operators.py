@@ -203,6 +203,25 @@ def test_language_model_uses_all_words_of_its_order(spark, docs, monkeypatch, or
     assert logs == pytest.approx(expected, abs=1e-9)
 
 
+def test_language_model_searches_a_repeated_sequence_once(spark, docs, monkeypatch):
+    opened = language_model.train(docs, Scratch(spark, "test")).open()
+    find, searched = language_model.Table.find, []
+    monkeypatch.setattr(language_model.Table, "find", lambda table, wanted: searched.append(len(wanted)) or find(table, wanted))
+    one, _ = opened.log_probabilities(*opened.tokens(pa.array([TEXTS[5]])))
+    for_one = sum(searched)
+    many, _ = opened.log_probabilities(*opened.tokens(pa.array([TEXTS[5]] * 20)))
+    assert for_one > 0 and sum(searched) == 2 * for_one
+    assert many.tolist() == one.tolist() * 20
+
+
+def test_sequences_are_sorted_by_all_their_words():
+    rng = np.random.default_rng(5)
+    last, *more = rng.integers(0, 4, 300).astype(np.uint64) << np.uint64(60), *rng.integers(0, 2**32, (2, 300)).astype(np.uint32) // 2**30 * 2**30
+    for columns in ([last], [last, more[0]], [last, *more], [last[:0], more[0][:0]]):
+        order, plain = language_model._sorted_rows(*columns), np.lexsort(columns[::-1])
+        assert all((x[order] == x[plain]).all() for x in columns)
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers are invented; the card is a well-known test number.
     cases = {
